@@ -2,11 +2,17 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from panelspark.features.donors import DONOR, NearestDonorImputer
-from panelspark.features.scaling import MedianImputer, QuantileBinner, QuantileCapper
+from panelspark.features.scaling import (
+    MedianImputer,
+    MedianImputerModel,
+    QuantileBinner,
+    QuantileCapper,
+)
 from panelspark.features.transforms import (
     add_interactions,
     add_ratios,
@@ -15,13 +21,14 @@ from panelspark.features.transforms import (
     log_columns,
 )
 from panelspark.operators.history import (
+    add_backfilled_history,
     add_history,
     add_recency_flag,
     add_recent_count,
     add_rolling,
     backfill,
 )
-from panelspark.runtime import checkpoint
+from panelspark.runtime import checkpoint, concurrently
 from panelspark.spec import PanelSpec
 from panelspark.stages import FittedStage, StageEstimator
 
@@ -29,15 +36,14 @@ CAUSAL = "causal"
 BACKFILL = "backfill"
 
 _POSITION_DECIMALS = 9
-_LAST_STEP = "derived_medians"
 
-# Runs one learning step of the recipe on the table so far, by its name and its estimator.
-_Learn = Callable[[str, StageEstimator, DataFrame], DataFrame]
+# Gives the model of a named step: fitted on the table so far, or as it was fitted earlier.
+_Learn = Callable[[str, StageEstimator, DataFrame], FittedStage]
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """Which columns each step works on."""
+    """Which columns each step works on. ``further_history`` get lags but are not filled themselves."""
 
     measures: Sequence[str]
     logged: Sequence[str]
@@ -51,38 +57,52 @@ class Recipe:
     event_count: str
     recency_name: str
     recent_count_name: str
-    with_history: Sequence[str]
+    further_history: Sequence[str] = ()
 
 
-def _build(
+def _derive(
     panel: DataFrame, spec: PanelSpec, recipe: Recipe, fill: str, learn: _Learn
 ) -> DataFrame:
-    """The recipe's steps, each on the values of the one before."""
+    """All steps but the last fill, each on the values of the one before."""
 
-    def filled(name: str, table: DataFrame, columns: Sequence[str]) -> DataFrame:
-        known = backfill(table, spec, columns) if fill == BACKFILL else table
-        return learn(name, MedianImputer(columns), known)
+    def from_later_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return backfill(table, spec, columns) if fill == BACKFILL else table
 
     table = log_columns(as_doubles(panel, recipe.measures), recipe.logged)
-    table = learn("caps", QuantileCapper(recipe.capped), table)
+    table = learn("caps", QuantileCapper(recipe.capped), table).transform(table)
     donors = NearestDonorImputer(
         spec.entity, recipe.grade, recipe.grade_similarity, _POSITION_DECIMALS
     )
     # The table is still narrow here, and every later pass starts from it.
-    table = checkpoint(learn("donors", donors, table).drop(DONOR))
+    graded = checkpoint(learn("donors", donors, table).transform(table).drop(DONOR))
+    bins, medians = concurrently(
+        panel.sparkSession,
+        [
+            partial(learn, "grade_bins", QuantileBinner(recipe.grade, recipe.grade_labels), graded),
+            partial(
+                learn,
+                "measure_medians",
+                MedianImputer(recipe.measures),
+                from_later_rows(graded, recipe.measures),
+            ),
+        ],
+    )
 
-    table = add_sign_magnitude(add_ratios(table, recipe.ratios), recipe.signed)
+    table = add_sign_magnitude(add_ratios(graded, recipe.ratios), recipe.signed)
     table = add_interactions(table, recipe.grade, recipe.grade_products)
-    table = learn("grade_bins", QuantileBinner(recipe.grade, recipe.grade_labels), table)
-    table = add_rolling(table.drop(f"{recipe.grade}_bin"), spec, recipe.measures)
+    table = bins.transform(table).drop(f"{recipe.grade}_bin")
+    table = add_rolling(table, spec, recipe.measures)
     table = add_recency_flag(table, spec, recipe.recency_name)
     table = add_recent_count(table, spec, recipe.event_count, recipe.recent_count_name)
-    table = as_doubles(table, [recipe.recency_name, recipe.recent_count_name])
+    table = add_history(table, spec, recipe.further_history)
+    table = medians.transform(from_later_rows(table, [*recipe.measures, *_gapped(table, panel)]))
+    with_history = add_backfilled_history if fill == BACKFILL else add_history
+    return with_history(table, spec, recipe.measures)
 
-    table = filled("measure_medians", table, recipe.measures)
-    table = add_history(table, spec, recipe.with_history)
-    derived = [name for name, kind in table.dtypes[len(panel.columns) :] if kind == "double"]
-    return filled(_LAST_STEP, table, derived)
+
+def _gapped(table: DataFrame, source: DataFrame) -> list[str]:
+    """The columns added to ``source`` that can be null."""
+    return [field.name for field in table.schema[len(source.columns) :] if field.nullable]
 
 
 @dataclass(eq=False)
@@ -90,13 +110,12 @@ class PanelFeaturesModel(FittedStage):
     spec: PanelSpec
     recipe: Recipe
     fill: str
-    learned: dict[str, FittedStage]
+    steps: dict[str, FittedStage]
+    last_fill: MedianImputerModel
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        def apply(name: str, _: StageEstimator, table: DataFrame) -> DataFrame:
-            return self.learned[name].transform(table)
-
-        return _build(dataset, self.spec, self.recipe, self.fill, apply)
+        derived = _derive(dataset, self.spec, self.recipe, self.fill, lambda name, *_: self.steps[name])
+        return self.last_fill.transform(derived)
 
 
 @dataclass(eq=False)
@@ -120,19 +139,20 @@ class PanelFeatures(StageEstimator):
         """The fitted recipe and the panel's feature table, sharing the work between them."""
         if self.fill not in (CAUSAL, BACKFILL):
             raise ValueError(f"fill is {CAUSAL!r} or {BACKFILL!r}, not {self.fill!r}")
-        learned = {}
-
-        def learn(name: str, estimator: StageEstimator, table: DataFrame) -> DataFrame:
-            if name == _LAST_STEP:
-                # Reading the wide table back is cheaper than computing it for every pass.
-                table = checkpoint(table)
-            learned[name] = estimator.fit(
-                table if self.training is None else table.where(self.training)
-            )
-            return learned[name].transform(table)
-
-        table = _build(panel, self.spec, self.recipe, self.fill, learn)
-        return PanelFeaturesModel(self.spec, self.recipe, self.fill, learned), table
+        steps = {}
+
+        def learn(name: str, estimator: StageEstimator, table: DataFrame) -> FittedStage:
+            steps[name] = estimator.fit(self._training_rows(table))
+            return steps[name]
+
+        # Reading the wide table back is cheaper than computing it for every pass.
+        derived = checkpoint(_derive(panel, self.spec, self.recipe, self.fill, learn))
+        last_fill = MedianImputer(_gapped(derived, panel)).fit(self._training_rows(derived))
+        model = PanelFeaturesModel(self.spec, self.recipe, self.fill, steps, last_fill)
+        return model, last_fill.transform(derived)
+
+    def _training_rows(self, table: DataFrame) -> DataFrame:
+        return table if self.training is None else table.where(self.training)
 
     def _fit(self, dataset: DataFrame) -> PanelFeaturesModel:
         return self.fit_transform(dataset)[0]

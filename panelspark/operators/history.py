@@ -6,6 +6,7 @@ single shuffle.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -168,3 +169,28 @@ def backfill(panel: DataFrame, spec: PanelSpec, columns: Sequence[str]) -> DataF
     # A running frame in reverse order is linear; a frame to the end is recomputed for every row.
     over = _over(spec, _SO_FAR, "DESC")
     return with_expressions(panel, {name: f"last({quoted(name)}, true) {over}" for name in columns})
+
+
+def add_backfilled_history(panel: DataFrame, spec: PanelSpec, columns: Sequence[str]) -> DataFrame:
+    """:func:`add_history` followed by :func:`backfill` of its features, for columns without nulls.
+
+    Only an entity's first rows then lack a feature, and each feature's first known value follows
+    from the entity's first two. That spares sorting the wide rows a second time.
+    """
+    whole = _over(spec, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    helpers, earliest = {"_length": f"count(*) {whole}"}, {}
+    for index, name in enumerate(columns):
+        first, second = f"_first_{index}", f"_second_{index}"
+        helpers[first] = f"first({quoted(name)}) {whole}"
+        helpers[second] = f"nth_value({quoted(name)}, 2) {whole}"
+        for lag in LAGS:
+            earliest[f"{name}_lag_{lag}"] = f"if(_length > {lag}, {first}, NULL)"
+        for window, stat in product(TRAILING_WINDOWS, TRAILING_STATS):
+            earliest[f"{name}_{stat}_last_{window}"] = (
+                f"if(_length > 2, abs({first} - {second}) / sqrt(2), NULL)"
+                if stat == "std"
+                else f"if(_length > 1, {first}, NULL)"
+            )
+    table = add_history(with_expressions(panel, helpers), spec, columns)
+    filled = {name: f"coalesce({quoted(name)}, {value})" for name, value in earliest.items()}
+    return with_expressions(table, filled).drop(*helpers)

@@ -124,7 +124,7 @@ def balanced_samples(
     common = F.col(label) == 1 - counts.index(size)
     tickets = [ticket(keys, seed, f"sample {sample}") for sample in range(samples)]
     drawn = df.where(common).select(F.posexplode(F.array(*tickets)).alias("sample", VALUE))
-    cut_offs = order_statistics(drawn, ["sample"], lambda _: F.lit([size - 1]))
+    cut_offs = order_statistics(drawn, ["sample"], [str(size - 1)])
     return [
         rare | common & (tickets[row["sample"]] <= row.picks[0])
         for row in sorted(collect_bounded(cut_offs, "samples", samples))
