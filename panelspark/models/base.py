@@ -93,7 +93,8 @@ class AverageModel(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         names = [f"_{self.uid}_{slot}" for slot in range(len(self.members))]
         for member, name in zip(self.members, names, strict=True):
-            dataset = member.transform(dataset).withColumnRenamed(SCORE, name)
+            scored = member.transform(dataset).withColumnRenamed(SCORE, name)
+            dataset = scored.drop(*(set(scored.columns) - {*dataset.columns, name}))
         mean = F.expr("aggregate(member_scores, 0D, (total, one) -> total + one)") / len(names)
         listed = dataset.withColumn("member_scores", F.array(*names)).drop(*names)
         return listed.withColumn(SCORE, mean)

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelspark.runtime import cached, concurrently
+from panelspark.runtime import cached, concurrently, local_frame
+from panelspark.sources import files
 from panelspark.sources.tables import write_parquet
 from panelspark.sources.uploads import UploadFormat, upload_chunks
 from panelspark.streaming.runner import start_stream
@@ -40,6 +41,8 @@ def score_stream(
     return start_stream(upload_chunks(uploads), handle_batch, folder, interval)
 
 
-def stored_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything that :func:`score_stream` has predicted so far."""
-    return spark.read.parquet(f"{folder}/predictions").drop("batch_id")
+def stored_predictions(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The given columns of everything that :func:`score_stream` has predicted so far."""
+    if not files.exists(spark, f"{folder}/predictions"):
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/predictions").drop("batch_id")

@@ -4,8 +4,6 @@ import math
 from pathlib import Path
 
 import duckdb
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -51,18 +49,3 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert found.num_rows == wanted.num_rows
     for row, wanted_row in zip(_rows(found), _rows(wanted), strict=True):
         assert row == wanted_row or _close(row, wanted_row), f"{row} != {wanted_row}"
-
-
-def roc_area(labels, scores) -> float:
-    """The share of pairs in which the positive outscores the negative, from mid-ranks."""
-    positive = np.asarray(labels) == 1
-    ranks = pd.Series(np.asarray(scores)).rank().to_numpy()
-    wins = ranks[positive].sum() - positive.sum() * (positive.sum() + 1) / 2
-    return wins / (positive.sum() * (~positive).sum())
-
-
-def ks_distance(first, second) -> float:
-    """The largest gap between two empirical cumulative distributions."""
-    points = np.concatenate([first, second])
-    shares = [np.searchsorted(np.sort(side), points, "right") / len(side) for side in (first, second)]
-    return np.abs(shares[0] - shares[1]).max()
