@@ -1,6 +1,10 @@
-"""NumPy work on the Arrow batches of a DataFrame."""
+"""NumPy work on the Arrow batches of a DataFrame.
 
-from collections.abc import Callable, Iterator
+Numbers travel packed in one array per row, which Spark converts to Arrow many times faster than it
+does separate columns.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _DIRECT_PARTITIONS = 64
+_CHUNK_BYTES = 32 * 2**20
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -16,6 +21,37 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return whole.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _CHUNK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def grouped_columns(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[pa.Scalar, int, np.ndarray]]:
+    """Reads rows of a group and an array as group, array position and the non-null values there.
+
+    Rows are taken a large chunk at a time, so a group comes up again in every chunk that has it.
+    """
+    for chunk in _chunks(batches):
+        (groups, lists), start = chunk.sort_by(chunk.column_names[0]).columns, 0
+        for run in groups.value_counts():
+            rows = run["counts"].as_py()
+            flat = lists.slice(start, rows).combine_chunks().flatten()
+            values = flat.fill_null(0).to_numpy().reshape(rows, -1).T
+            known = flat.is_valid().to_numpy(zero_copy_only=False).reshape(rows, -1).T
+            for position in range(len(values)):
+                yield run["values"], position, values[position][known[position]]
+            start += rows
+
+
 def sum_over_batches(
     df: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], size: int
 ) -> np.ndarray:

@@ -1,17 +1,30 @@
-"""The whole feature recipe: from a panel's raw measures to its model-ready table."""
+"""The whole feature recipe: from a panel's raw measures to its model-ready table.
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+Each step works on the values of the one before:
+
+1. logs and caps
+2. grades from donors, for entities that have none
+3. ratios, signs, grade products and bins, rolling statistics and recency; then a fill
+4. lags and trailing statistics of the filled measures; then a fill
+
+The last step makes the table twenty times wider than the panel. Fitting therefore stores only the
+narrow table of step 2, and never builds the wide one.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from panelspark.features.donors import DONOR, NearestDonorImputer
+from panelspark.features.donors import DONOR, NearestDonorImputer, NearestDonorModel
 from panelspark.features.scaling import (
     MedianImputer,
     MedianImputerModel,
     QuantileBinner,
+    QuantileBinnerModel,
     QuantileCapper,
+    QuantileCapperModel,
 )
 from panelspark.features.transforms import (
     add_interactions,
@@ -20,15 +33,10 @@ from panelspark.features.transforms import (
     as_doubles,
     log_columns,
 )
-from panelspark.operators.history import (
-    add_backfilled_history,
-    add_history,
-    add_recency_flag,
-    add_recent_count,
-    add_rolling,
-    backfill,
-)
-from panelspark.runtime import checkpoint, concurrently
+from panelspark.functions.columns import pack
+from panelspark.operators import history
+from panelspark.operators.quantiles import exact_quantiles
+from panelspark.runtime import checkpoint, concurrently, partition_by
 from panelspark.spec import PanelSpec
 from panelspark.stages import FittedStage, StageEstimator
 
@@ -36,15 +44,22 @@ CAUSAL = "causal"
 BACKFILL = "backfill"
 
 _POSITION_DECIMALS = 9
-
-# Gives the model of a named step: fitted on the table so far, or as it was fitted earlier.
-_Learn = Callable[[str, StageEstimator, DataFrame], FittedStage]
+_MEASURE = "_measure"
+_VALUE = "_stacked"
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """Which columns each step works on. ``further_history`` get lags but are not filled themselves."""
+    """Which columns each step works on, and how gaps are filled.
+
+    With ``fill="causal"`` a missing feature takes the column's median. ``fill="backfill"`` first
+    takes the entity's next known value. That reads the future, and gives a first row its own label
+    as recency, so it suits exploration but not training.
 
+    Columns in ``further_history`` get lags and trailing statistics but are not filled themselves.
+    """
+
+    spec: PanelSpec
     measures: Sequence[str]
     logged: Sequence[str]
     capped: Sequence[str]
@@ -58,101 +73,130 @@ class Recipe:
     recency_name: str
     recent_count_name: str
     further_history: Sequence[str] = ()
+    fill: str = CAUSAL
+
+    def __post_init__(self) -> None:
+        if self.fill not in (CAUSAL, BACKFILL):
+            raise ValueError(f"fill is {CAUSAL!r} or {BACKFILL!r}, not {self.fill!r}")
 
 
-def _derive(
-    panel: DataFrame, spec: PanelSpec, recipe: Recipe, fill: str, learn: _Learn
-) -> DataFrame:
-    """All steps but the last fill, each on the values of the one before."""
-
-    def from_later_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return backfill(table, spec, columns) if fill == BACKFILL else table
-
-    table = log_columns(as_doubles(panel, recipe.measures), recipe.logged)
-    table = learn("caps", QuantileCapper(recipe.capped), table).transform(table)
-    donors = NearestDonorImputer(
-        spec.entity, recipe.grade, recipe.grade_similarity, _POSITION_DECIMALS
-    )
-    # The table is still narrow here, and every later pass starts from it.
-    graded = checkpoint(learn("donors", donors, table).transform(table).drop(DONOR))
-    bins, medians = concurrently(
-        panel.sparkSession,
-        [
-            partial(learn, "grade_bins", QuantileBinner(recipe.grade, recipe.grade_labels), graded),
-            partial(
-                learn,
-                "measure_medians",
-                MedianImputer(recipe.measures),
-                from_later_rows(graded, recipe.measures),
-            ),
-        ],
-    )
+def _logged(panel: DataFrame, recipe: Recipe) -> DataFrame:
+    return log_columns(as_doubles(panel, recipe.measures), recipe.logged)
 
+
+def _with_row_features(graded: DataFrame, recipe: Recipe) -> DataFrame:
     table = add_sign_magnitude(add_ratios(graded, recipe.ratios), recipe.signed)
-    table = add_interactions(table, recipe.grade, recipe.grade_products)
-    table = bins.transform(table).drop(f"{recipe.grade}_bin")
-    table = add_rolling(table, spec, recipe.measures)
-    table = add_recency_flag(table, spec, recipe.recency_name)
-    table = add_recent_count(table, spec, recipe.event_count, recipe.recent_count_name)
-    table = add_history(table, spec, recipe.further_history)
-    table = medians.transform(from_later_rows(table, [*recipe.measures, *_gapped(table, panel)]))
-    with_history = add_backfilled_history if fill == BACKFILL else add_history
-    return with_history(table, spec, recipe.measures)
+    return add_interactions(table, recipe.grade, recipe.grade_products)
+
 
+def _with_recent_features(table: DataFrame, recipe: Recipe) -> DataFrame:
+    spec = recipe.spec
+    table = history.add_recency_flag(table, spec, recipe.recency_name)
+    table = history.add_recent_count(table, spec, recipe.event_count, recipe.recent_count_name)
+    table = history.add_rolling(table, spec, recipe.measures)
+    return history.add_history(table, spec, recipe.further_history)
 
-def _gapped(table: DataFrame, source: DataFrame) -> list[str]:
-    """The columns added to ``source`` that can be null."""
-    return [field.name for field in table.schema[len(source.columns) :] if field.nullable]
+
+def _from_later_rows(table: DataFrame, recipe: Recipe, columns: Sequence[str]) -> DataFrame:
+    return history.backfill(table, recipe.spec, columns) if recipe.fill == BACKFILL else table
+
+
+def _with_history(filled: DataFrame, recipe: Recipe) -> DataFrame:
+    add = history.add_backfilled_history if recipe.fill == BACKFILL else history.add_history
+    return add(filled, recipe.spec, recipe.measures)
 
 
 @dataclass(eq=False)
 class PanelFeaturesModel(FittedStage):
-    spec: PanelSpec
+    """Adds all features to a panel. Each entity's rows must come with their whole history."""
+
     recipe: Recipe
-    fill: str
-    steps: dict[str, FittedStage]
-    last_fill: MedianImputerModel
+    caps: QuantileCapperModel
+    donors: NearestDonorModel
+    bins: QuantileBinnerModel
+    first_fill: MedianImputerModel
+    history_fill: MedianImputerModel
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        derived = _derive(dataset, self.spec, self.recipe, self.fill, lambda name, *_: self.steps[name])
-        return self.last_fill.transform(derived)
+        capped = self.caps.transform(_logged(dataset, self.recipe))
+        return self._widen(self.donors.transform(capped).drop(DONOR))
+
+    def _widen(self, graded: DataFrame) -> DataFrame:
+        recipe = self.recipe
+        table = self.bins.transform(_with_row_features(graded, recipe)).drop(f"{recipe.grade}_bin")
+        table = _with_recent_features(table, recipe)
+        table = _from_later_rows(table, recipe, list(self.first_fill.medians))
+        return self.history_fill.transform(_with_history(self.first_fill.transform(table), recipe))
 
 
 @dataclass(eq=False)
 class PanelFeatures(StageEstimator):
-    """Logs, caps, ratios, grade filling and binning, then rolling, recency and lag features.
-
-    With ``fill="causal"`` a missing feature takes the column's median. ``fill="backfill"`` first
-    takes the entity's next known value. That reads the future, and gives a first row its own label
-    as recency, so it suits exploration but not training.
+    """Learns a recipe's caps, donors, bin edges and medians.
 
     Fit on the whole panel, so that histories are complete, and name the rows that may be learned
-    from in ``training``. The panel is read several times.
+    from in ``training``. The panel is read several times, so it should be stored or checkpointed.
     """
 
-    spec: PanelSpec
     recipe: Recipe
-    fill: str = CAUSAL
     training: Column | None = None
 
     def fit_transform(self, panel: DataFrame) -> tuple[PanelFeaturesModel, DataFrame]:
         """The fitted recipe and the panel's feature table, sharing the work between them."""
-        if self.fill not in (CAUSAL, BACKFILL):
-            raise ValueError(f"fill is {CAUSAL!r} or {BACKFILL!r}, not {self.fill!r}")
-        steps = {}
-
-        def learn(name: str, estimator: StageEstimator, table: DataFrame) -> FittedStage:
-            steps[name] = estimator.fit(self._training_rows(table))
-            return steps[name]
+        model, graded = self._learn(panel)
+        return model, model._widen(graded)
 
-        # Reading the wide table back is cheaper than computing it for every pass.
-        derived = checkpoint(_derive(panel, self.spec, self.recipe, self.fill, learn))
-        last_fill = MedianImputer(_gapped(derived, panel)).fit(self._training_rows(derived))
-        model = PanelFeaturesModel(self.spec, self.recipe, self.fill, steps, last_fill)
-        return model, last_fill.transform(derived)
+    def _fit(self, dataset: DataFrame) -> PanelFeaturesModel:
+        return self._learn(dataset)[0]
+
+    def _learn(self, panel: DataFrame) -> tuple[PanelFeaturesModel, DataFrame]:
+        recipe = self.recipe
+        logged = _logged(panel, recipe)
+        caps = QuantileCapper(recipe.capped).fit(self._training_rows(logged))
+        capped = caps.transform(logged)
+        donors = NearestDonorImputer(
+            recipe.spec.entity, recipe.grade, recipe.grade_similarity, _POSITION_DECIMALS
+        ).fit(self._training_rows(capped))
+        graded = partition_by(checkpoint(donors.transform(capped).drop(DONOR)), recipe.spec.entity)
+
+        binner = QuantileBinner(recipe.grade, recipe.grade_labels)
+        bins, derived_fill, (measure_fill, history_fill) = concurrently(
+            panel.sparkSession,
+            [
+                lambda: binner.fit(self._training_rows(graded)),
+                lambda: self._derived_fill(graded),
+                lambda: self._measure_and_history_fills(graded),
+            ],
+        )
+        first_fill = MedianImputerModel(measure_fill.medians | derived_fill.medians)
+        return PanelFeaturesModel(recipe, caps, donors, bins, first_fill, history_fill), graded
 
     def _training_rows(self, table: DataFrame) -> DataFrame:
         return table if self.training is None else table.where(self.training)
 
-    def _fit(self, dataset: DataFrame) -> PanelFeaturesModel:
-        return self.fit_transform(dataset)[0]
+    def _derived_fill(self, graded: DataFrame) -> MedianImputerModel:
+        table = _with_recent_features(_with_row_features(graded, self.recipe), self.recipe)
+        gapped = [field.name for field in table.schema[len(graded.columns) :] if field.nullable]
+        table = _from_later_rows(table, self.recipe, gapped)
+        return MedianImputer(gapped).fit(self._training_rows(table))
+
+    def _measure_and_history_fills(
+        self, graded: DataFrame
+    ) -> tuple[MedianImputerModel, MedianImputerModel]:
+        """The history is computed on one row per measure, which keeps both plan and rows small."""
+        recipe = self.recipe
+        table = _from_later_rows(graded, recipe, recipe.measures)
+        measure_fill = MedianImputer(recipe.measures).fit(self._training_rows(table))
+        stacked = measure_fill.transform(table).select(
+            "*", F.posexplode(pack(recipe.measures)).alias(_MEASURE, _VALUE)
+        )
+        per_measure = replace(recipe, spec=replace(recipe.spec, series=_MEASURE), measures=[_VALUE])
+        features = history.history_names(_VALUE)
+        found = exact_quantiles(
+            self._training_rows(_with_history(stacked, per_measure)), features, [0.5], _MEASURE
+        )
+        medians = {
+            name: found[slot, feature].values[0] if (slot, feature) in found else 0.0
+            for slot, measure in enumerate(recipe.measures)
+            for name, feature in zip(history.history_names(measure), features, strict=True)
+        }
+        return measure_fill, MedianImputerModel(medians)

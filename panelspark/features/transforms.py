@@ -64,13 +64,10 @@ def one_hot(df: DataFrame, column: str, categories: Mapping[str, Sequence]) -> D
 
 def fill_missing(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
     """Makes the named columns doubles, with the given value in place of null and NaN."""
+    fills = {name: double_literal(value) for name, value in values.items()}
     return with_expressions(
         df,
-        {
-            name: f"if({quoted(name)} IS NULL OR isnan({quoted(name)}),"
-            f" {double_literal(value)}, double({quoted(name)}))"
-            for name, value in values.items()
-        },
+        {name: f"nanvl(coalesce({quoted(name)}, {fill}), {fill})" for name, fill in fills.items()},
     )
 
 

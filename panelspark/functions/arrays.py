@@ -30,3 +30,14 @@ def znormalize(series: ColumnOrName) -> Column:
 def last_padded(series: ColumnOrName, length: int, padding: Column) -> Column:
     """The last ``length`` elements, padded at the front if there are fewer."""
     return F.slice(F.concat(F.array_repeat(padding, length), series), -length, length)
+
+
+def small_group_median(value: ColumnOrName) -> Column:
+    """An aggregate for the exact median of a group whose values fit in a list, such as an entity's.
+
+    For many small groups this is several times faster than Spark's ``median``.
+    """
+    ascending = F.sort_array(F.collect_list(as_column(value).cast("double")))
+    middle = (F.count(value) - 1) / 2
+    lower, upper = (F.get(ascending, to(middle).cast("int")) for to in (F.floor, F.ceil))
+    return (lower + upper) / 2

@@ -4,6 +4,7 @@ Every ``Column`` method is a call into the JVM, which adds up to seconds for a t
 hundred features. Wide projections are therefore written as SQL text and sent over at once.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,9 @@ def quoted(name: str) -> str:
 
 def double_literal(value: float | None) -> str:
     """SQL for exactly this double."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
 def pack(names: Sequence[str]) -> Column:
@@ -31,12 +34,15 @@ def pack(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
 
 
-def select_named(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.selectExpr(*map(quoted, names))
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """Named SQL expressions as the items of a select list."""
+    return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]
 
 
 def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for SQL text: replaces known columns in place and appends new ones."""
+    if expressions.keys().isdisjoint(df.columns):
+        return df.selectExpr("*", *aliased(expressions))
     columns = {name: quoted(name) for name in df.columns}
-    columns.update({name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()})
+    columns.update(zip(expressions, aliased(expressions), strict=True))
     return df.selectExpr(*columns.values())

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from panelspark.features.scaling import MedianImputer
 from panelspark.functions.numeric import classify
 from panelspark.operators.sampling import class_counts
-from panelspark.runtime import cached
 from panelspark.stages import FittedStage, StageEstimator
 
 FEATURES = "features"
@@ -119,18 +118,17 @@ class Decision(FittedStage):
 
 @dataclass(eq=False)
 class Classifier(StageEstimator):
-    """Caches the training rows while it fits, and copes with data that lacks a class."""
+    """Copes with data that lacks a class. Fitting reads the rows several times, so cache them."""
 
     def _fit(self, dataset: DataFrame) -> FittedStage:
-        with cached(dataset, eager=False) as rows:
-            counts = class_counts(rows, LABEL)
-            if min(counts) > 0:
-                return self._train(rows, counts)
+        counts = class_counts(dataset, LABEL)
+        if min(counts) > 0:
+            return self._train(dataset, counts)
         return self._constant(counts[1] / sum(counts) if sum(counts) else 0.5)
 
     @abstractmethod
     def _train(self, rows: DataFrame, counts: ClassCounts) -> FittedStage:
-        """Fits on cached rows in which both classes occur."""
+        """Fits on rows in which both classes occur."""
 
     def _constant(self, probability: float) -> FittedStage:
         return ConstantModel(probability)

@@ -9,23 +9,15 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark.functions.numeric import sigmoid
-from panelspark.models.base import (
-    LABEL,
-    SCORE,
-    WEIGHT,
-    AverageModel,
-    ClassCounts,
-    Classifier,
-    assembler,
-)
+from panelspark.models.base import LABEL, SCORE, AverageModel, ClassCounts, Classifier
 from panelspark.models.tuning import Fold, split_folds
 from panelspark.operators.ordering import (
     BUCKET,
@@ -35,24 +27,37 @@ from panelspark.operators.ordering import (
     with_group_values,
     with_range_bucket,
 )
-from panelspark.runtime import (
-    cached,
-    checkpoint,
-    collect_bounded,
-    concurrently,
-    local_frame,
-    materialize_lookup,
-)
+from panelspark.operators.smoothing import pool_outcomes
+from panelspark.runtime import checkpoint, concurrently, materialize_lookup
 from panelspark.stages import FittedStage, StageEstimator
 
 CALIBRATED = "calibrated"
-MAX_SIGMOIDS = 1_000
 
+_NEWTON_STEPS = 100
+
+
+def _fit_sigmoid(cells: pd.DataFrame) -> tuple[float, float]:
+    """The slope and intercept with the least cross-entropy on pooled rows, by Newton's method."""
+    x, n, positive = cells["x"].to_numpy(), cells["n"].to_numpy(), cells["y"].to_numpy() == 1
+    positives, negatives = n[positive].sum(), n[~positive].sum()
+    target = np.where(positive, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    centre, width = np.average(x, weights=n), np.ptp(x)
+    design = np.column_stack([(x - centre) / width, np.ones(len(x))])
+
+    def loss(line: np.ndarray) -> float:
+        return n @ (np.logaddexp(0.0, design @ line) - target * (design @ line))
 
-def _count_per_score(df: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
-    return df.groupBy(*keys, SCORE).agg(
-        F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("positives")
-    )
+    line = np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        fitted = 0.5 + 0.5 * np.tanh(design @ line / 2)
+        curvature = (design.T * n * fitted * (1 - fitted)) @ design
+        step = np.linalg.lstsq(curvature, design.T @ (n * (target - fitted)))[0]
+        while loss(line + step) > loss(line):
+            step /= 2
+        line += step
+        if np.abs(step).max() < 1e-10:
+            break
+    return line[0] / width, line[1] - line[0] * centre / width
 
 
 @dataclass(eq=False)
@@ -71,37 +76,26 @@ class SigmoidCalibrator(StageEstimator):
     """Platt scaling (Platt, 1999). A group needs two distinct scores.
 
     The targets stay just short of 0 and 1, so the fit is finite even if the scores separate the
-    labels.
+    labels. All groups are fitted on the same two passes, which pool rows with nearly equal scores.
     """
 
     label: str = LABEL
     by: Sequence[str] = ()
 
     def _fit(self, dataset: DataFrame) -> SigmoidCalibratorModel:
-        spark = dataset.sparkSession
-        counts = checkpoint(_count_per_score(dataset, self.label, self.by))
-        totals = counts.groupBy(*self.by).agg(
-            F.sum("n").alias("n"), F.sum("positives").alias("positives"), F.count("*").alias("scores")
-        )
-        groups = collect_bounded(totals.where("scores > 1").dropna(), "groups", MAX_SIGMOIDS)
-        sigmoids = concurrently(spark, [partial(self._fit_group, counts, row) for row in groups])
-        keys = [dataset.schema[name] for name in self.by]
-        schema = StructType([*keys, *StructType.fromDDL("_slope double, _intercept double")])
-        return SigmoidCalibratorModel(self.by, local_frame(spark, sigmoids, schema))
-
-    def _fit_group(self, counts: DataFrame, group: Row) -> tuple:
-        for name in self.by:
-            counts = counts.where(F.col(name) == group[name])
-        high = (group.positives + 1) / (group.positives + 2)
-        low = 1 / (group.n - group.positives + 2)
-        # A row with a fractional target is a positive and a negative row that share its weight.
-        mass = f"(positives * {high}D + (n - positives) * {low}D)"
-        weighted = counts.selectExpr(
-            SCORE, f"stack(2, 1D, {mass}, 0D, n - {mass}) AS ({LABEL}, {WEIGHT})"
-        )
-        regression = LogisticRegression(weightCol=WEIGHT, tol=1e-9, maxIter=200)
-        fitted = regression.fit(assembler([SCORE]).transform(weighted))
-        return *(group[name] for name in self.by), float(fitted.coefficients[0]), fitted.intercept
+        by = list(self.by)
+
+        def fit(cells: pd.DataFrame) -> pd.DataFrame:
+            slope, intercept = _fit_sigmoid(cells)
+            return cells[by].head(1).assign(_slope=slope, _intercept=intercept)
+
+        # Grouping needs a column even if all rows form one group.
+        keys = [*by, "_whole"]
+        cells = pool_outcomes(dataset.withColumn("_whole", F.lit(True)), SCORE, self.label, keys)
+        line_fields = StructType.fromDDL("_slope double, _intercept double")
+        schema = StructType([*(dataset.schema[name] for name in by), *line_fields])
+        sigmoids = cells.where("low < high").groupBy(*keys).applyInPandas(fit, schema)
+        return SigmoidCalibratorModel(self.by, materialize_lookup(sigmoids))
 
 
 def _pool_violators(blocks: pa.Table) -> pa.Table:
@@ -154,9 +148,9 @@ class IsotonicCalibrator(StageEstimator):
     def _fit(self, dataset: DataFrame) -> IsotonicCalibratorModel:
         ranged = with_range_bucket(dataset, range_edges(dataset, self.by, SCORE), self.by, SCORE)
         blocks = (
-            _count_per_score(ranged, self.label, [*self.by, BUCKET])
-            .withColumns({"low": F.col(SCORE), "high": F.col(SCORE)})
-            .drop(SCORE)
+            ranged.groupBy(*self.by, BUCKET, F.col(SCORE).alias("low"))
+            .agg(F.count("*").alias("n"), F.count_if(F.col(self.label) == 1).alias("positives"))
+            .withColumn("high", F.col("low"))
         )
         schema = blocks.schema.toNullable()
         pooled = blocks.groupBy(*self.by, BUCKET).applyInArrow(_pool_violators, schema)

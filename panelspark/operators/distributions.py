@@ -5,12 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from panelspark.functions.columns import quoted
+from panelspark.functions.columns import double_literal, quoted
 from panelspark.functions.numeric import magnitude_bin, probability_bin
 from panelspark.operators.quantiles import exact_quantiles
-from panelspark.operators.reshape import SERIES, VALUE, series_name, to_long
-from panelspark.runtime import materialize_lookup
+from panelspark.operators.reshape import SERIES, VALUE, series_name, summarize_columns, to_long
+from panelspark.runtime import local_frame, materialize_lookup
 
 WHISKER_REACH = 1.5
 
@@ -18,22 +19,25 @@ _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 10
 
 
-def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per column and non-null group: mean, exact quartiles, whiskers and number of outliers.
+def box_stats(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
+    """Per column and non-null class ``by``: mean, exact quartiles, whiskers and outlier count.
 
     The whiskers end at the outermost values within 1.5 interquartile ranges of the box.
     """
-    keys = [SERIES, *by]
-    boxes = exact_quantiles(df, columns, [0.25, 0.5, 0.75], by).selectExpr(
-        *map(quoted, keys), "quantiles[0] AS q1", "quantiles[1] AS median", "quantiles[2] AS q3"
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75], by)
+    fields = StructType.fromDDL(f"{SERIES} int, q1 double, median double, q3 double")
+    boxes = local_frame(
+        df.sparkSession,
+        [(group, columns.index(name), *box.values) for (group, name), box in quartiles.items()],
+        StructType([df.schema[by], *fields]),
     )
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     value = F.col(VALUE)
     inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
     summary = (
-        to_long(df, columns, by)
-        .join(materialize_lookup(boxes), keys)
-        .groupBy(*keys)
+        to_long(df, columns, [by])
+        .join(F.broadcast(boxes), [SERIES, by])
+        .groupBy(SERIES, by)
         .agg(
             F.count("*").alias("n_values"),
             F.avg(value).alias("mean"),
@@ -54,20 +58,18 @@ def approximate_quantiles(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Per group and column with values: sketched ``quantiles``, and exact count and extremes."""
-    shares = f"array({', '.join(f'{probability}D' for probability in probabilities)})"
-    accuracy = math.ceil(2 / rank_error)
-    summaries = ", ".join(
-        f"struct(count({value}) AS n_values, min({value}) AS lowest, max({value}) AS highest,"
-        f" percentile_approx({value}, {shares}, {accuracy}) AS quantiles)"
-        for value in (f"nanvl(double({quoted(name)}), NULL)" for name in columns)
-    )
-    return (
-        df.groupBy(*by)
-        .agg(F.expr(f"array({summaries}) AS summaries"))
-        .select(*by, F.posexplode("summaries").alias(SERIES, "summary"))
-        .select(*by, series_name(columns).alias("measure"), "summary.*")
-        .where("n_values > 0")
+    shares = ", ".join(map(double_literal, probabilities))
+    summary = summarize_columns(
+        df,
+        columns,
+        by,
+        n_values="count({x})",
+        lowest="min({x})",
+        highest="max({x})",
+        quantiles=f"percentile_approx({{x}}, array({shares}), {math.ceil(2 / rank_error)})",
     )
+    named = summary.withColumn(SERIES, series_name(columns)).withColumnRenamed(SERIES, "measure")
+    return named.where("n_values > 0")
 
 
 def density(
@@ -80,14 +82,17 @@ def density(
     than 1%. The kernel is then evaluated per cell and nearby grid point, not per row.
     """
     keys = [SERIES, *by]
-    values = to_long(df.dropna(subset=list(by)), columns, by)
+    known = df.dropna(subset=list(by))
+    values = to_long(known, columns, by)
     curves = materialize_lookup(
-        values.groupBy(*keys)
-        .agg(
-            F.count("*").alias("size"),
-            F.min(VALUE).alias("low"),
-            F.max(VALUE).alias("high"),
-            (F.stddev_samp(VALUE) * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
+        summarize_columns(
+            known,
+            columns,
+            by,
+            size="count({x})",
+            low="min({x})",
+            high="max({x})",
+            bandwidth="stddev_samp({x}) * pow(count({x}), -0.2D)",
         )
         .where("low < high")
         .withColumn("start", F.expr("low - 3 * bandwidth"))

@@ -5,12 +5,12 @@ span but is otherwise ignored. All of these share one partitioning, so any numbe
 single shuffle.
 """
 
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from panelspark.functions.columns import quoted, with_expressions
+from panelspark.functions.columns import aliased, quoted, with_expressions
 from panelspark.spec import PanelSpec
 
 LAGS = (1, 2, 3, 4, 5, 6)
@@ -18,33 +18,95 @@ TRAILING_WINDOWS = (2, 3, 4, 5, 6)
 ROLLING_STATS = ("mean", "std", "sum")
 TRAILING_STATS = ("min", "max", "mean", "std")
 
-_AGGREGATES = {"min": "min", "max": "max", "mean": "avg", "std": "stddev_samp", "sum": "sum"}
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+class _Span(NamedTuple):
+    """A statistic of the values that lie so many rows back, the nearest first."""
+
+    stat: str
+    lags: Sequence[int]
+
+
+def _rolling_spans(window: int, stats: Sequence[str]) -> dict[str, _Span]:
+    return {f"rolling_{stat}_{window}": _Span(stat, range(window)) for stat in stats}
+
+
+def _trailing_spans(windows: Sequence[int], stats: Sequence[str]) -> dict[str, _Span]:
+    return {f"{stat}_last_{k}": _Span(stat, range(1, k + 1)) for k in windows for stat in stats}
+
+
+_HISTORY_SPANS = {
+    **{f"lag_{lag}": _Span("value", [lag]) for lag in LAGS},
+    **_trailing_spans(TRAILING_WINDOWS, TRAILING_STATS),
+}
 
 
 def _over(spec: PanelSpec, frame: str = "", direction: str = "ASC") -> str:
-    order = f"ORDER BY {quoted(spec.time)} {direction}"
-    return f"OVER (PARTITION BY {quoted(spec.entity)} {order} {frame})"
+    history = ", ".join(quoted(name) for name in (spec.entity, spec.series) if name)
+    return f"OVER (PARTITION BY {history} ORDER BY {quoted(spec.time)} {direction} {frame})"
 
 
 def _preceding(rows: int | str) -> str:
     return f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING"
 
 
+def _formula(span: _Span, column: int) -> str:
+    """SQL for a statistic in terms of the helper columns that :func:`_add_spans` prepares."""
+    values = [f"_value_{column}_{lag}" for lag in span.lags]
+    n = f"({' + '.join(f'{value}_known' for value in values)})"
+    offsets = f"({' + '.join(f'{value}_offset' for value in values)})"
+    squares = f"({' + '.join(f'{value}_offset * {value}_offset' for value in values)})"
+    total = f"{n} * _origin_{column} + {offsets}"
+    return {
+        "value": values[0],
+        "min": f"least({', '.join(values)}, NULL)",
+        "max": f"greatest({', '.join(values)}, NULL)",
+        "sum": f"if({n} > 0D, {total}, NULL)",
+        "mean": f"try_divide({total}, {n})",
+        "std": f"sqrt(try_divide({n} * {squares} - {offsets} * {offsets}, {n} * ({n} - 1D)))",
+    }[span.stat]
+
+
+def _add_spans(
+    panel: DataFrame, spec: PanelSpec, columns: Sequence[str], spans: Mapping[str, _Span]
+) -> DataFrame:
+    """Adds ``<column>_<name>`` as a double for each named span.
+
+    Spark aggregates a sliding frame anew for each row and each frame. Fetching the earlier values
+    once and combining them in a projection is about three times as fast. They are summed as offsets
+    from the latest known value, which is accurate and gives equal values a deviation of exactly 0.
+    """
+    lags = sorted({lag for span in spans.values() for lag in span.lags})
+    fetched, terms, features = {}, {}, {}
+    for column, name in enumerate(columns):
+        own = f"double({quoted(name)})"
+        values = {f"_value_{column}_{lag}": lag for lag in lags}
+        origin = terms[f"_origin_{column}"] = f"coalesce({', '.join(values)})"
+        for value, lag in values.items():
+            fetched[value] = f"lag({own}, {lag}) {_over(spec)}" if lag else own
+            terms[f"{value}_known"] = f"if({value} IS NULL, 0D, 1D)"
+            terms[f"{value}_offset"] = f"coalesce({value} - {origin}, 0D)"
+        features |= {f"{name}_{suffix}": _formula(span, column) for suffix, span in spans.items()}
+    prepared = with_expressions(with_expressions(panel, fetched), terms)
+    kept = [quoted(name) for name in panel.columns if name not in features]
+    return prepared.selectExpr(*kept, *aliased(features))
+
+
 def rolling_names(column: str, window: int = 3) -> list[str]:
     """The columns that :func:`add_rolling` adds for one input column by default."""
-    return [f"{column}_rolling_{stat}_{window}" for stat in ROLLING_STATS]
+    return [f"{column}_{suffix}" for suffix in _rolling_spans(window, ROLLING_STATS)]
 
 
 def history_names(column: str) -> list[str]:
     """The columns that :func:`add_history` adds for one input column."""
-    lags = [f"{column}_lag_{lag}" for lag in LAGS]
-    return lags + [f"{column}_{s}_last_{k}" for k in TRAILING_WINDOWS for s in TRAILING_STATS]
+    return [f"{column}_{suffix}" for suffix in _HISTORY_SPANS]
 
 
 def add_history_length(panel: DataFrame, spec: PanelSpec, name: str = "number_rows") -> DataFrame:
     """Adds the entity's row count to each of its rows."""
-    return with_expressions(panel, {name: f"count(*) OVER (PARTITION BY {quoted(spec.entity)})"})
+    return with_expressions(panel, {name: f"count(*) {_over(spec, _WHOLE)}"})
 
 
 def add_rolling(
@@ -55,15 +117,7 @@ def add_rolling(
     stats: Sequence[str] = ROLLING_STATS,
 ) -> DataFrame:
     """Adds ``<column>_rolling_<stat>_<window>`` over the row itself and the rows before it."""
-    over = _over(spec, f"ROWS BETWEEN {window - 1} PRECEDING AND CURRENT ROW")
-    return with_expressions(
-        panel,
-        {
-            f"{name}_rolling_{stat}_{window}": f"{_AGGREGATES[stat]}(double({quoted(name)})) {over}"
-            for name in columns
-            for stat in stats
-        },
-    )
+    return _add_spans(panel, spec, columns, _rolling_spans(window, stats))
 
 
 def add_cumulative(panel: DataFrame, spec: PanelSpec, columns: Sequence[str]) -> DataFrame:
@@ -107,7 +161,7 @@ def add_previous(
 def add_lags(
     panel: DataFrame, spec: PanelSpec, columns: Sequence[str], lags: Sequence[int] = LAGS
 ) -> DataFrame:
-    """Adds ``<column>_lag_<k>``, the value ``k`` rows earlier."""
+    """Adds ``<column>_lag_<k>``, the value ``k`` rows earlier, in the column's own type."""
     return with_expressions(
         panel,
         {
@@ -125,43 +179,13 @@ def add_trailing_stats(
     windows: Sequence[int] = TRAILING_WINDOWS,
     stats: Sequence[str] = TRAILING_STATS,
 ) -> DataFrame:
-    """Adds ``<column>_<stat>_last_<k>`` over the ``k`` preceding rows, never the row itself.
-
-    Spark aggregates a sliding frame anew for each row and each frame. Fetching the preceding values
-    once and combining them in a projection is about three times as fast. They are summed as offsets
-    from the latest known value, which is accurate and gives equal values a deviation of exactly 0.
-    """
-    fetched, terms, features = {}, {}, {}
-    for index, name in enumerate(columns):
-        value, origin = f"double({quoted(name)})", f"_origin_{index}"
-        fetched[origin] = f"last({value}, true) {_over(spec, _preceding('UNBOUNDED'))}"
-        earlier = [f"_earlier_{index}_{lag}" for lag in range(1, max(windows) + 1)]
-        for lag, alias in enumerate(earlier, start=1):
-            fetched[alias] = f"lag({value}, {lag}) {_over(spec)}"
-            terms[f"{alias}_known"] = f"double({alias} IS NOT NULL)"
-            terms[f"{alias}_offset"] = f"coalesce({alias} - {origin}, 0D)"
-        for window in windows:
-            formulas = _span_statistics(earlier[:window], origin)
-            features.update({f"{name}_{stat}_last_{window}": formulas[stat] for stat in stats})
-    prepared = with_expressions(with_expressions(panel, fetched), terms)
-    return with_expressions(prepared, features).drop(*fetched, *terms)
-
-
-def _span_statistics(span: Sequence[str], origin: str) -> dict[str, str]:
-    n = f"({' + '.join(f'{alias}_known' for alias in span)})"
-    total = f"({' + '.join(f'{alias}_offset' for alias in span)})"
-    squares = " + ".join(f"{alias}_offset * {alias}_offset" for alias in span)
-    return {
-        "min": f"least({', '.join(span)}, NULL)",
-        "max": f"greatest({', '.join(span)}, NULL)",
-        "mean": f"{origin} + try_divide({total}, {n})",
-        "std": f"sqrt(try_divide({n} * ({squares}) - {total} * {total}, {n} * ({n} - 1)))",
-    }
+    """Adds ``<column>_<stat>_last_<k>`` over the ``k`` preceding rows, never the row itself."""
+    return _add_spans(panel, spec, columns, _trailing_spans(windows, stats))
 
 
 def add_history(panel: DataFrame, spec: PanelSpec, columns: Sequence[str]) -> DataFrame:
-    """Adds six lags and the statistics of the last two to six rows: 26 features per column."""
-    return add_trailing_stats(add_lags(panel, spec, columns), spec, columns)
+    """Adds six lags and the statistics of the last two to six rows: 26 doubles per column."""
+    return _add_spans(panel, spec, columns, _HISTORY_SPANS)
 
 
 def backfill(panel: DataFrame, spec: PanelSpec, columns: Sequence[str]) -> DataFrame:
@@ -177,20 +201,17 @@ def add_backfilled_history(panel: DataFrame, spec: PanelSpec, columns: Sequence[
     Only an entity's first rows then lack a feature, and each feature's first known value follows
     from the entity's first two. That spares sorting the wide rows a second time.
     """
-    whole = _over(spec, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    helpers, earliest = {"_length": f"count(*) {whole}"}, {}
-    for index, name in enumerate(columns):
-        first, second = f"_first_{index}", f"_second_{index}"
+    whole = _over(spec, _WHOLE)
+    helpers, filled = {"_length": f"count(*) {whole}"}, {}
+    for column, name in enumerate(columns):
+        first, second = f"_first_{column}", f"_second_{column}"
         helpers[first] = f"first({quoted(name)}) {whole}"
         helpers[second] = f"nth_value({quoted(name)}, 2) {whole}"
-        for lag in LAGS:
-            earliest[f"{name}_lag_{lag}"] = f"if(_length > {lag}, {first}, NULL)"
-        for window, stat in product(TRAILING_WINDOWS, TRAILING_STATS):
-            earliest[f"{name}_{stat}_last_{window}"] = (
-                f"if(_length > 2, abs({first} - {second}) / sqrt(2), NULL)"
-                if stat == "std"
-                else f"if(_length > 1, {first}, NULL)"
-            )
+        for feature, span in zip(history_names(name), _HISTORY_SPANS.values(), strict=True):
+            if span.stat == "std":
+                earliest = f"if(_length > 2L, abs({first} - {second}) / sqrt(2D), NULL)"
+            else:
+                earliest = f"if(_length > {span.lags[0]}L, {first}, NULL)"
+            filled[feature] = f"coalesce({quoted(feature)}, {earliest})"
     table = add_history(with_expressions(panel, helpers), spec, columns)
-    filled = {name: f"coalesce({quoted(name)}, {value})" for name, value in earliest.items()}
-    return with_expressions(table, filled).drop(*helpers)
+    return table.selectExpr(*map(quoted, panel.columns), *aliased(filled))

@@ -48,16 +48,21 @@ def with_group_values(df: DataFrame, per_group: DataFrame, by: Sequence[str]) ->
     return df.withColumns({name: per_group.select(name).scalar() for name in per_group.columns})
 
 
+def even_edges(value: str, parts: int) -> Column:
+    """An aggregate for the ascending edges that cut a column into about equally full parts."""
+    shares = ", ".join(f"{edge / parts}D" for edge in range(1, parts))
+    return F.expr(f"percentile_approx({quoted(value)}, array({shares}), {5 * parts})")
+
+
 def range_edges(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the edges that cut ``value`` into one even range per shuffle partition.
 
     The edges come from a sample. They only decide how work is shared, never a result.
     """
     buckets = max(shuffle_partitions(df.sparkSession), 2)
-    shares = f"array({', '.join(f'{edge / buckets}D' for edge in range(1, buckets))})"
-    edges = F.expr(f"percentile_approx({quoted(value)}, {shares}, {10 * buckets}) AS _edges")
-    sampled = df.sample(_EDGE_SAMPLE, seed=0).groupBy(*by).agg(edges)
-    return materialize_lookup(sampled, MAX_BROADCAST_EDGES // buckets)
+    sample = df.sample(_EDGE_SAMPLE, seed=0)
+    edges = sample.groupBy(*by).agg(even_edges(value, buckets).alias("_edges"))
+    return materialize_lookup(edges, MAX_BROADCAST_EDGES // buckets)
 
 
 def with_range_bucket(df: DataFrame, edges: DataFrame, by: Sequence[str], value: str) -> DataFrame:

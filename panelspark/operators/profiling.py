@@ -1,17 +1,18 @@
 """Summaries of a table by period, entity and label."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from panelspark.functions.columns import quoted
+from panelspark.functions.arrays import small_group_median
 from panelspark.functions.numeric import is_binary, is_positive
 from panelspark.operators.joins import HOT_ROWS, hot_keys
 from panelspark.operators.ordering import sort_with_index
 from panelspark.operators.quantiles import exact_quantiles
-from panelspark.operators.reshape import SERIES, VALUE, series_name, to_long
-from panelspark.runtime import materialize_lookup
+from panelspark.operators.reshape import SERIES, series_name, summarize_columns
+from panelspark.runtime import SMALL_ROWS, local_frame, materialize_lookup
 from panelspark.spec import PanelSpec
 
 
@@ -28,43 +29,49 @@ def period_rate(panel: DataFrame, spec: PanelSpec) -> DataFrame:
     )
 
 
+def _profile(
+    rows: DataFrame, spec: PanelSpec, columns: Sequence[str], median: Callable[[str], Column]
+) -> DataFrame:
+    statistics = {"mean": F.avg, "median": median, "max": lambda name: F.max(name).cast("double")}
+    return rows.groupBy(spec.entity).agg(
+        F.count("*").alias("n_rows"),
+        F.bool_or(is_positive(spec.label)).alias("ever_positive"),
+        *(of(name).alias(f"{name}_{stat}") for name in columns for stat, of in statistics.items()),
+    )
+
+
 def entity_profile(
     df: DataFrame, spec: PanelSpec, columns: Sequence[str], hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Per entity: ``n_rows``, ``ever_positive``, and each column's mean, exact median and maximum.
 
-    ``df`` need not be a panel. Spark's median holds a group's values in one task, so entities with
-    many rows get theirs from :func:`exact_quantiles` instead.
+    ``df`` need not be a panel. A median usually gathers an entity's values in one task, so the
+    heaviest entities are set apart and get theirs from :func:`exact_quantiles`.
     """
-    rows = df.where(F.isnotnull(spec.entity))
-    hot = materialize_lookup(hot_keys(rows, [spec.entity], hot_rows))
-    marked = rows.join(hot, spec.entity, "left")
-    statistics = [
-        F.expr(f"{aggregate} AS {quoted(f'{name}_{statistic}')}")
-        for name in columns
-        for statistic, aggregate in {
-            "mean": f"avg({quoted(name)})",
-            "median": f"median(if(_rows IS NULL, double({quoted(name)}), NULL))",
-            "max": f"double(max({quoted(name)}))",
-        }.items()
-    ]
-    profile = marked.groupBy(spec.entity).agg(
-        F.count("*").alias("n_rows"),
-        F.bool_or(is_positive(spec.label)).alias("ever_positive"),
-        *statistics,
+    entity = F.col(spec.entity)
+    heaviest = hot_keys(df, [spec.entity], hot_rows).orderBy(F.desc("_rows"))
+    hot = [row[spec.entity] for row in heaviest.take(SMALL_ROWS // (2 * len(columns) + 1))]
+    usual_rows = df.where(entity.isNotNull() & ~entity.isin(hot)).repartition(entity)
+    usual = _profile(usual_rows, spec, columns, small_group_median)
+    if not hot:
+        return usual
+    heavy_rows = df.where(entity.isin(hot))
+    found = exact_quantiles(heavy_rows, columns, [0.5], spec.entity)
+    medians = local_frame(
+        df.sparkSession,
+        [
+            (key, [found[key, name].values[0] if (key, name) in found else None for name in columns])
+            for key in hot
+        ],
+        StructType([df.schema[spec.entity]]).add("_medians", ArrayType(DoubleType())),
     )
-    if hot.isEmpty():
-        return profile
-    hot_medians = (
-        exact_quantiles(marked.where("_rows IS NOT NULL"), columns, [0.5], [spec.entity])
-        .groupBy(spec.entity)
-        .agg(F.expr(f"map_from_entries(collect_list(({SERIES}, quantiles[0]))) AS _medians"))
+    heavy = _profile(
+        heavy_rows.join(F.broadcast(medians), spec.entity),
+        spec,
+        columns,
+        lambda name: F.first(F.col("_medians")[columns.index(name)]),
     )
-    medians = {
-        f"{name}_median": F.coalesce(f"{name}_median", F.col("_medians")[series])
-        for series, name in enumerate(columns)
-    }
-    return profile.join(hot_medians, spec.entity, "left").withColumns(medians).drop("_medians")
+    return usual.union(heavy)
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -86,12 +93,8 @@ def label_counts(df: DataFrame, label: str, category: str) -> DataFrame:
 
 def class_means(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Each column's number of values and their mean, per label."""
-    return (
-        to_long(df, columns, [label])
-        .groupBy(SERIES, label)
-        .agg(F.count("*").alias("n_values"), F.avg(VALUE).alias("mean"))
-        .select(series_name(columns).alias("measure"), label, "n_values", "mean")
-    )
+    means = summarize_columns(df, columns, [label], n_values="count({x})", mean="avg({x})")
+    return means.select(series_name(columns).alias("measure"), "*").drop(SERIES)
 
 
 def history_spans(panel: DataFrame, spec: PanelSpec) -> DataFrame:

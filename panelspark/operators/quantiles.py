@@ -1,210 +1,220 @@
-"""Exact quantiles of groups of any size, without sorting or shuffling the values.
+"""Exact quantiles of columns of any size, without sorting or shuffling a column.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here the values are only
-counted, into coarse cells. The running count shows which cell holds a wanted rank; the next pass
-counts just that cell's values into finer cells, until the cell holds one value. Two or three passes
-suffice for any practical size, and all that is shuffled is a bounded histogram.
+Spark's ``percentile`` gathers all distinct values of a group in one task. Here a first pass only
+counts the values into cells, and the running count shows which cell holds a wanted rank. While that
+cell is large, a further pass counts just its values into finer cells. A last pass gathers the
+bounded number of values that is left. Two passes settle millions of values, and three settle a
+hundred billion.
 
-A *bracket* is a cell that holds a wanted rank. It has ``n`` of its group's ``total`` values, from
-``low`` to ``high``, and ``before`` values lie below it.
+Tasks count with NumPy, column by column. Turning the columns into rows for Spark to count costs
+several times more than the counting itself.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from decimal import Decimal
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.batches import grouped_columns
 from panelspark.functions.columns import quoted
-from panelspark.operators.reshape import SERIES, VALUE, to_long
-from panelspark.runtime import collect_bounded, local_frame, materialize_lookup
+from panelspark.runtime import collect_bounded, local_frame
 
-FINE_CELLS = 65_536
-WIDE_TABLE = 32
+MAX_GATHERED = 250_000
 
-_PIVOTS = 256
-_PIVOT_ROWS = 4_096
+# What is left of a double without these bits is one of 32 cells per power of two.
+_COARSE_BITS = 47
+_FINE_CELLS = 32_768
 
-# 32 cells per factor e; the offset keeps even the tiniest doubles on their own side of zero.
-_COARSE_CELL = f"signum({VALUE}) * (rint(32 * ln(abs(double({VALUE})))) + 24000)"
+# A column's values within one group, named by the group (None without groups) and the column.
+Series = tuple[Hashable, str]
 
 
-def _over(keys: Sequence[str], order: str = "") -> str:
-    return f"OVER (PARTITION BY {', '.join(map(quoted, keys))} {order})"
+class Ranked(NamedTuple):
+    """How many values a series has, and those at the wanted places."""
 
+    total: int
+    values: list
 
-def _brackets_among(cells: DataFrame, by: Sequence[str], ranks: Sequence[str]) -> DataFrame:
-    """Of the cells into which brackets were divided, those that hold a wanted rank."""
-    before = f"before + sum(n) {_over([*by, 'before'], 'ORDER BY low')} - n AS before"
-    placed = cells.selectExpr(*map(quoted, by), "total", before, "n", "low", "high")
-    return placed.where(" OR ".join(f"({rank}) - before BETWEEN 0 AND n - 1" for rank in ranks))
 
+class _Cell(NamedTuple):
+    """The ``n`` values from ``low`` to ``high`` of a series, which has ``before`` lower ones."""
 
-def _narrow(
-    coarse: DataFrame,
-    divide: Callable[[DataFrame], DataFrame],
-    by: Sequence[str],
-    ranks: Sequence[str],
-) -> DataFrame:
-    """Narrows coarse cells down to the values at the wanted ranks, with one pass per ``divide``."""
-    whole = coarse.selectExpr("* EXCEPT (before)", f"sum(n) {_over(by)} AS total", "0 AS before")
-    brackets = materialize_lookup(_brackets_among(whole, by, ranks))
-    while not (unsettled := brackets.where("low < high")).isEmpty():
-        narrower = _brackets_among(divide(unsettled), by, ranks)
-        brackets = materialize_lookup(narrower.union(brackets.where("low = high")))
-    at_rank = "filter(found, cell -> rank >= cell.before AND rank < cell.before + cell.n)[0].low"
-    return (
-        brackets.groupBy(*by, "total")
-        .agg(F.expr("collect_list((before, n, low)) AS found"))
-        .selectExpr(
-            *map(quoted, by), "total", f"transform(array({', '.join(ranks)}), rank -> {at_rank}) AS picks"
-        )
-    )
-
+    grp: Hashable
+    col: int
+    low: float = -math.inf
+    high: float = math.inf
+    n: int = 0
+    before: int = 0
+    total: int = 0
+    ranks: Sequence[int] = ()
 
-def _tally(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
-    measures = ["count(*) AS n", f"min({VALUE}) AS low", f"max({VALUE}) AS high"]
-    return values.groupBy(*keys, F.expr(cell)).agg(*map(F.expr, measures))
+    def places(self) -> dict[int, int]:
+        """For the wanted ranks that fall in this cell, their slot and their place within it."""
+        offsets = enumerate(rank - self.before for rank in self.ranks)
+        return {slot: offset for slot, offset in offsets if 0 <= offset < self.n}
 
 
-def order_statistics(
-    values: DataFrame, by: Sequence[str], ranks: Sequence[str], fine_cells: int = FINE_CELLS
+def _map_cells(
+    packed: DataFrame,
+    cells: Sequence[_Cell] | None,
+    describe: Callable[[_Cell, np.ndarray], dict],
+    fields: str,
 ) -> DataFrame:
-    """Per group, its ``total`` of rows and ``picks``: the sorted ``value`` column at ``ranks``.
-
-    A rank counts from 0 and is SQL in terms of ``total``, such as ``total div 2``. The values are
-    numbers, neither null nor NaN.
-    """
-
-    def divide(brackets: DataFrame) -> DataFrame:
-        theirs = {key: f"_bracket_{index}" for index, key in enumerate(by)}
-        same_group = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in theirs.items())
-        inside = values.join(
-            brackets.withColumnsRenamed(theirs),
-            F.expr(f"{same_group} AND {VALUE} >= low AND {VALUE} <= high"),
+    """One pass that describes each chunk of the values in given cells, or else in whole series."""
+    by_series = {}
+    for cell in cells or ():
+        by_series.setdefault((cell.grp, cell.col), []).append(cell)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, column, values in grouped_columns(batches):
+            series = (group.as_py(), column)
+            for cell in by_series.get(series, ()) if by_series else [_Cell(*series)]:
+                # Adding zero turns -0.0 into 0.0.
+                inside = values[(values >= cell.low) & (values <= cell.high)] + 0
+                found = pa.record_batch(describe(cell, inside))
+                for name, value in {"before": cell.before, "col": column, "grp": group}.items():
+                    found = found.add_column(0, name, pa.repeat(value, found.num_rows))
+                yield found
+
+    return packed.mapInArrow(run, f"grp {packed.dtypes[0][1]}, col long, before long, {fields}")
+
+
+def _count_parts(cell: _Cell, values: np.ndarray) -> dict[str, np.ndarray]:
+    ascending = np.sort(values)
+    if cell.n:
+        parts = ((ascending - cell.low) / (cell.high - cell.low) * _FINE_CELLS).astype(np.int64)
+    else:
+        parts = ascending.astype(float).view(np.int64) >> _COARSE_BITS
+    starts = np.flatnonzero(np.diff(parts, prepend=parts[:1] - 1))
+    sizes = np.diff(starts, append=len(parts))
+    return {
+        "outside": np.full(len(starts), cell.total - cell.n),
+        "part": parts[starts],
+        "low": ascending[starts],
+        "high": ascending[starts + sizes - 1],
+        "n": sizes,
+    }
+
+
+def _divide(
+    packed: DataFrame, kind: str, cells: Sequence[_Cell] | None, ranks: Sequence[str]
+) -> list[_Cell]:
+    """Counts the cells' values into smaller cells, and fetches those that hold a wanted rank."""
+    fields = f"outside long, part long, low {kind}, high {kind}, n long"
+    up_to = "PARTITION BY grp, col, before ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    parts = (
+        _map_cells(packed, cells, _count_parts, fields)
+        .groupBy("grp", "col", "before", "outside", "part")
+        .agg(*map(F.expr, ["min(low) AS low", "max(high) AS high", "sum(n) AS n"]))
+        .selectExpr(
+            "* EXCEPT (before, outside, part)",
+            f"before + sum(n) OVER ({up_to} CURRENT ROW) - n AS before",
+            f"outside + sum(n) OVER ({up_to} UNBOUNDED FOLLOWING) AS total",
         )
-        part = f"floor(double({VALUE} - low) / double(high - low) * {fine_cells})"
-        return _tally(inside, [*by, "total", "before"], f"if(n > {fine_cells}, {part}, {VALUE})")
-
-    coarse = _tally(values.selectExpr("*", "0 AS before"), [*by, "before"], _COARSE_CELL)
-    return _narrow(coarse, divide, by, ranks)
+        .selectExpr("*", f"array({', '.join(ranks)}) AS ranks")
+        .where("exists(ranks, rank -> rank >= before AND rank < before + n)")
+    )
+    return [_Cell(*row) for row in collect_bounded(parts, "quantiles")]
 
 
-def _runs(series: int, before: int, ascending: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
-    """Sorted values as the columns of a tally, with one row per run of equal ``cells``."""
-    starts = np.flatnonzero(np.diff(cells, prepend=cells[:1] - 1))
-    sizes = np.diff(starts, append=len(cells))
-    same = [np.full(len(starts), series, np.int32), np.full(len(starts), before, np.int64)]
-    return [*same, cells[starts], sizes, ascending[starts], ascending[starts + sizes - 1]]
+def _gather(packed: DataFrame, kind: str, cells: Sequence[_Cell]) -> dict[tuple, list]:
+    """The values at the wanted places of small cells, by group, column and ``before``."""
 
+    def listed(cell: _Cell, values: np.ndarray) -> dict[str, list]:
+        return {"places": [list(cell.places().values())], "found": [values]}
 
-def _tally_columns(
-    doubles: DataFrame, runs_of: Callable[[int, np.ndarray], Iterator[list[np.ndarray]]]
-) -> DataFrame:
-    """Sums the runs that ``runs_of`` finds in each column of each Arrow batch."""
-    names = [SERIES, "before", "cell", "n", "low", "high"]
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Adding zero turns -0.0 into 0.0.
-            columns = (column.to_numpy(zero_copy_only=False) + 0.0 for column in batch.columns)
-            runs = [run for series, values in enumerate(columns) for run in runs_of(series, values)]
-            yield pa.record_batch(list(map(np.concatenate, zip(*runs, strict=True))), names)
-
-    partial = doubles.mapInArrow(
-        tally, f"{SERIES} int, before long, cell long, n long, low double, high double"
+    picked = (
+        _map_cells(packed, cells, listed, f"places array<long>, found array<{kind}>")
+        .groupBy("grp", "col", "before", "places")
+        .agg(F.expr("sort_array(flatten(collect_list(found))) AS ascending"))
+        .selectExpr("grp", "col", "before", "transform(places, at -> ascending[int(at)])")
     )
-    measures = ["sum(n) AS n", "min(low) AS low", "max(high) AS high"]
-    return partial.groupBy(*names[:3]).agg(*map(F.expr, measures))
-
+    return {tuple(key): values for *key, values in collect_bounded(picked, "quantiles")}
 
-def _pivots(head: np.ndarray) -> np.ndarray:
-    """Cell borders that follow a column's first values, plus a few spanning all magnitudes."""
-    known = np.sort(head[~np.isnan(head)])
-    magnitudes = np.append(np.exp2(np.arange(-1008.0, 1024.0, 16.0)), np.finfo(float).max)
-    spaced = known[:: max(len(known) // _PIVOTS, 1)]
-    return np.unique(np.concatenate([spaced, magnitudes, -magnitudes, [0.0, np.inf]]))
 
+def order_statistics(
+    df: DataFrame,
+    columns: Sequence[str],
+    ranks: Sequence[str],
+    by: str | None = None,
+    max_gathered: int = MAX_GATHERED,
+) -> dict[Series, Ranked]:
+    """The sorted values at ``ranks`` of each column, separately for a limited number of groups.
 
-def _wide_order_statistics(
-    df: DataFrame, columns: Sequence[str], ranks: Sequence[str], fine_cells: int
-) -> DataFrame:
-    """:func:`order_statistics` for hundreds of columns, counting each with NumPy as it stands.
-
-    Turning so many columns into rows would cost several times more than the counting itself.
+    A rank counts from 0 and is SQL in terms of the number of values, such as ``total div 2``. Null
+    and NaN are left out, and a series without values has no entry.
     """
-    doubles = df.selectExpr(*(f"double({quoted(name)})" for name in columns))
-    pivots = [_pivots(head.to_numpy()) for head in doubles.limit(_PIVOT_ROWS).toArrow().columns]
-
-    def coarse_runs(series: int, values: np.ndarray) -> Iterator[list[np.ndarray]]:
-        ascending = np.sort(values[~np.isnan(values)])
-        yield _runs(series, 0, ascending, np.searchsorted(pivots[series], ascending, "right"))
-
-    def divide(brackets: DataFrame) -> DataFrame:
-        bounds: dict[int, list[tuple]] = {}
-        for row in collect_bounded(brackets, "quantiles"):
-            bounds.setdefault(row[SERIES], []).append((row.before, row.n, row.low, row.high))
-
-        def fine_runs(series: int, values: np.ndarray) -> Iterator[list[np.ndarray]]:
-            for before, n, low, high in bounds.get(series, []):
-                inside = np.sort(values[(values >= low) & (values <= high)])
-                parts = ((inside - low) / (high - low) * fine_cells).astype(np.int64)
-                yield _runs(series, before, inside, parts if n > fine_cells else inside.view(np.int64))
-
-        totals = brackets.select(SERIES, "before", "total")
-        return _tally_columns(doubles, fine_runs).join(totals, [SERIES, "before"])
-
-    return _narrow(_tally_columns(doubles, coarse_runs), divide, [SERIES], ranks)
+    if not columns:
+        return {}
+    types = dict(df.dtypes)
+    kind = "bigint" if all(types[name] == "bigint" for name in columns) else "double"
+    values = ", ".join(f"{kind}({quoted(name)})" for name in columns)
+    packed = df.selectExpr(quoted(by) if by else "int(NULL)", f"array({values}) AS _values")
+
+    def is_large(cell: _Cell) -> bool:
+        return cell.n > max_gathered and cell.low < cell.high
+
+    cells = _divide(packed, kind, None, ranks)
+    while large := list(filter(is_large, cells)):
+        cells = [cell for cell in cells if not is_large(cell)] + _divide(packed, kind, large, ranks)
+    mixed = [cell for cell in cells if cell.low < cell.high]
+    gathered = _gather(packed, kind, mixed) if mixed else {}
+
+    found = {}
+    for cell in cells:
+        blank = Ranked(cell.total, [None] * len(ranks))
+        picks = found.setdefault((cell.grp, columns[cell.col]), blank).values
+        at_places = gathered.get((cell.grp, cell.col, cell.before), repeat(cell.low))
+        for slot, value in zip(cell.places(), at_places):
+            picks[slot] = value
+    return found
 
 
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probabilities: Sequence[float],
-    by: Sequence[str] = (),
-    fine_cells: int = FINE_CELLS,
-) -> DataFrame:
-    """Per group and column index ``series``: ``n_values`` and the list of ``quantiles``.
-
-    A quantile is interpolated linearly at position ``p * (n_values - 1)`` of the sorted values.
-    Null and NaN are left out, and a column without values in a group has no row.
-    """
+    by: str | None = None,
+    max_gathered: int = MAX_GATHERED,
+) -> dict[Series, Ranked]:
+    """Like :func:`order_statistics`, interpolating linearly at position ``p * (total - 1)``."""
+    if not all(0 <= probability <= 1 for probability in probabilities):
+        raise ValueError("a quantile's probability lies between 0 and 1")
     # In decimal arithmetic a position that should be whole, such as 0.2 * 15, is exactly whole.
-    positions = [f"{probability:.12f}BD * (total - 1)" for probability in probabilities]
-    ranks = [f"bigint({side}({at}))" for at in positions for side in ("floor", "ceil")]
-    if len(columns) > WIDE_TABLE and not by:
-        picked = _wide_order_statistics(df, columns, ranks, fine_cells)
-    else:
-        picked = order_statistics(to_long(df, columns, by), [*by, SERIES], ranks, fine_cells)
-    quantiles = []
-    for slot, at in enumerate(positions):
-        below, above = f"picks[{2 * slot}]", f"picks[{2 * slot + 1}]"
-        between = f"{below} + ({above} - {below}) * double({at} % 1)"
-        quantiles.append(f"if({below} = {above}, {below}, {between})")
-    return picked.selectExpr(
-        *map(quoted, by), SERIES, "total AS n_values", f"array({', '.join(quantiles)}) AS quantiles"
-    )
+    shares = [f"{probability:.12f}" for probability in probabilities]
+    ranks = [f"bigint({to}({p}BD * (total - 1)))" for p in shares for to in ("floor", "ceil")]
+
+    def interpolate(total: int, picks: list) -> Ranked:
+        quantiles = []
+        for share, below, above in zip(shares, picks[::2], picks[1::2], strict=True):
+            fraction = float(Decimal(share) * (total - 1) % 1)
+            quantiles.append(float(below) if below == above else below + (above - below) * fraction)
+        return Ranked(total, quantiles)
+
+    picked = order_statistics(df, columns, ranks, by, max_gathered)
+    return {series: interpolate(*ranked) for series, ranked in picked.items()}
 
 
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float]]:
     """The exact quantiles of each column that has a value."""
-    if not columns:
-        return {}
-    found = exact_quantiles(df, columns, probabilities).collect()
-    return {columns[row[SERIES]]: row.quantiles for row in found}
+    found = exact_quantiles(df, columns, probabilities)
+    return {name: found[None, name].values for name in columns if (None, name) in found}
 
 
 def quantile_table(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row per column and percent with the exact ``quantile``; null if there is no value."""
     found = exact_quantiles(df, columns, [percent / 100 for percent in percents])
-    named = local_frame(df.sparkSession, enumerate(columns), f"{SERIES} int, measure string")
-    return (
-        named.join(found, SERIES, "left")
-        .select("*", F.posexplode(F.lit(list(percents))).alias("slot", "percent"))
-        .selectExpr(
-            "measure", "percent", "zeroifnull(n_values) AS n_values", "quantiles[slot] AS quantile"
-        )
-    )
+    rows = []
+    for name in columns:
+        total, quantiles = found.get((None, name), (0, [None] * len(percents)))
+        rows += [(name, at, total, value) for at, value in zip(percents, quantiles, strict=True)]
+    schema = "measure string, percent int, n_values long, quantile double"
+    return local_frame(df.sparkSession, rows, schema)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.arrays import last_padded
-from panelspark.functions.columns import pack, quoted
+from panelspark.functions.columns import aliased, pack, quoted
 from panelspark.functions.numeric import is_positive
 from panelspark.runtime import collect_bounded
 from panelspark.spec import PanelSpec
@@ -25,6 +25,27 @@ def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
     return cells.where(f"{VALUE} IS NOT NULL AND NOT isnan({VALUE})")
 
 
+def summarize_columns(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **aggregates: str
+) -> DataFrame:
+    """One row per group and column index ``series``, with the named SQL aggregates.
+
+    In an aggregate, ``{x}`` stands for the column as a double, with null for NaN, and ``{series}``
+    for its index. All columns are aggregated side by side, and only the results become rows.
+    """
+    summary = f"struct({', '.join(aliased(aggregates))})"
+    summaries = [
+        summary.format(x=f"nanvl(double({quoted(name)}), NULL)", series=series)
+        for series, name in enumerate(columns)
+    ]
+    return (
+        df.groupBy(*by)
+        .agg(F.expr(f"array({', '.join(summaries)}) AS _summaries"))
+        .select(*by, F.posexplode("_summaries").alias(SERIES, "_summary"))
+        .select(*by, SERIES, "_summary.*")
+    )
+
+
 def series_name(columns: Sequence[str], index: str = SERIES) -> Column:
     return F.lit(list(columns))[F.col(index)]
 

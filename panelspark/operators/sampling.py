@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.lottery import ticket, uniform
 from panelspark.functions.numeric import is_positive
 from panelspark.operators.quantiles import order_statistics
-from panelspark.operators.reshape import VALUE
-from panelspark.runtime import checkpoint, collect_bounded, materialize_lookup
+from panelspark.runtime import checkpoint, materialize_lookup
 from panelspark.spec import PanelSpec
 
 SIDE = "side"
@@ -53,12 +52,12 @@ def _deal(
     df: DataFrame, stratum: str, tickets: Column, last_ranks: Sequence[str], name: str
 ) -> DataFrame:
     """Adds the part that a row falls in when each stratum's tickets are cut after given ranks."""
-    drawn = df.withColumn("_ticket", tickets)
-    values = drawn.select(stratum, F.col("_ticket").alias(VALUE))
-    cut_offs = order_statistics(values, [stratum], last_ranks).select(stratum, "picks")
-    part = " + ".join(f"int(_ticket > picks[{slot}])" for slot in range(len(last_ranks)))
-    joined = drawn.join(materialize_lookup(cut_offs), stratum)
-    return joined.select(*df.columns, F.expr(part).alias(name))
+    drawn = df.select(stratum, tickets.alias("_ticket"))
+    part = F.lit(None).cast("int")
+    for (value, _), cut_offs in order_statistics(drawn, ["_ticket"], last_ranks, stratum).items():
+        passed = sum((tickets > cut_off).cast("int") for cut_off in cut_offs.values)
+        part = F.when(F.col(stratum).eqNullSafe(value), passed).otherwise(part)
+    return df.withColumn(name, part)
 
 
 def stratified_entity_sides(
@@ -95,7 +94,7 @@ def group_folds(df: DataFrame, group: str, folds: int, seed: int) -> DataFrame:
 def stratified_folds(
     df: DataFrame, keys: Sequence[str], label: str, folds: int, seed: int
 ) -> DataFrame:
-    """Adds a random ``fold``; within each non-null label, fold sizes differ by at most one."""
+    """Adds a random ``fold``; within each label, fold sizes differ by at most one."""
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
     last_ranks = [f"(total * {fold} - 1) div {folds}" for fold in range(1, folds)]
@@ -122,12 +121,11 @@ def balanced_samples(
         return [F.lit(False)] * samples
     rare = F.col(label) == counts.index(size)
     common = F.col(label) == 1 - counts.index(size)
-    tickets = [ticket(keys, seed, f"sample {sample}") for sample in range(samples)]
-    drawn = df.where(common).select(F.posexplode(F.array(*tickets)).alias("sample", VALUE))
-    cut_offs = order_statistics(drawn, ["sample"], [str(size - 1)])
+    tickets = {f"_ticket_{n}": ticket(keys, seed, f"sample {n}") for n in range(samples)}
+    drawn = df.where(common).withColumns(tickets)
+    cut_offs = order_statistics(drawn, list(tickets), [str(size - 1)])
     return [
-        rare | common & (tickets[row["sample"]] <= row.picks[0])
-        for row in sorted(collect_bounded(cut_offs, "samples", samples))
+        rare | common & (held <= cut_offs[None, name].values[0]) for name, held in tickets.items()
     ]
 
 

@@ -1,4 +1,4 @@
-"""Local regression (LOESS; Cleveland, 1979) of an outcome on a score."""
+"""Curves of a 0/1 outcome against a score, fitted on pooled rows."""
 
 from collections.abc import Sequence
 
@@ -9,13 +9,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark.functions.columns import quoted
-from panelspark.operators.ordering import MAX_BROADCAST_EDGES, count_edges_below
+from panelspark.operators.ordering import MAX_BROADCAST_EDGES, count_edges_below, even_edges
 from panelspark.runtime import materialize_lookup
 
 _MASS_CELLS = 2048
 _WIDTH_CELLS = 4096
 
 
+def pool_outcomes(df: DataFrame, x: str, label: str, by: Sequence[str]) -> DataFrame:
+    """Per non-null group, cells of ``n`` rows with label ``y``, each at its own mean ``x``.
+
+    Cells are narrow both in width and in mass, so a smooth curve hardly notices the pooling. A
+    group shrinks to at most about 12,000 rows, whatever its size, and then fits in one task.
+    ``low`` and ``high`` are the group's extremes.
+    """
+    extents = df.groupBy(*by).agg(
+        F.min(x).alias("low"), F.max(x).alias("high"), even_edges(x, _MASS_CELLS).alias("edges")
+    )
+    lookup = materialize_lookup(extents, MAX_BROADCAST_EDGES // _MASS_CELLS)
+    placed = count_edges_below(df.join(lookup, list(by)), "edges", x, "mass_cell", _MASS_CELLS - 1)
+    width_cell = F.expr(f"floor(try_divide({quoted(x)} - low, high - low) * {_WIDTH_CELLS})")
+    centre = F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x))
+    return (
+        placed.groupBy(*by, "low", "high", "mass_cell", width_cell, F.col(label).alias("y"))
+        .agg(F.count("*").alias("n"), centre.alias("x"))
+        .select(*by, "low", "high", "x", "y", "n")
+    )
+
+
 def _local_quadratic(cells: pd.DataFrame, at: float, neighbours: int) -> float | None:
     """The value at ``at`` of the tricube-weighted quadratic through its nearest rows."""
     offset, n, outcome = cells["x"].to_numpy() - at, cells["n"].to_numpy(), cells["y"].to_numpy()
@@ -36,28 +57,8 @@ def loess_curve(
 ) -> DataFrame:
     """Per non-null group, the ``smoothed`` label at evenly spaced ``x`` from lowest to highest.
 
-    Each point is fitted on the nearest ``span`` of the group's rows. Spark first pools the rows in
-    cells that are narrow both in width and in mass, each at its own mean. A group thus shrinks to
-    at most about 12,000 rows, whatever its size, before its curve is fitted.
+    Each point is a local regression (Cleveland, 1979) on the nearest ``span`` of the group's rows.
     """
-    shares = ", ".join(f"{edge / _MASS_CELLS}D" for edge in range(1, _MASS_CELLS))
-    extents = df.groupBy(*by).agg(
-        F.min(x).alias("low"),
-        F.max(x).alias("high"),
-        F.expr(f"percentile_approx({quoted(x)}, array({shares})) AS edges"),
-    )
-    placed = count_edges_below(
-        df.join(materialize_lookup(extents, MAX_BROADCAST_EDGES // _MASS_CELLS), list(by)),
-        "edges",
-        x,
-        "mass_cell",
-        _MASS_CELLS - 1,
-    )
-    width_cell = F.expr(f"floor(try_divide({quoted(x)} - low, high - low) * {_WIDTH_CELLS})")
-    centre = F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x))
-    pooled = placed.groupBy(
-        *by, "low", "high", "mass_cell", width_cell.alias("width_cell"), F.col(label).alias("y")
-    ).agg(F.count("*").alias("n"), centre.alias("x"))
 
     def smooth(group: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         grid = np.linspace(cells["low"].iloc[0], cells["high"].iloc[0], points)
@@ -69,4 +70,4 @@ def loess_curve(
 
     curve_fields = StructType.fromDDL("point int, x double, smoothed double")
     schema = StructType([*(df.schema[name] for name in by), *curve_fields])
-    return pooled.groupBy(*by).applyInPandas(smooth, schema)
+    return pool_outcomes(df, x, label, by).groupBy(*by).applyInPandas(smooth, schema)

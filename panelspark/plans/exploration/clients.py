@@ -30,7 +30,7 @@ from panelspark.operators.profiling import (
 )
 from panelspark.operators.reshape import trajectories
 from panelspark.plans.inputs import load, load_panel
-from panelspark.runtime import checkpoint, spread
+from panelspark.runtime import checkpoint
 from panelspark.sources.artifacts import open_run
 
 TRACKED_COUNTS = [TOTAL_COUNT, "nr_debit_trx"]
@@ -63,8 +63,7 @@ def repeat_application_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduces all stored rows of a client to its typical and highest values."""
-    rows = spread(load(spark, data_dir, "client_months").select(CLIENT, APPLIED, *MEASURES))
-    return entity_profile(rows, CREDIT, MEASURES).select(
+    return entity_profile(load(spark, data_dir, "client_months"), CREDIT, MEASURES).select(
         CLIENT,
         "n_rows",
         F.col("ever_positive").alias("ever_applied"),

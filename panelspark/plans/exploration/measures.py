@@ -40,7 +40,7 @@ def measure_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Gives each measure's exact median, quintile edges and 99th percentile."""
-    return quantile_table(_stored(spark, data_dir, *MEASURES), MEASURES, percents)
+    return quantile_table(load(spark, data_dir, "client_months"), MEASURES, percents)
 
 
 def monthly_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,8 @@ def monthly_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives the box plot of each measure, for months with and without an application."""
-    rows = labelled(_stored(spark, data_dir, APPLIED, *MEASURES), CREDIT)
-    return box_stats(rows, MEASURES, [APPLIED])
+    rows = labelled(load(spark, data_dir, "client_months"), CREDIT)
+    return box_stats(rows, MEASURES, APPLIED)
 
 
 def measure_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def _profiles(rows: DataFrame, panel: DataFrame) -> dict[str, Callable[[], DataF
     return {
         "missing_cells": lambda: missing_cells(rows, DECLARED),
         "grade_label_counts": lambda: label_counts(rows, APPLIED, GRADE),
-        "box_stats": lambda: box_stats(known, MEASURES, [APPLIED]),
+        "box_stats": lambda: box_stats(known, MEASURES, APPLIED),
         "class_means": lambda: class_means(known, MEASURES, APPLIED),
         "densities": lambda: density(known, MEASURES, [APPLIED]),
         "activity_pairs": lambda: activity_pairs(rows),

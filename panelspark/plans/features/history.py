@@ -28,7 +28,7 @@ from panelspark.operators.history import (
     history_names,
 )
 from panelspark.plans.features.tables import CREDIT_RECIPE
-from panelspark.plans.inputs import current_rows, load, load_panel
+from panelspark.plans.inputs import current_rows, current_rows_of, load, load_panel
 from panelspark.sources.artifacts import output_folder
 from panelspark.sources.versions import KeyedTable
 from panelspark.spec import PanelSpec
@@ -77,7 +77,7 @@ def _recent_features(panel: DataFrame, *keep: str) -> DataFrame:
 def refresh_features(table: KeyedTable, all_rows: DataFrame, new_rows: DataFrame) -> None:
     """Upserts the features of clients with new rows, from each one's earliest new month on."""
     touched = new_rows.where(has_usable_key()).groupBy(CLIENT).agg(F.min(MONTH).alias("since"))
-    histories = current_rows(all_rows).join(touched, CLIENT)
+    histories = current_rows_of(all_rows, touched)
     table.upsert(_recent_features(histories, "since").where(F.col(MONTH) >= F.col("since")))
 
 
@@ -87,16 +87,18 @@ def feature_refresh(
     output_dir: str | None = None,
     built_until: str = "2016-09-10",
 ) -> DataFrame:
-    """Stores history features of the rows loaded before a day, then refreshes them with the rest.
+    """Refreshes stored history features with the rows loaded from the day ``built_until`` on.
 
-    The outcome equals a full rebuild, but untouched clients are neither computed nor written again.
+    If there is no table yet, it is first built from the earlier rows. The outcome equals a full
+    rebuild, but untouched clients are neither computed nor written again.
     """
     rows = load(spark, data_dir, "client_months")
     is_new = F.col("loaded_at") >= F.lit(built_until).cast("timestamp_ntz")
     first_build = _recent_features(current_rows(rows.where(~is_new)))
     folder = output_folder(spark, "feature_refresh", output_dir)
     table = KeyedTable(spark, f"{folder}/features", first_build.schema, KEYS)
-    table.replace(first_build)
+    if not table.exists():
+        table.replace(first_build)
     refresh_features(table, rows, rows.where(is_new))
     return table.read()
 

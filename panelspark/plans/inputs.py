@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.credit import (
+    CLIENT,
     CREDIT,
     DECLARED,
     DECLARED_SCHEMA,
@@ -12,6 +13,7 @@ from panelspark.credit import (
     has_usable_key,
 )
 from panelspark.operators.panel import labelled, latest_rows
+from panelspark.runtime import broadcast_if_small
 from panelspark.sources import files
 from panelspark.sources.tables import read_csv, read_parquet
 from panelspark.sources.uploads import UploadFormat
@@ -46,6 +48,18 @@ def current_rows(rows: DataFrame, version: str = "load_seq") -> DataFrame:
     return latest_rows(rows.where(has_usable_key()), KEYS, version)
 
 
+def current_rows_of(rows: DataFrame, clients: DataFrame) -> DataFrame:
+    """:func:`current_rows` of the listed distinct clients, with the list's other columns added.
+
+    A short list is applied before the shuffle. A long one is joined after it, when the many
+    versions of a hot client's months have collapsed.
+    """
+    few = broadcast_if_small(clients)
+    if few is None:
+        return current_rows(rows).join(clients, CLIENT)
+    return current_rows(rows.join(few, CLIENT))
+
+
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table as a panel: the declared columns of each client-month's current row."""
     return current_rows(load(spark, data_dir, "client_months")).select(DECLARED)

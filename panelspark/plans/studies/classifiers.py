@@ -183,8 +183,9 @@ def grouped_grid_search(
     """
     rows = checkpoint(group_folds(load_labelled_panel(spark, data_dir), CLIENT, FOLDS, seed))
     build = partial(BoostedTrees, iterations, depth, positive_weight=APPLICANT_WEIGHT, seed=seed)
-    folds = concurrently(spark, [partial(_fill_fold, fold) for fold in split_folds(rows, FOLDS)])
-    trials = grid_search(Family("weighted_boosting", build, grid), folds)
+    family = Family("weighted_boosting", build, grid)
+    folds = split_folds(rows, FOLDS, len(family.settings()))
+    trials = grid_search(family, concurrently(spark, [partial(_fill_fold, one) for one in folds]))
     best = best_trial(trials)
     (refitted,) = _fit_all(rows, [build(**best.setting)])
     save_model(open_run(spark, "grouped_grid_search", output_dir, run_id), "best", refitted)

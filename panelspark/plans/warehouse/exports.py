@@ -103,14 +103,15 @@ def upsert_delivery(table: KeyedTable, applications: DataFrame, activity: DataFr
 
 
 def exports_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stores the warehouse panel, then merges a delivery of the two exports into it.
+    """Merges a delivery of the two exports into the stored panel, which starts as the warehouse's.
 
-    ``change`` tells whether the delivery inserted a row, updated it or left it unchanged.
+    ``change`` tells whether a row was last inserted or updated by a delivery, or is unchanged.
     """
     panel = load_panel(spark, data_dir).withColumn("change", F.lit("unchanged"))
     folder = output_folder(spark, "exports_upsert", output_dir)
     table = KeyedTable(spark, f"{folder}/panel", panel.schema, KEYS)
-    table.replace(panel)
+    if not table.exists():
+        table.replace(panel)
     upsert_delivery(table, *load_exports(spark, data_dir))
     return table.read()
 

@@ -61,6 +61,6 @@ def panel_upsert_stream(
     """Brings the stored panel up to date with the loads that arrived since the last call."""
     folder = output_folder(spark, "panel_upsert_stream", output_dir)
     loads = load_stream(spark, data_dir, "client_months")
-    table = KeyedTable(spark, f"{folder}/panel", loads.drop("loaded_at").schema, KEYS)
-    upsert_stream(loads, key_rules(), table, "load_seq", folder).awaitTermination()
+    table = KeyedTable(spark, f"{folder}/panel", loads.drop("loaded_at").schema, KEYS, "load_seq")
+    upsert_stream(loads, key_rules(), table, folder).awaitTermination()
     return table.read()

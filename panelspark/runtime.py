@@ -1,5 +1,6 @@
 """Helpers for running jobs: shared storage, checkpoints, size checks and concurrent actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -74,6 +75,23 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def partition_by(stored: DataFrame, key: str) -> DataFrame:
+    """Partitions a stored table for work that is heavy per row.
+
+    Adaptive execution sizes tasks by their input, and would leave cores idle for a narrow table.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(stored.rdd.getNumPartitions(), cores), key)
+
+
+def share_cores(stored: DataFrame, jobs: int) -> DataFrame:
+    """Fewer tasks for a small table that so many jobs read at once; large tables pass unchanged."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() > 2 * cores:
+        return stored
+    return stored.coalesce(math.ceil(2 * cores / min(jobs, MAX_CONCURRENT_JOBS)))
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -83,14 +101,20 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def materialize_lookup(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Computes a join side now: broadcast if it has at most ``max_rows``, else checkpointed."""
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame | None:
+    """``df`` as a broadcast join side if it has at most ``max_rows``, else None."""
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return checkpoint(df)
+        return None
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
+def materialize_lookup(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+    """Computes a join side now: broadcast if it has at most ``max_rows``, else checkpointed."""
+    small = broadcast_if_small(df, max_rows)
+    return checkpoint(df) if small is None else small
+
+
 def collect_bounded(df: DataFrame, what: str, max_rows: int = SMALL_ROWS) -> list[Row]:
     """Collects model-sized state, and fails rather than fetch more than ``max_rows`` of it."""
     rows = df.limit(max_rows + 1).collect()

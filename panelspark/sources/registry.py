@@ -3,6 +3,7 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from panelspark.runtime import concurrently
 from panelspark.sources.artifacts import Run
 from panelspark.sources.versions import complete_versions, new_version
 
@@ -19,13 +20,12 @@ def load_model(path: str) -> PipelineModel:
 
 
 def publish_model(run: Run, name: str, model: PipelineModel) -> str:
-    """Saves a fitted pipeline under its run, then makes a copy the current one of that name.
+    """Saves a fitted pipeline under its run, and makes a copy the current one of that name.
 
-    The previous model stays current until the copy is complete. Returns the copy's path.
+    The previous model stays current until both are complete. Returns the copy's path.
     """
-    save_model(run, name, model)
     with new_version(run.spark, f"{run.root}/current/{name}", run.run_id) as path:
-        model.save(path)
+        concurrently(run.spark, [lambda: save_model(run, name, model), lambda: model.save(path)])
     return path
 
 

@@ -10,11 +10,15 @@ class PanelSpec:
     A panel has one row per entity and period. An entity therefore never has more rows than the
     calendar has periods, which makes windows and lists per entity safe at any table size. Raw
     tables become panels through :func:`panelspark.operators.panel.latest_rows`.
+
+    In a long layout, with a row per measure, ``series`` names the column that tells the measures
+    apart. History features then follow each of them separately.
     """
 
     entity: str
     time: str
     label: str
+    series: str | None = None
 
     @property
     def keys(self) -> list[str]:

@@ -1,7 +1,6 @@
 """Keeping a keyed table current from a stream of row versions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.operators.panel import latest_rows
@@ -12,25 +11,14 @@ from panelspark.sources.versions import KeyedTable
 from panelspark.streaming.runner import start_stream
 
 
-def upsert_newer(table: KeyedTable, rows: DataFrame, version: str) -> None:
-    """Upserts each key's latest row, unless the table already has that ``version`` or a later."""
-    stored = table.read().select(*table.keys, F.col(version).alias("_stored"))
-    compared = latest_rows(rows, table.keys, version).join(stored, list(table.keys), "left")
-    table.upsert(compared.where(F.isnull("_stored") | (F.col(version) > F.col("_stored"))))
-
-
 def upsert_stream(
-    rows: DataFrame,
-    rules: Rules,
-    table: KeyedTable,
-    version: str,
-    folder: str,
-    interval: str | None = None,
+    rows: DataFrame, rules: Rules, table: KeyedTable, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upserts arriving rows that keep the ``rules``, and writes the others to ``quarantine``.
 
-    The table itself is the only state, so no row is ever too late, and neither the order of arrival
-    nor a repeated batch changes the outcome.
+    The table has a ``sequence`` column and is itself the only state, so no row is ever too late,
+    and neither the order of arrival nor a repeated batch changes the outcome. A batch costs in
+    proportion to its own size, not to that of the table.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +26,7 @@ def upsert_stream(
         concurrently(
             batch.sparkSession,
             [
-                lambda: upsert_newer(table, usable, version),
+                lambda: table.upsert(latest_rows(usable, table.keys, table.sequence)),
                 lambda: write_parquet(unusable, f"{folder}/quarantine/batch_id={batch_id}"),
             ],
         )
