@@ -8,17 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from panelspark.plans.catalog import Job, all_jobs
+from panelspark.runtime import apply_recommended_settings
 
 
 def _options(job: Job, pairs: Sequence[str]) -> dict:
     """Reads ``NAME=VALUE`` pairs. Paths and ids stay text; other values are JSON where they can."""
-    parameters = inspect.signature(job).parameters
+    _, _, *known = inspect.signature(job).parameters.values()
+    defaults = {option.name: option.default for option in known}
     options = {}
     for name, _, text in (pair.partition("=") for pair in pairs):
-        if name not in list(parameters)[2:]:
-            raise SystemExit(f"{job.__name__} has no option {name!r}")
+        if name not in defaults:
+            offered = ", ".join(defaults) or "none"
+            raise SystemExit(f"{job.__name__} has no option {name!r}; its options are: {offered}")
         try:
-            options[name] = text if parameters[name].default is None else json.loads(text)
+            options[name] = text if defaults[name] is None else json.loads(text)
         except json.JSONDecodeError:
             options[name] = text
     return options
@@ -33,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="job")
-    parser.add_argument("data_dir", help="the folder that holds the input tables")
+    parser.add_argument("data_dir", help="the folder of input tables, or catalog:<database>")
     parser.add_argument("options", nargs="*", metavar="name=value", help="options of the job")
     parser.add_argument("--result", help="a new folder for the result; without it, some is shown")
     parsed = parser.parse_args(arguments)
@@ -41,6 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = jobs[parsed.job]
     options = _options(job, parsed.options)
     spark = SparkSession.builder.appName(f"panelspark {parsed.job}").getOrCreate()
+    apply_recommended_settings(spark)
     result = job(spark, parsed.data_dir, **options)
     if parsed.result:
         result.write.parquet(parsed.result)

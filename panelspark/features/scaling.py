@@ -4,10 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelspark.features.transforms import fill_missing, one_hot
 from panelspark.functions.columns import double_literal, quoted, with_expressions
 from panelspark.operators.quantiles import column_quantiles
+from panelspark.operators.reshape import SERIES, VALUE, to_long
 from panelspark.stages import FittedStage, StageEstimator
 
 
@@ -121,11 +123,14 @@ class Standardizer(StageEstimator):
     sample: bool = False
 
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
-        spread = "stddev_samp" if self.sample else "stddev_pop"
-        values = [quoted(name) for name in self.columns]
-        means = ", ".join(f"avg(double({value}))" for value in values)
-        deviations = ", ".join(
-            f"if(min({value}) < max({value}), {spread}({value}), 1D)" for value in values
+        spread = F.stddev_samp if self.sample else F.stddev_pop
+        varies = F.min(VALUE) < F.max(VALUE)
+        found = (
+            to_long(dataset, self.columns)
+            .groupBy(SERIES)
+            .agg(F.avg(VALUE), F.when(varies, spread(VALUE)).otherwise(1.0))
         )
-        found = dataset.selectExpr(f"array({means})", f"array({deviations})").first()
-        return StandardizerModel(*(dict(zip(self.columns, row, strict=True)) for row in found))
+        means, deviations = dict.fromkeys(self.columns), dict.fromkeys(self.columns, 1.0)
+        for series, mean, deviation in found.collect():
+            means[self.columns[series]], deviations[self.columns[series]] = mean, deviation
+        return StandardizerModel(means, deviations)

@@ -29,6 +29,11 @@ def double_literal(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
+def doubles_literal(values: Sequence[float]) -> str:
+    """SQL for a constant array of doubles. As one string it is planned quickly at any length."""
+    return f"CAST(split('{' '.join(map(str, values))}', ' ') AS array<double>)"
+
+
 def pack(names: Sequence[str]) -> Column:
     """The named columns as one array of doubles."""
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")

@@ -35,6 +35,8 @@ def assembler(columns: Sequence[str], vector: str = FEATURES) -> VectorAssembler
 
 def fit_scaler(train: DataFrame, vector: str) -> Model:
     """A stage that makes features of a vector column, with training mean 0 and deviation 1."""
+    if train.isEmpty():
+        return assembler([vector])
     return StandardScaler(withMean=True, inputCol=vector, outputCol=FEATURES).fit(train)
 
 

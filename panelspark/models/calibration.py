@@ -23,7 +23,6 @@ from panelspark.operators.ordering import (
     BUCKET,
     MAX_BROADCAST_EDGES,
     count_edges_below,
-    range_edges,
     with_group_values,
     with_range_bucket,
 )
@@ -146,7 +145,7 @@ class IsotonicCalibrator(StageEstimator):
     by: Sequence[str] = ()
 
     def _fit(self, dataset: DataFrame) -> IsotonicCalibratorModel:
-        ranged = with_range_bucket(dataset, range_edges(dataset, self.by, SCORE), self.by, SCORE)
+        ranged = with_range_bucket(dataset, self.by, SCORE)
         blocks = (
             ranged.groupBy(*self.by, BUCKET, F.col(SCORE).alias("low"))
             .agg(F.count("*").alias("n"), F.count_if(F.col(self.label) == 1).alias("positives"))

@@ -27,6 +27,7 @@ from panelspark.runtime import checkpoint, collect_bounded, local_frame, materia
 from panelspark.spec import PanelSpec
 from panelspark.stages import FittedStage, StageEstimator
 
+INTERCEPT = "intercept"
 MAX_PERIODS = 1_000
 
 _QUADRATURE_NODES = 7
@@ -117,7 +118,8 @@ def _variance(squares: float, degrees_of_freedom: float) -> float:
     return max(squares / degrees_of_freedom if degrees_of_freedom > 0 else 0.0, _LEAST_VARIANCE)
 
 
-def _improve(estimates: _Estimates, sums: np.ndarray) -> _Estimates:
+def _improve(estimates: _Estimates, sums: np.ndarray) -> tuple[_Estimates, np.ndarray]:
+    """The estimates after one step, and the standard errors of the coefficients."""
     fixed, periods = len(estimates.coefficients), len(estimates.period_effects)
     size = fixed + periods
     current = np.append(estimates.coefficients, estimates.period_effects)
@@ -126,9 +128,9 @@ def _improve(estimates: _Estimates, sums: np.ndarray) -> _Estimates:
     step = np.linalg.solve(curvature, sums[2 : 2 + size] - penalty * current)
     coefficients, effects = np.split(current + step / max(1.0, np.abs(step).max()), [fixed])
     uncertainty = np.trace(np.linalg.inv(curvature[fixed:, fixed:])) / estimates.period_variance
-    return _Estimates(
-        coefficients, effects, _variance(*sums[:2]), _variance(effects @ effects, periods - uncertainty)
-    )
+    period_variance = _variance(effects @ effects, periods - uncertainty)
+    errors = np.sqrt(np.diag(np.linalg.inv(curvature))[:fixed])
+    return _Estimates(coefficients, effects, _variance(*sums[:2]), period_variance), errors
 
 
 def intraclass_correlations(variances: Mapping[str, float]) -> dict[str, float]:
@@ -147,6 +149,7 @@ class MixedLogitModel(FittedStage):
     spec: PanelSpec
     intercept: float
     slopes: dict[str, float]
+    standard_errors: dict[str, float]
     entity_variance: float
     period_variance: float
     entity_effects: DataFrame
@@ -155,6 +158,20 @@ class MixedLogitModel(FittedStage):
     iterations: int
     converged: bool
 
+    @property
+    def coefficients(self) -> dict[str, float]:
+        return {INTERCEPT: self.intercept, **self.slopes}
+
+    def coefficient_table(self) -> DataFrame:
+        """Each coefficient with its standard error and its two-sided Wald test against 0."""
+        rows = []
+        for term, estimate in self.coefficients.items():
+            error = self.standard_errors[term]
+            z = estimate / error
+            rows.append((term, estimate, error, z, math.erfc(abs(z) / math.sqrt(2))))
+        schema = "term string, estimate double, standard_error double, z double, p_value double"
+        return local_frame(self.period_effects.sparkSession, rows, schema)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         terms = [f"{double_literal(slope)} * {quoted(name)}" for name, slope in self.slopes.items()]
         parts = (
@@ -190,11 +207,11 @@ class MixedLogit(StageEstimator):
         coefficients[0] = math.log((positives + 0.5) / (rows - positives + 0.5))
         estimates = _Estimates(coefficients, np.zeros(len(periods)), 1.0, 0.1)
         size = len(coefficients) + len(periods)
-        iterations, converged = 0, False
+        iterations, converged, errors = 0, False, np.full(len(coefficients), np.nan)
         while iterations < self.max_iterations and not converged:
             summarize = partial(_summarize, estimates=estimates)
             sums = sum_over_batches(histories, summarize, 2 + size + size * size)
-            previous, estimates = estimates, _improve(estimates, sums)
+            previous, (estimates, errors) = estimates, _improve(estimates, sums)
             change = np.abs(np.hstack(estimates) - np.hstack(previous)).max()
             iterations, converged = iterations + 1, bool(change < self.tolerance)
 
@@ -209,6 +226,7 @@ class MixedLogit(StageEstimator):
             spec=spec,
             intercept=intercept,
             slopes=dict(zip(self.inputs, slopes, strict=True)),
+            standard_errors=dict(zip([INTERCEPT, *self.inputs], errors.tolist(), strict=True)),
             entity_variance=float(estimates.entity_variance),
             period_variance=float(estimates.period_variance),
             entity_effects=self._entity_effects(histories, estimates),

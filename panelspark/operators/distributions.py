@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelspark.functions.columns import double_literal, quoted
+from panelspark.functions.columns import doubles_literal, quoted
 from panelspark.functions.numeric import magnitude_bin, probability_bin
 from panelspark.operators.quantiles import exact_quantiles
 from panelspark.operators.reshape import SERIES, VALUE, series_name, summarize_columns, to_long
@@ -58,7 +58,7 @@ def approximate_quantiles(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Per group and column with values: sketched ``quantiles``, and exact count and extremes."""
-    shares = ", ".join(map(double_literal, probabilities))
+    shares = doubles_literal(probabilities)
     summary = summarize_columns(
         df,
         columns,
@@ -66,7 +66,7 @@ def approximate_quantiles(
         n_values="count({x})",
         lowest="min({x})",
         highest="max({x})",
-        quantiles=f"percentile_approx({{x}}, array({shares}), {math.ceil(2 / rank_error)})",
+        quantiles=f"percentile_approx({{x}}, {shares}, {math.ceil(2 / rank_error)})",
     )
     named = summary.withColumn(SERIES, series_name(columns)).withColumnRenamed(SERIES, "measure")
     return named.where("n_values > 0")

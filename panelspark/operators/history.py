@@ -83,7 +83,7 @@ def _add_spans(
     for column, name in enumerate(columns):
         own = f"double({quoted(name)})"
         values = {f"_value_{column}_{lag}": lag for lag in lags}
-        origin = terms[f"_origin_{column}"] = f"coalesce({', '.join(values)})"
+        origin = terms[f"_origin_{column}"] = f"coalesce({', '.join(values)}, 0D)"
         for value, lag in values.items():
             fetched[value] = f"lag({own}, {lag}) {_over(spec)}" if lag else own
             terms[f"{value}_known"] = f"if({value} IS NULL, 0D, 1D)"

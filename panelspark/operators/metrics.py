@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.columns import ColumnOrName, as_column, double_literal, quoted
 from panelspark.functions.numeric import pearson_residual, probability_bin, ratio
-from panelspark.operators.ordering import BUCKET, range_edges, with_range_bucket
+from panelspark.operators.ordering import BUCKET, with_range_bucket
 
 THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 COUNTS = ["tp", "fp", "fn", "tn"]
@@ -82,12 +82,12 @@ def binary_scores(confusion: DataFrame, undefined_precision: float = 0.0) -> Dat
 
 def classification_report(confusion: DataFrame) -> DataFrame:
     """Four rows per row of confusion counts: each class, their plain and their weighted mean."""
-    everything = "tp + fp + fn + tn"
+    rows = "tp + fp + fn + tn"
     lines = {
         "0": {**_class_metrics(0), "support": "tn + fp"},
         "1": {**_class_metrics(1), "support": "tp + fn"},
-        "macro avg": {**{name: _macro(name) for name in CLASS_METRICS}, "support": everything},
-        "weighted avg": {**{name: _weighted(name) for name in CLASS_METRICS}, "support": everything},
+        "macro avg": {**{name: _macro(name) for name in CLASS_METRICS}, "support": rows},
+        "weighted avg": {**{name: _weighted(name) for name in CLASS_METRICS}, "support": rows},
     }
     structs = ", ".join(
         f"struct('{title}' AS class_name, "
@@ -157,7 +157,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     Scores are counted per distinct value and cut into ranges. A positive beats the negatives below
     it in its own range, plus all negatives of lower ranges, so no task sorts a whole group.
     """
-    ranged = with_range_bucket(df, range_edges(df, by, score), by, score)
+    ranged = with_range_bucket(df, by, score)
     per_score = ranged.groupBy(*by, BUCKET, score).agg(
         F.count_if(F.col(label) == 1).alias("positives"),
         F.count_if(F.col(label) == 0).alias("negatives"),

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -111,7 +111,8 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, width: int) -
                 leaf = leaves_near[first : first + _PAIRS_AT_ONCE]
                 measured = distances(point, leaf)
                 pair, slot = np.nonzero(measured <= radius[point, None])
-                found.append(_keep_nearest(point[pair], rows[leaf[pair], slot], measured[pair, slot], k))
+                within = point[pair], rows[leaf[pair], slot], measured[pair, slot]
+                found.append(_keep_nearest(*within, k))
     point, row, distance = _keep_nearest(*map(np.concatenate, zip(*found, strict=True)), k)
     return pa.table(
         {
@@ -136,10 +137,11 @@ def _search_cells(
     queries: DataFrame, candidates: DataFrame, cells: DataFrame, k: int, width: int, block_rows: int
 ) -> DataFrame:
     """Searches each query's ``cell``. Crowded cells are worked in blocks of bounded size."""
+    candidate_blocks = F.ceil(F.col("n") / block_rows).alias("candidate_blocks")
     blocks = materialize_lookup(
         queries.groupBy("cell")
         .agg(F.ceil(F.count("*") / block_rows).alias("query_blocks"))
-        .join(cells.select("cell", F.ceil(F.col("n") / block_rows).alias("candidate_blocks")), "cell")
+        .join(cells.select("cell", candidate_blocks), "cell")
     )
 
     def blocked(rows: DataFrame, own: str, other: str) -> GroupedData:
@@ -208,10 +210,12 @@ def nearest_neighbours(
         others = F.struct(*(column for column in df.columns if column not in columns))
         return df.select(others.alias(name), pack(columns).alias("point"))
 
-    # Of candidates at the same point only k can matter, however many there are.
+    # Of candidates at the same point only k can matter, however many there are. The hash makes
+    # points cheap to sort.
+    same_point = Window.partitionBy(F.xxhash64("point"), "point").orderBy("candidate")
     stored = checkpoint(
         as_points(candidates, "candidate")
-        .withColumn("copy", F.expr("row_number() OVER (PARTITION BY point ORDER BY candidate)"))
+        .withColumn("copy", F.row_number().over(same_point))
         .where(f"copy <= {k}")
         .drop("copy")
     )

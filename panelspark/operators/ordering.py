@@ -12,7 +12,8 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.columns import ColumnOrName, quoted
+from panelspark.functions.columns import ColumnOrName, doubles_literal, quoted
+from panelspark.operators.reshape import SERIES, summarize_columns
 from panelspark.runtime import (
     checkpoint,
     collect_bounded,
@@ -26,6 +27,8 @@ MAX_BROADCAST_EDGES = 4_000_000
 MAX_PARTITIONS = 1_000_000
 
 _EDGE_SAMPLE = 0.02
+# Ranges are hashed to tasks, which only evens out when there are enough of them.
+_LEAST_RANGES = 32
 _PARTITION_SHIFT = 33
 
 
@@ -42,34 +45,39 @@ def count_edges_below(
 
 
 def with_group_values(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Adds the columns of a table that has one row per group, or a single row if ``by`` is empty."""
+    """Adds the columns of a table with one row per group, or a single row if ``by`` is empty."""
     if by:
         return df.join(per_group, list(by), "left")
     return df.withColumns({name: per_group.select(name).scalar() for name in per_group.columns})
 
 
-def even_edges(value: str, parts: int) -> Column:
-    """An aggregate for the ascending edges that cut a column into about equally full parts."""
-    shares = ", ".join(f"{edge / parts}D" for edge in range(1, parts))
-    return F.expr(f"percentile_approx({quoted(value)}, array({shares}), {5 * parts})")
+def even_edges(value_sql: str, parts: int) -> str:
+    """A SQL aggregate for the ascending edges that cut values into about equally full parts."""
+    shares = doubles_literal([edge / parts for edge in range(1, parts)])
+    return f"percentile_approx({value_sql}, {shares}, {5 * parts})"
 
 
-def range_edges(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group, the edges that cut ``value`` into one even range per shuffle partition.
+def _range_count(df: DataFrame) -> int:
+    return max(shuffle_partitions(df.sparkSession), _LEAST_RANGES)
 
-    The edges come from a sample. They only decide how work is shared, never a result.
-    """
-    buckets = max(shuffle_partitions(df.sparkSession), 2)
-    sample = df.sample(_EDGE_SAMPLE, seed=0)
-    edges = sample.groupBy(*by).agg(even_edges(value, buckets).alias("_edges"))
-    return materialize_lookup(edges, MAX_BROADCAST_EDGES // buckets)
+
+def _range_edges(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Edges from a sample. They only decide how work is shared, never a result."""
+    sample = df.select(*by, *columns).sample(_EDGE_SAMPLE, seed=0)
+    return summarize_columns(sample, columns, by, _edges=even_edges("{x}", _range_count(df)))
+
+
+def column_edges(df: DataFrame, columns: Sequence[str]) -> list[list[float]]:
+    """Per column, edges that cut it into even ranges, at least one per shuffle partition."""
+    return [edges or [] for _, edges in sorted(_range_edges(df, columns, []).collect())]
 
 
-def with_range_bucket(df: DataFrame, edges: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Adds the range that ``value`` falls in. Equal values share one; higher never go lower."""
-    most = max(shuffle_partitions(df.sparkSession) - 1, 1)
-    with_edges = with_group_values(df, edges, by)
-    return count_edges_below(with_edges, "_edges", value, BUCKET, most).drop("_edges")
+def with_range_bucket(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Adds the group's range that ``value`` falls in. Equal values share one; higher go higher."""
+    ranges = _range_count(df)
+    edges = _range_edges(df, [value], by).drop(SERIES)
+    joined = with_group_values(df, materialize_lookup(edges, MAX_BROADCAST_EDGES // ranges), by)
+    return count_edges_below(joined, "_edges", value, BUCKET, ranges - 1).drop("_edges")
 
 
 def _last_known_before(items: Sequence) -> list:
@@ -84,7 +92,7 @@ def add_neighbours(points: DataFrame, position: str, payload: str) -> DataFrame:
     This is an as-of join in both directions. ``points`` has few rows per position, at most one
     of them with a payload, and is read several times.
     """
-    ranged = with_range_bucket(points, range_edges(points, [], position), [], position)
+    ranged = with_range_bucket(points, [], position)
     known_position = F.when(F.isnotnull(payload), F.col(position))
     per_range = ranged.groupBy(BUCKET).agg(
         F.max_by(payload, known_position).alias("top"),

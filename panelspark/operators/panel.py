@@ -32,7 +32,7 @@ def labelled(df: DataFrame, spec: PanelSpec) -> DataFrame:
 
 
 def last_periods(panel: DataFrame, spec: PanelSpec, n: int) -> DataFrame:
-    """Each entity's latest ``n`` rows, with a ``step`` that counts up to ``n - 1`` at the latest."""
+    """Each entity's latest ``n`` rows, with a ``step`` that reaches ``n - 1`` at the latest."""
     newest_first = Window.partitionBy(spec.entity).orderBy(F.desc(spec.time))
     return panel.withColumn("step", n - F.row_number().over(newest_first)).where("step >= 0")
 

@@ -57,12 +57,10 @@ def entity_profile(
         return usual
     heavy_rows = df.where(entity.isin(hot))
     found = exact_quantiles(heavy_rows, columns, [0.5], spec.entity)
+    known = {series: median for series, (_, [median]) in found.items()}
     medians = local_frame(
         df.sparkSession,
-        [
-            (key, [found[key, name].values[0] if (key, name) in found else None for name in columns])
-            for key in hot
-        ],
+        [(key, [known.get((key, name)) for name in columns]) for key in hot],
         StructType([df.schema[spec.entity]]).add("_medians", ArrayType(DoubleType())),
     )
     heavy = _profile(

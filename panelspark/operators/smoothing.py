@@ -23,9 +23,8 @@ def pool_outcomes(df: DataFrame, x: str, label: str, by: Sequence[str]) -> DataF
     group shrinks to at most about 12,000 rows, whatever its size, and then fits in one task.
     ``low`` and ``high`` are the group's extremes.
     """
-    extents = df.groupBy(*by).agg(
-        F.min(x).alias("low"), F.max(x).alias("high"), even_edges(x, _MASS_CELLS).alias("edges")
-    )
+    edges = F.expr(even_edges(quoted(x), _MASS_CELLS)).alias("edges")
+    extents = df.groupBy(*by).agg(F.min(x).alias("low"), F.max(x).alias("high"), edges)
     lookup = materialize_lookup(extents, MAX_BROADCAST_EDGES // _MASS_CELLS)
     placed = count_edges_below(df.join(lookup, list(by)), "edges", x, "mass_cell", _MASS_CELLS - 1)
     width_cell = F.expr(f"floor(try_divide({quoted(x)} - low, high - low) * {_WIDTH_CELLS})")

@@ -49,7 +49,8 @@ def schema_report(df: DataFrame, schema: StructType) -> DataFrame:
         else:
             status = "ok" if found[name] == declared[name] else "other_type"
             missing = f"count_if({quoted(name)} IS NULL)"
-            uncastable = f"count({quoted(name)}) - count(try_cast({quoted(name)} AS {declared[name]}))"
+            cast = f"try_cast({quoted(name)} AS {declared[name]})"
+            uncastable = f"count({quoted(name)}) - count({cast})"
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(status).alias("status"),

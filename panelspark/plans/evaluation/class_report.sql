@@ -4,7 +4,9 @@ WITH classes AS (
            coalesce(avg((predicted = class)::INT) FILTER (label = class), 0) AS recall,
            coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1_score,
            count(*) FILTER (label = class) AS support
-    FROM (SELECT *, (score >= 0.3)::INT AS predicted, unnest([0, 1]) AS class FROM ${labelled_scores})
+    FROM (
+        SELECT *, (score >= 0.3)::INT AS predicted, unnest([0, 1]) AS class FROM ${labelled_scores}
+    )
     GROUP BY model_nr, dataset, class
 )
 FROM classes

@@ -29,9 +29,8 @@ def confusion_counts(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 
     A model that flags nobody has raised no false alarm, and gets precision 1.
     """
-    confusion = metrics.confusion_matrix(
-        load_labelled_scores(spark, data_dir), APPLIED, classify(SCORE, threshold), MODEL_AND_DATASET
-    )
+    scores, predicted = load_labelled_scores(spark, data_dir), classify(SCORE, threshold)
+    confusion = metrics.confusion_matrix(scores, APPLIED, predicted, MODEL_AND_DATASET)
     return metrics.binary_scores(confusion, undefined_precision=1.0)
 
 
@@ -62,8 +61,8 @@ def best_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("dataset IN ('validation', 'test')")
         .groupBy(MODEL, "threshold")
         .agg(
-            F.expr("max(macro_f1) FILTER (WHERE dataset = 'validation' AND is_best) AS validation_f1"),
-            F.expr("max(macro_f1) FILTER (WHERE dataset = 'test') AS test_f1"),
+            F.expr("max(if(dataset = 'validation' AND is_best, macro_f1, NULL)) AS validation_f1"),
+            F.expr("max(if(dataset = 'test', macro_f1, NULL)) AS test_f1"),
         )
         .where("validation_f1 IS NOT NULL")
     )

@@ -11,7 +11,9 @@ WITH latest AS (
 ),
 ranked AS (
     SELECT model_nr, yearmonth,
-           (row_number() OVER (PARTITION BY model_nr, yearmonth ORDER BY score DESC, client_nr))::INT
+           (row_number() OVER (
+               PARTITION BY model_nr, yearmonth ORDER BY score DESC, client_nr
+           ))::INT
                AS place,
            client_nr, score
     FROM latest

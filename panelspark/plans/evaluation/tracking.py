@@ -24,9 +24,8 @@ def metric_tracking(
     threshold: float = 0.5,
 ) -> DataFrame:
     """Logs accuracy and support-weighted scores per model and dataset; returns the new entries."""
-    confusion = confusion_matrix(
-        load_labelled_scores(spark, data_dir), APPLIED, classify(SCORE, threshold), MODEL_AND_DATASET
-    )
+    scores, predicted = load_labelled_scores(spark, data_dir), classify(SCORE, threshold)
+    confusion = confusion_matrix(scores, APPLIED, predicted, MODEL_AND_DATASET)
     entries = weighted_scores(confusion.withColumn("threshold", F.lit(threshold)))
     run = open_run(spark, "metric_tracking", output_dir, run_id)
     logged = append_report(run, "evaluation", entries)

@@ -1,8 +1,11 @@
 WITH units AS (
-    SELECT client_nr AS id, avg(COLUMNS(* EXCLUDE (client_nr, yearmonth, load_seq, loaded_at)))
+    SELECT row_number() OVER () AS id,
+           avg(COLUMNS(* EXCLUDE (client_nr, yearmonth, load_seq, loaded_at)))
     FROM ${stored_rows}
     WHERE client_nr IS NOT NULL
     GROUP BY client_nr
+    -- A row without values makes sure that every column is reported.
+    UNION ALL BY NAME SELECT 0 AS id
 ),
 cells AS MATERIALIZED (
     SELECT id, name, value

@@ -46,9 +46,9 @@ def measure_quantiles(
 def monthly_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follows each measure's median and 99th percentile by month, to within 0.1% in rank."""
     rows = _stored(spark, data_dir, MONTH, *MEASURES).where(is_real_month(MONTH))
-    return approximate_quantiles(rows, MEASURES, [0.5, 0.99], [MONTH]).selectExpr(
-        MONTH, "measure", "n_values", "lowest", "quantiles[0] AS p50", "quantiles[1] AS p99", "highest"
-    )
+    sketched = approximate_quantiles(rows, MEASURES, [0.5, 0.99], [MONTH])
+    ascending = ["lowest", "quantiles[0] AS p50", "quantiles[1] AS p99", "highest"]
+    return sketched.selectExpr(MONTH, "measure", "n_values", *ascending)
 
 
 def measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

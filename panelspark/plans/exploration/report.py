@@ -31,6 +31,7 @@ from panelspark.sources.artifacts import open_run
 def _profiles(rows: DataFrame, panel: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Distributions describe all merged rows. Anything over time needs one row per key."""
     known = labelled(rows, CREDIT)
+    is_short = F.col("n_periods") < FULL_HISTORY
     return {
         "missing_cells": lambda: missing_cells(rows, DECLARED),
         "grade_label_counts": lambda: label_counts(rows, APPLIED, GRADE),
@@ -48,7 +49,7 @@ def _profiles(rows: DataFrame, panel: DataFrame) -> dict[str, Callable[[], DataF
         "trajectories": lambda: trajectories(panel, CREDIT, TRACKED_COUNTS),
         "count_transitions": lambda: count_transitions(panel),
         "history_length_correlation": lambda: length_and_label(panel),
-        "short_histories": lambda: history_spans(panel, CREDIT).where(f"n_periods < {FULL_HISTORY}"),
+        "short_histories": lambda: history_spans(panel, CREDIT).where(is_short),
     }
 
 

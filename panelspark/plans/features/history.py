@@ -26,6 +26,7 @@ from panelspark.operators.history import (
     add_rolling,
     add_trailing_stats,
     history_names,
+    rolling_names,
 )
 from panelspark.plans.features.tables import CREDIT_RECIPE
 from panelspark.plans.inputs import current_rows, current_rows_of, load, load_panel
@@ -39,15 +40,19 @@ USER_DAYS = PanelSpec(entity="user_id", time="event_day", label="purchased")
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives three-month rolling statistics of all measures, and running totals of transactions."""
     panel = load_panel(spark, data_dir).select(*KEYS, *MEASURES)
-    return add_cumulative(add_rolling(panel, CREDIT, MEASURES), CREDIT, TRANSACTIONS).drop(*MEASURES)
+    table = add_rolling(add_cumulative(panel, CREDIT, TRANSACTIONS), CREDIT, MEASURES)
+    rolling = [name for measure in MEASURES for name in rolling_names(measure)]
+    return table.select(*KEYS, *rolling, *(f"{name}_cumulative" for name in TRANSACTIONS))
 
 
 def application_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells for every client-month whether and how often the client applied just before it."""
-    names = [CREDIT_RECIPE.recency_name, CREDIT_RECIPE.recent_count_name, f"lag_{APPLICATION_COUNT}"]
-    table = add_recency_flag(load_panel(spark, data_dir), CREDIT, names[0])
-    table = add_recent_count(table, CREDIT, APPLICATION_COUNT, names[1])
-    return add_previous(table, CREDIT, APPLICATION_COUNT, names[2]).select(*KEYS, *names)
+    flag, count = CREDIT_RECIPE.recency_name, CREDIT_RECIPE.recent_count_name
+    previous = f"lag_{APPLICATION_COUNT}"
+    table = add_recency_flag(load_panel(spark, data_dir), CREDIT, flag)
+    table = add_recent_count(table, CREDIT, APPLICATION_COUNT, count)
+    table = add_previous(table, CREDIT, APPLICATION_COUNT, previous)
+    return table.select(*KEYS, flag, count, previous)
 
 
 def lag_trailing_features(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:

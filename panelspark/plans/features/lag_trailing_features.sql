@@ -9,7 +9,8 @@ WITH recent AS (
 histories AS (
     SELECT client_nr, yearmonth, measure || '_history' AS name,
            lags || flatten([
-               [list_min(lags[:k]), list_max(lags[:k]), list_avg(lags[:k]), list_stddev_samp(lags[:k])]
+               [list_min(lags[:k]), list_max(lags[:k]),
+                list_avg(lags[:k]), list_stddev_samp(lags[:k])]
                FOR k IN range(2, 7)
            ]) AS history
     FROM recent

@@ -1,4 +1,8 @@
-"""The input tables of the credit jobs."""
+"""The input tables of the credit jobs.
+
+A job's ``data_dir`` is a folder with ``<table>.parquet`` or ``<table>.csv`` for each table, each a
+file or a folder of files. ``catalog:<database>`` names a database of Spark's catalog instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,32 +19,50 @@ from panelspark.credit import (
 from panelspark.operators.panel import labelled, latest_rows
 from panelspark.runtime import broadcast_if_small
 from panelspark.sources import files
-from panelspark.sources.tables import read_csv, read_parquet
+from panelspark.sources.tables import conform, read_csv, read_parquet, read_table
 from panelspark.sources.uploads import UploadFormat
 from panelspark.streaming.runner import arriving_rows
 
+CATALOG = "catalog:"
 UPLOADS = UploadFormat(DECLARED_SCHEMA, required=[*KEYS, *MEASURES], spec=CREDIT)
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return f"{data_dir}/{table}.parquet"
+def _catalog_name(data_dir: str, table: str) -> str | None:
+    return f"{data_dir.removeprefix(CATALOG)}.{table}" if data_dir.startswith(CATALOG) else None
+
+
+def _csv_path(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """The table's CSV files, unless it has none or also exists as Parquet."""
+    path = f"{data_dir}/{table}"
+    only_csv = not files.exists(spark, f"{path}.parquet") and files.exists(spark, f"{path}.csv")
+    return f"{path}.csv" if only_csv else None
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with its declared schema, from ``<table>.parquet`` or else from ``<table>.csv``."""
-    path, as_csv = table_path(data_dir, table), f"{data_dir}/{table}.csv"
-    if not files.exists(spark, path) and files.exists(spark, as_csv):
-        return read_csv(spark, as_csv, TABLE_SCHEMAS[table])
-    return read_parquet(spark, path, TABLE_SCHEMAS[table])
+    """A table with its declared schema, and with null for NaN."""
+    schema = TABLE_SCHEMAS[table]
+    if name := _catalog_name(data_dir, table):
+        return conform(read_table(spark, name), schema, by="name").select(schema.names)
+    if path := _csv_path(spark, data_dir, table):
+        return read_csv(spark, path, schema)
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", schema)
 
 
 def load_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with whatever columns and types it has, for jobs that bind or check its schema."""
-    return spark.read.parquet(table_path(data_dir, table))
+    if name := _catalog_name(data_dir, table):
+        return read_table(spark, name)
+    if path := _csv_path(spark, data_dir, table):
+        return read_csv(spark, path, TABLE_SCHEMAS.get(table))
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
 def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return arriving_rows(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
+    """A catalog or Parquet table as a stream of the rows that are added to it."""
+    schema = TABLE_SCHEMAS[table]
+    if name := _catalog_name(data_dir, table):
+        return conform(spark.readStream.table(name), schema, by="name").select(schema.names)
+    return arriving_rows(spark, f"{data_dir}/{table}.parquet", schema)
 
 
 def current_rows(rows: DataFrame, version: str = "load_seq") -> DataFrame:

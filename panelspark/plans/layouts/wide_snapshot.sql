@@ -1,6 +1,7 @@
 WITH panel AS ${current_panel},
 calendar AS (
-    SELECT client_nr, unnest([m FOR m IN range(201307, 201609) IF m % 100 BETWEEN 1 AND 12]) AS yearmonth
+    SELECT client_nr,
+           unnest([m FOR m IN range(201307, 201609) IF m % 100 BETWEEN 1 AND 12]) AS yearmonth
     FROM (SELECT DISTINCT client_nr FROM panel)
 )
 SELECT client_nr,

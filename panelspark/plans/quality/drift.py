@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.credit import MEASURES, MONTH
-from panelspark.operators.drift import approximate_drift, drift_by_sample
+from panelspark.operators.drift import SAMPLE, approximate_drift, drift_by_sample
 from panelspark.plans.inputs import UPLOADS, load, load_panel
 from panelspark.runtime import checkpoint, spread
 from panelspark.sources.uploads import upload_chunks
@@ -13,9 +13,9 @@ from panelspark.sources.uploads import upload_chunks
 def monthly_drift(spark: SparkSession, data_dir: str, first_month: int = 201501) -> DataFrame:
     """Tests each measure in every month from ``first_month`` on against all earlier months."""
     panel = checkpoint(load_panel(spark, data_dir).select(MONTH, *MEASURES))
-    is_base = F.col(MONTH) < first_month
-    report = drift_by_sample(panel.where(is_base), panel.where(~is_base), MONTH, MEASURES)
-    return report.withColumnsRenamed({"column_name": "measure", "n_current": "n_month"})
+    report = drift_by_sample(panel, F.when(F.col(MONTH) >= first_month, F.col(MONTH)), MEASURES)
+    names = {SAMPLE: MONTH, "column_name": "measure", "n_current": "n_month"}
+    return report.withColumnsRenamed(names)
 
 
 def upload_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:

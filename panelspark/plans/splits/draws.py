@@ -51,7 +51,8 @@ def period_split_balance(
     Each side's rows are stored with their weights.
     """
     starts = {VALIDATION: VALIDATION_START, TEST: TEST_START}
-    sided = checkpoint(sampling.split_by_period(load_labelled_panel(spark, data_dir), CREDIT, starts))
+    panel = load_labelled_panel(spark, data_dir)
+    sided = checkpoint(sampling.split_by_period(panel, CREDIT, starts))
     balance = materialize_lookup(sampling.class_balance(sided, CREDIT, [SIDE]))
     weighted = sampling.add_class_weights(sided, balance, [SIDE, APPLIED])
     open_run(spark, "period_split_balance", output_dir, run_id).write_all(

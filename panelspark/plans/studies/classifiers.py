@@ -48,7 +48,8 @@ BOOSTING_GRID = {"learning_rate": [0.05, 0.1], "min_leaf_weight": [1, 5]}
 
 
 def _split_by_client(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    return checkpoint(split_entities(load_labelled_panel(spark, data_dir), CREDIT, TEST_SHARE, seed))
+    panel = load_labelled_panel(spark, data_dir)
+    return checkpoint(split_entities(panel, CREDIT, TEST_SHARE, seed))
 
 
 def _fit_all(
@@ -56,12 +57,15 @@ def _fit_all(
 ) -> list[PipelineModel]:
     """Per classifier, a pipeline of the training medians and the fitted model."""
     preprocessor = fit_preprocessor(train, features)
-    with cached(training_matrix(preprocessor.transform(train), APPLIED, *KEYS), eager=False) as rows:
+    matrix = training_matrix(preprocessor.transform(train), APPLIED, *KEYS)
+    with cached(matrix, eager=False) as rows:
         models = concurrently(train.sparkSession, [partial(one.fit, rows) for one in classifiers])
     return [PipelineModel([*preprocessor.stages, model]) for model in models]
 
 
-def _fit(rows: DataFrame, classifier: Estimator, features: Sequence[str] = MEASURES) -> PipelineModel:
+def _fit(
+    rows: DataFrame, classifier: Estimator, features: Sequence[str] = MEASURES
+) -> PipelineModel:
     return _fit_all(on_side(rows, TRAIN), [classifier], features)[0]
 
 

@@ -38,7 +38,8 @@ def mixed_model_study(
 ) -> DataFrame:
     """Fits a logistic model with client and month intercepts, and saves it with all effects.
 
-    Returns its coefficients, both variances and both intraclass correlations.
+    Returns its coefficients, both variances and both intraclass correlations. Whether the fit
+    converged is stored, and so are the coefficients' standard errors and p-values.
     """
     fitted = _fit(_fit_rows(load_panel(spark, data_dir)))
     model = fitted.stages[-1]
@@ -46,17 +47,17 @@ def mixed_model_study(
     convergence = local_frame(
         spark, [(model.iterations, model.converged)], "iterations int, converged boolean"
     )
+    reports = {"convergence": convergence, "coefficients": model.coefficient_table()}
     concurrently(
         spark,
         [
             lambda: save_model(run, "mixed_effects", fitted),
-            lambda: run.write("reports/convergence", convergence),
+            lambda: run.write_all("reports", reports),
         ],
     )
     variances = {"client": model.entity_variance, "month": model.period_variance}
     terms = {
-        "intercept": model.intercept,
-        **model.slopes,
+        **model.coefficients,
         **{f"var_{name}": variance for name, variance in variances.items()},
         **{f"icc_{name}": share for name, share in intraclass_correlations(variances).items()},
     }

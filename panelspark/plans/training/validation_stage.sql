@@ -1,6 +1,11 @@
-WITH cells AS (
+WITH valid AS (
+    FROM ${keyed_rows} WHERE credit_application IN (0, 1)
+    -- A row without values makes sure that every column is reported.
+    UNION ALL BY NAME SELECT NULL::INT AS yearmonth
+),
+cells AS (
     SELECT yearmonth < 201603 AS is_train, column_name, value
-    FROM (FROM ${keyed_rows} WHERE credit_application IN (0, 1))
+    FROM valid
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (
         client_nr, credit_application, nr_credit_applications, total_nr_trx, nr_debit_trx,
         volume_debit_trx, nr_credit_trx, volume_credit_trx, min_balance, max_balance, crg

@@ -30,7 +30,8 @@ def load_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def merged_rows(applications: DataFrame, activity: DataFrame) -> DataFrame:
     """Every row of both exports, paired by client and month where it has a partner."""
-    return merge_panels(applications.drop("row_nr"), activity.drop("row_nr"), CREDIT, "full", SOURCES)
+    left, right = applications.drop("row_nr"), activity.drop("row_nr")
+    return merge_panels(left, right, CREDIT, "full", SOURCES)
 
 
 def merged_panel(applications: DataFrame, activity: DataFrame) -> DataFrame:

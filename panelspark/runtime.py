@@ -21,6 +21,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 8
 
+RECOMMENDED_SETTINGS = {
+    # The JVM never compiles a larger method, which fused feature expressions can become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+
+def apply_recommended_settings(spark: SparkSession) -> None:
+    """Sets what makes the jobs faster, unless the session has its own value. No result changes."""
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.

@@ -39,6 +39,6 @@ def monitor_stream(
 ) -> StreamingQuery:
     """Keeps ``table`` current with the streaming ``figures``, writing only the days that changed.
 
-    A batch carries each such day's new totals, not increments, so repeating it counts nothing twice.
+    A batch carries each such day's new totals, not increments, so a repeat counts nothing twice.
     """
-    return start_stream(figures, lambda changed, _: table.upsert(changed), folder, interval, "update")
+    return start_stream(figures, lambda days, _: table.upsert(days), folder, interval, "update")

@@ -8,8 +8,14 @@ from pyspark.sql.types import StructType
 
 from panelspark.sources.tables import nan_to_null
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def arriving_rows(
@@ -44,11 +50,12 @@ def start_stream(
         .trigger(**trigger)
     )
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    # A query copies the session's settings when it starts.
-    settings.set(_STATE_STORE, _ROCKS_DB)
+    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
+    # A query copies the session's settings when it starts, so they can be taken back afterwards.
     try:
+        for name in unset:
+            settings.set(name, _STATE_SETTINGS[name])
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE)
+        for name in unset:
+            settings.unset(name)

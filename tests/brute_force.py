@@ -53,8 +53,23 @@ def isotonic_levels(scores, labels) -> tuple[np.ndarray, np.ndarray]:
     return grouped.index.to_numpy(), np.array(levels)
 
 
+def platt_curve(fit: pd.DataFrame, scores: np.ndarray) -> np.ndarray:
+    if fit["score"].nunique() < 2:
+        return np.full(len(scores), np.nan)
+    positives, negatives = (fit["label"] == 1).sum(), (fit["label"] == 0).sum()
+    targets = np.where(fit["label"] == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    intercept, slope = logistic_fit(fit["score"].to_numpy(), targets, np.ones(len(fit)))
+    return sigmoid(intercept + slope * scores)
+
+
+def isotonic_curve(fit: pd.DataFrame, scores: np.ndarray) -> np.ndarray:
+    if fit.empty:
+        return np.full(len(scores), np.nan)
+    return np.interp(scores, *isotonic_levels(fit["score"], fit["label"]))
+
+
 def loess_value(x: np.ndarray, y: np.ndarray, at: float) -> float | None:
-    """The local quadratic over the nearest three quarters of the rows; None if it is not defined."""
+    """The local quadratic over the nearest three quarters of the rows; None if undefined."""
     distance = np.abs(x - at)
     reach = np.sort(distance)[max(int(0.75 * len(x)) - 1, 0)]
     inside = distance < reach
@@ -79,8 +94,9 @@ def _donate_grades(table: pd.DataFrame, training: pd.Series) -> None:
     donors = graded[["volume_debit_trx", "crg"]].median().dropna().sort_index()
     for client, rows in table.groupby("client_nr"):
         if rows["crg"].isna().all() and rows["volume_debit_trx"].notna().any() and len(donors):
-            gaps = donors["volume_debit_trx"].round(9) - np.round(rows["volume_debit_trx"].median(), 9)
-            table.loc[table["client_nr"] == client, "crg"] = donors["crg"][gaps.abs().round(9).idxmin()]
+            position = np.round(rows["volume_debit_trx"].median(), 9)
+            gaps = (donors["volume_debit_trx"].round(9) - position).abs().round(9)
+            table.loc[table["client_nr"] == client, "crg"] = donors["crg"][gaps.idxmin()]
 
 
 def feature_table(panel: pd.DataFrame, test_start: int | None) -> pd.DataFrame:
@@ -95,7 +111,8 @@ def feature_table(panel: pd.DataFrame, test_start: int | None) -> pd.DataFrame:
         values = pd.concat([table.iloc[:, 4:], pd.DataFrame(added)], axis=1)
         if test_start is None:
             values = values.groupby(table["client_nr"]).bfill()
-        return pd.concat([table.iloc[:, :4], values.fillna(values[training].median().fillna(0))], axis=1)
+        medians = values[training].median().fillna(0)
+        return pd.concat([table.iloc[:, :4], values.fillna(medians)], axis=1)
 
     for name in TRANSACTIONS[:4]:
         table[name] = np.log1p(table[name].where(table[name] > -1))
@@ -103,9 +120,10 @@ def feature_table(panel: pd.DataFrame, test_start: int | None) -> pd.DataFrame:
         table[name] = table[name].clip(upper=table[name][training].quantile(0.99))
     _donate_grades(table, training)
 
+    divisors = table.replace(0, np.nan)
     added = {
-        "transaction_balance_ratio": table["total_nr_trx"] / table["max_balance"].replace(0, np.nan),
-        "debit_credit_ratio": table["nr_debit_trx"] / table["nr_credit_trx"].replace(0, np.nan),
+        "transaction_balance_ratio": table["total_nr_trx"] / divisors["max_balance"],
+        "debit_credit_ratio": table["nr_debit_trx"] / divisors["nr_credit_trx"],
     }
     for name in BALANCES:
         added[f"{name}_negative_flag"] = (table[name] < 0) * 1

@@ -29,8 +29,9 @@ def _sort_key(value):
 
 
 def _rows(table: pa.Table) -> list[tuple]:
-    """The rows, ordered by their exact columns first so that tiny differences cannot reorder them."""
-    exact_first = sorted(range(table.num_columns), key=lambda i: "double" in str(table.schema[i].type))
+    """The rows, ordered by exact columns first so that tiny differences cannot reorder them."""
+    is_inexact = ["double" in str(field.type) for field in table.schema]
+    exact_first = sorted(range(table.num_columns), key=is_inexact.__getitem__)
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: [_sort_key(row[index]) for index in exact_first])
 

@@ -1,8 +1,9 @@
 """Running whole jobs, each at most once per input folder."""
 
 import inspect
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 from pathlib import Path
 
 import pandas as pd
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from panelspark.plans.catalog import all_jobs
+from panelspark.runtime import concurrently
 
 RUN_ID = "first"
 
@@ -34,16 +36,38 @@ class Outcome:
 
 @pytest.fixture(scope="session")
 def run(spark, tmp_path_factory):
+    jobs, root = all_jobs(), tmp_path_factory.mktemp("jobs")
+
     @cache
     def run_job(name: str, data_dir: str) -> Outcome:
-        job, folder = all_jobs()[name], tmp_path_factory.mktemp(name)
+        folder = root / Path(data_dir).name / name
         offered = {"output_dir": str(folder), "run_id": RUN_ID}
-        options = {key: offered[key] for key in offered.keys() & inspect.signature(job).parameters}
-        return Outcome(job(spark, data_dir, **options).toArrow(), folder)
+        taken = offered.keys() & inspect.signature(jobs[name]).parameters
+        result = jobs[name](spark, data_dir, **{key: offered[key] for key in taken})
+        return Outcome(result.toArrow(), folder)
 
     return run_job
 
 
+@pytest.fixture(scope="session")
+def run_ahead(request, spark, run):
+    """Runs the jobs that a test takes as ``name`` side by side, as small jobs mostly wait."""
+
+    def attempt(name: str, data_dir: str) -> None:
+        # A job that fails is not remembered, and fails again in its own test.
+        with suppress(Exception):
+            run(name, data_dir)
+
+    def start(test, data_dir: str) -> str:
+        cases = [item for item in request.session.items if item.function is test]
+        names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+        batch_jobs = [name for name in names if not name.endswith("_stream")]
+        concurrently(spark, [partial(attempt, name, data_dir) for name in batch_jobs])
+        return data_dir
+
+    return start
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

@@ -1,5 +1,7 @@
 """What jobs leave behind, and that running them again doubles nothing."""
 
+import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
@@ -11,23 +13,21 @@ from panelspark.credit import APPLIED, DECLARED, KEYS, MEASURES
 from panelspark.models.base import Decision, fit_preprocessor, training_matrix
 from panelspark.models.trees import DecisionTree
 from panelspark.operators.validation import SchemaMismatch
+from panelspark.plans.catalog import all_jobs
 from panelspark.plans.evaluation.tracking import metric_tracking
 from panelspark.plans.features.history import refresh_features
 from panelspark.plans.inputs import load, load_labelled_panel, load_panel
 from panelspark.plans.scoring.uploads import upload_scoring
+from panelspark.plans.training.predictor import training_run
 from panelspark.plans.training.stages import ingest, validate
-from panelspark.plans.warehouse.exports import (
-    load_exports,
-    merge_exports,
-    upsert_delivery,
-    warehouse_table_load,
-)
+from panelspark.plans.warehouse.exports import load_exports, upsert_delivery, warehouse_table_load
 from panelspark.sources.artifacts import Run
 from panelspark.sources.metric_log import read_log
 from panelspark.sources.registry import current_model
-from panelspark.sources.tables import write_csv
 from panelspark.sources.versions import KeyedTable, complete_versions
 from tests.comparison import assert_same_rows, run_statement
+from tests.jobs.conftest import RUN_ID
+from tests.odd_tables import write_table
 
 
 def read_csv_files(folder: Path) -> pd.DataFrame:
@@ -94,17 +94,67 @@ def test_training_run_logs_all_families_and_chooses_the_best(spark, run, sample_
 
     assert len(candidates) == 5 and set(final["dataset"]) == {"train", "validation", "test"}
     assert set(zip(final["model_name"], final["threshold"])) == {(best.model_name, best.threshold)}
-    assert final.set_index("dataset")["metric_value"]["validation"] == pytest.approx(best.metric_value)
+    reloaded = final.set_index("dataset")["metric_value"]["validation"]
+    assert reloaded == pytest.approx(best.metric_value)
     assert len(outcome.stored("validation/drift_report")) == len(DECLARED)
     assert len(outcome.stored("training/quality_gate")) == 1
 
 
-def test_exports_merge_from_csv_files_too(spark, odd_dir, tmp_path):
-    for name in ("application_export", "activity_export"):
-        write_csv(load(spark, odd_dir, name), str(tmp_path / f"{name}.csv"))
+def test_training_again_under_the_same_run_id_doubles_nothing(spark, run, odd_dir):
+    first = run("training_run", odd_dir)
+    tables = ["ingestion/snapshot", "validation/invalid", "transformation/matrices"]
+
+    def stored_rows() -> list[int]:
+        logged = read_log(spark, str(first.folder)).count()
+        return [logged, *(len(first.stored(name)) for name in tables)]
+
+    before = stored_rows()
+    again = training_run(spark, odd_dir, str(first.folder), RUN_ID)
+
+    assert stored_rows() == before
+    assert_same_rows(again.select(*KEYS, "side"), first.table.select([*KEYS, "side"]))
+
+
+def test_the_predictor_scores_an_uploaded_month_like_a_stored_one(spark, run, sample_dir, tmp_path):
+    trained = run("training_run", sample_dir)
+    panel = run_statement("current_panel", sample_dir).to_pandas()
+    latest = panel.sort_values(KEYS).groupby("client_nr").tail(1)[DECLARED]
+    upload = [0, datetime(2016, 11, 1), None, latest.to_csv(index=False)]
+    write_table(tmp_path / "upload_files.parquet", "upload_files", [upload])
+    shutil.copy(Path(sample_dir, "client_months.parquet"), tmp_path)
+
+    scored = upload_scoring(spark, str(tmp_path), model_path=str(trained.path("models/predictor")))
+    uploaded = scored.toPandas()
+    both = uploaded.merge(trained.rows, on=KEYS, suffixes=("", "_stored"))
+
+    assert len(uploaded) == len(latest) and len(both) > 0.9 * len(latest)
+    assert both["score"].tolist() == pytest.approx(both["score_stored"].tolist())
+
+
+@pytest.mark.parametrize("name", ["exports_upsert", "feature_refresh"])
+def test_running_an_upsert_again_keeps_the_stored_table(spark, run, odd_dir, name):
+    first = run(name, odd_dir)
+
+    assert_same_rows(all_jobs()[name](spark, odd_dir, str(first.folder)), first.table)
+    assert len(list(first.folder.glob("*/*-full"))) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "listed", "slot", "named"),
+    [
+        ("lag_trailing_features", 210, "crg_history", 12, "crg_mean_last_3"),
+        ("wide_snapshot", 261, "min_balance_by_month", 6, "min_balance_201401"),
+    ],
+)
+def test_packed_lists_also_come_as_named_columns(
+    spark, run, odd_dir, name, columns, listed, slot, named
+):
+    packed = run(name, odd_dir).rows
+    unpacked = all_jobs()[name](spark, odd_dir, packed=False).toArrow().to_pandas()
+    both = packed.merge(unpacked, on=[key for key in KEYS if key in packed])
 
-    merged = merge_exports(spark, str(tmp_path), str(tmp_path / "output"))
-    assert_same_rows(merged, run_statement("merge_exports", odd_dir))
+    assert unpacked.shape == (len(packed), columns)
+    assert both[listed].str[slot].equals(both[named])
 
 
 def test_loading_the_warehouse_table_replaces_its_content(spark, odd_dir, tiny_dir, tmp_path):
@@ -166,14 +216,16 @@ def test_uploads_are_scored_by_a_trained_pipeline_and_returned_as_sent(spark, od
 def test_cohort_lists_cover_every_client_once(run, odd_dir):
     outcome = run("applicant_cohorts", odd_dir)
     for name, rows in outcome.rows.groupby("cohort"):
-        assert sorted(outcome.stored(f"cohorts/{name}")["client_nr"]) == sorted(set(rows["client_nr"]))
+        listed = outcome.stored(f"cohorts/{name}")["client_nr"]
+        assert sorted(listed) == sorted(set(rows["client_nr"]))
 
 
 def test_stored_sides_carry_balancing_weights(run, odd_dir):
     outcome = run("period_split_balance", odd_dir)
     for side in ("train", "validation", "test"):
         rows = outcome.stored(f"sides/{side}")
-        assert rows.groupby(APPLIED)["class_weight"].sum().tolist() == pytest.approx([len(rows) / 2] * 2)
+        class_totals = rows.groupby(APPLIED)["class_weight"].sum()
+        assert class_totals.tolist() == pytest.approx([len(rows) / 2] * 2)
 
 
 def test_exploration_report_lists_what_it_stored(run, odd_dir):

@@ -24,7 +24,9 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize("name", ["rolling_features", "application_recency", "lag_trailing_features"])
+@pytest.mark.parametrize(
+    "name", ["rolling_features", "application_recency", "lag_trailing_features"]
+)
 def test_history_features_need_one_shuffle_and_one_sort_beyond_the_panel(plan_of, name):
     steps = operators(plan_of(name))
 
@@ -41,7 +43,8 @@ def test_the_scan_is_pruned_and_filtered(plan_of):
     plan = plan_of("monthly_application_rate")
 
     assert "struct<client_nr:bigint,yearmonth:int,credit_application:int,load_seq:bigint>" in plan
-    assert re.search(r"PushedFilters: .*IsNotNull\(client_nr\).*GreaterThanOrEqual\(yearmonth", plan)
+    pushed = re.search(r"PushedFilters: .*", plan)[0]
+    assert "IsNotNull(client_nr)" in pushed and "GreaterThanOrEqual(yearmonth" in pushed
 
 
 @pytest.mark.parametrize("name", ["client_split", "stratified_folds", "balanced_undersample"])
@@ -50,7 +53,8 @@ def test_random_draws_do_not_shuffle_the_rows(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["roc_area", "monthly_drift", "nearest_donor_grades", "measure_density", "row_correlations"]
+    "name",
+    ["roc_area", "monthly_drift", "nearest_donor_grades", "measure_density", "row_correlations"],
 )
 def test_ordered_work_forms_no_pairs_and_needs_no_single_task(plan_of, name):
     plan = plan_of(name)

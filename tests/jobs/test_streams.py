@@ -1,4 +1,4 @@
-"""Streams reach the batch result whatever the order of arrival, across stops and repeated batches."""
+"""Streams reach the batch result in any order of arrival, across stops and repeated batches."""
 
 import random
 import shutil
@@ -70,7 +70,7 @@ def test_unsound_lines_are_quarantined(run, odd_dir, name):
 
 def test_loads_without_a_usable_key_are_quarantined(run, odd_dir):
     quarantined = pd.read_parquet(run("panel_upsert_stream", odd_dir).folder / "quarantine")
-    stored, keyed = (run_statement(name, odd_dir).num_rows for name in ("stored_rows", "keyed_rows"))
+    stored, keyed = (run_statement(name, odd_dir) for name in ("stored_rows", "keyed_rows"))
 
-    assert len(quarantined) == stored - keyed
+    assert len(quarantined) == stored.num_rows - keyed.num_rows
     assert set(quarantined["reason"]) == {"no_client", "no_real_month"}

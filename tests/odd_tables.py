@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All content, however broken, is made up for the tests."""
+"""Small input tables full of awkward rows. All content is made up for the tests."""
 
 import random
 from collections.abc import Iterable, Sequence
@@ -60,13 +60,15 @@ def _uploads() -> list[list]:
     bodies = [
         f"{HEADER}\n{line}\n{line}\n\n1,201610,,,,,,,,,,\n24,201307,1,1,1,1,1,1,1,1,1,NaN",
         "\ufeff" + f"{HEADER.upper()}\r\n{line}\r\n\r\n{line},9\r\n25,201609\r\n{HEADER}\r\n",
-        f'"", note ,{",".join(reversed(DECLARED))},CRG\n0,"a, ""b""", 3 ,"9",8,7,6,5,4,3,0,0,201501,25,x',
+        f'"", note ,{",".join(reversed(DECLARED))},CRG\n'
+        + '0,"a, ""b""", 3 ,"9",8,7,6,5,4,3,0,0,201501,25,x',
         f"{HEADER}\n"
         + "\n".join(
             line.replace("500", field)
             for field in ("12k", "1.2E+07", "１２", "5.5", "5.00", '"1,250"', "-", "9" * 16, " ")
         ),
-        f"{HEADER}\n,201609{',1' * 10}\n5,201613{',1' * 10}\n5,{'9' * 15}{',1' * 10}\n5,NaN{',1' * 10}",
+        f"{HEADER}\n,201609{',1' * 10}\n5,201613{',1' * 10}\n"
+        + f"5,{'9' * 15}{',1' * 10}\n5,NaN{',1' * 10}",
         f"{HEADER}\n99,201612,{'9' * 15},0,{'9' * 15},0,0,0,0,-{'9' * 15},0,1\n",
         f"{HEADER}\n{line}".replace(",", ";"),
         f"\n{line}",
@@ -159,8 +161,8 @@ def write_odd_tables(folder: Path) -> str:
     }
     tables = {
         "client_months": loaded + loaded[:20],
-        "application_export": [[index, *row[:4]] for index, row in enumerate(delivered[30:])],
-        "activity_export": [[index, *row[:2], *row[4:]] for index, row in enumerate(delivered[:-30])],
+        "application_export": [[nr, *row[:4]] for nr, row in enumerate(delivered[30:])],
+        "activity_export": [[nr, *row[:2], *row[4:]] for nr, row in enumerate(delivered[:-30])],
         "upload_files": _uploads(),
         "score_log": _scores(draw),
         "run_metrics": _run_metrics(draw),

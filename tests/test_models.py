@@ -54,7 +54,8 @@ def to_spark(spark, frame: pd.DataFrame):
 def corner(spark):
     """Points in a square, positive in one corner."""
     frame = pd.DataFrame(np.random.default_rng(0).random((600, 2)), columns=["a", "b"])
-    frame = frame.assign(id=frame.index, fold=frame.index % 2, label=(frame.min(axis=1) > 0.6) * 1.0)
+    in_corner = frame.min(axis=1) > 0.6
+    frame = frame.assign(id=frame.index, fold=frame.index % 2, label=in_corner * 1.0)
     return assembler(["a", "b"]).transform(to_spark(spark, frame))
 
 
@@ -90,6 +91,24 @@ def test_boosted_stumps_learn_what_one_cannot_whether_or_not_weights_are_stored(
     assert_same_rows(stored, scored)
 
 
+@pytest.mark.parametrize("kind", ["separable", "narrow", "one_label"])
+def test_sigmoid_calibration_of_awkward_scores_equals_the_unpooled_fit(spark, kind):
+    random = np.random.default_rng(5)
+    place = random.random(9_000)
+    scores = np.append(0.5 + place[1:] * 1e-4, 0.51) if kind == "narrow" else place
+    labels = {
+        "separable": scores > 0.7,
+        "narrow": np.append(random.random(8_999) < place[1:], True),
+        "one_label": scores < 0,
+    }[kind]
+    frame = pd.DataFrame({"score": scores, "label": labels * 1})
+    df = to_spark(spark, frame)
+    found = SigmoidCalibrator().fit(df).transform(df).toPandas()
+
+    expected = brute_force.platt_curve(frame, found["score"].to_numpy())
+    np.testing.assert_allclose(found["calibrated"], expected, rtol=1e-3, atol=1e-6)
+
+
 def test_grid_search_prefers_the_setting_that_can_fit(corner):
     family = Family("tree", partial(DecisionTree, positive_weight=1), {"depth": [1, 2]})
     _, trials = tune(family, corner, folds=2)
@@ -151,15 +170,20 @@ def test_mixed_model_recovers_slopes_and_variances(spark):
     assert model.converged
     assert model.intercept == pytest.approx(-3 + period_effects.mean(), abs=0.12)
     assert model.slopes["x"] == pytest.approx(0.7, abs=0.06)
+    # Entity effects add little to the uncertainty of a slope whose input varies within entities.
+    least_error = (chance * (1 - chance) * x**2).sum() ** -0.5
+    assert least_error < model.standard_errors["x"] < 1.3 * least_error
     assert model.entity_variance == pytest.approx(entity_effects.var(), rel=0.12)
     assert model.period_variance == pytest.approx(period_effects.var(), rel=0.3)
     unseen = to_spark(spark, pd.DataFrame({"e": [-1], "t": [-1], "x": [0.0]}))
-    assert model.transform(unseen).first().score == pytest.approx(brute_force.sigmoid(model.intercept))
+    score = model.transform(unseen).first().score
+    assert score == pytest.approx(brute_force.sigmoid(model.intercept))
 
 
 def test_sequence_model_reads_earlier_steps_only(spark):
     entity, period = np.divmod(np.arange(2_400), 12)
-    frame = pd.DataFrame({"e": entity, "t": period, "x": np.random.default_rng(4).normal(size=2_400)})
+    x = np.random.default_rng(4).normal(size=2_400)
+    frame = pd.DataFrame({"e": entity, "t": period, "x": x})
     steps = to_spark(spark, frame.assign(y=(frame.groupby("e")["x"].shift(2) > 0.8) * 1))
     model = SequenceClassifier(SPEC, ["x"], hidden=8).fit(steps.where("e < 150"))
     scored = model.transform(steps.where("e >= 150"))

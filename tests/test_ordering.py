@@ -4,23 +4,17 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.drift import approximate_drift, drift_report
 from panelspark.operators.metrics import roc_auc
-from panelspark.operators.ordering import (
-    BUCKET,
-    add_neighbours,
-    range_edges,
-    sort_with_index,
-    with_range_bucket,
-)
+from panelspark.operators.ordering import BUCKET, add_neighbours, sort_with_index, with_range_bucket
 from panelspark.runtime import local_frame
 from tests import brute_force
 
 
 def test_ranges_are_ordered_and_even_on_a_skewed_scale(spark):
     df = spark.range(40_000).select(F.exp(F.col("id") / 1000).alias("x"))
-    ranged = with_range_bucket(df, range_edges(df, [], "x"), [], "x")
+    ranged = with_range_bucket(df, [], "x")
     ranges = sorted(ranged.groupBy(BUCKET).agg(F.min("x"), F.max("x"), F.count("*")).collect())
 
-    assert len(ranges) == 8 and max(size for *_, size in ranges) < 8_000
+    assert len(ranges) == 32 and max(size for *_, size in ranges) < 2_500
     assert all(lower[2] < upper[1] for lower, upper in zip(ranges, ranges[1:]))
 
 
@@ -64,6 +58,7 @@ def test_drift_is_exact_when_one_value_holds_a_third_of_the_rows(spark):
 
 def test_drift_is_undecided_without_values(spark):
     base = local_frame(spark, [(1.0,), (float("nan"),), (None,)], "x double")
+    empty = base.limit(0)
 
-    assert drift_report(base, base.limit(0), ["x"]).collect() == [("x", 1, 0, None, None, None, True)]
-    assert approximate_drift(base, base.limit(0), ["x"]).collect() == [("x", 1, 0, None)]
+    assert drift_report(base, empty, ["x"]).collect() == [("x", 1, 0, None, None, None, True)]
+    assert approximate_drift(base, empty, ["x"]).collect() == [("x", 1, 0, None)]

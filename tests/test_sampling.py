@@ -37,7 +37,8 @@ def test_shares_that_are_whole_are_not_rounded_up(panel):
 
 
 def test_bags_are_balanced_and_differ(panel):
-    bags = [panel.where(bag).collect() for bag in sampling.balanced_samples(panel, SPEC.keys, "y", 3, 1)]
+    samples = sampling.balanced_samples(panel, SPEC.keys, "y", 3, 1)
+    bags = [panel.where(sample).collect() for sample in samples]
 
     assert [(len(bag), sum(row.y for row in bag)) for bag in bags] == [(30, 15)] * 3
     assert len(set(map(frozenset, bags))) == 3
@@ -45,7 +46,8 @@ def test_bags_are_balanced_and_differ(panel):
 
 @pytest.mark.parametrize(("label", "kept"), [("0", 0), ("int(t < 2)", 400), ("int(t > 0)", 200)])
 def test_undersampling_with_absent_equal_and_swapped_classes(panel, label, kept):
-    assert sampling.undersample(panel.withColumn("y", F.expr(label)), SPEC.keys, "y", 1).count() == kept
+    relabelled = panel.withColumn("y", F.expr(label))
+    assert sampling.undersample(relabelled, SPEC.keys, "y", 1).count() == kept
 
 
 def test_fewer_rows_than_folds_go_to_different_folds(panel):
