@@ -77,6 +77,8 @@ def _map_cells(
             for cell in by_series.get(series, ()) if by_series else [_Cell(*series)]:
                 # Adding zero turns -0.0 into 0.0.
                 inside = values[(values >= cell.low) & (values <= cell.high)] + 0
+                if not len(inside):
+                    continue
                 found = pa.record_batch(describe(cell, inside))
                 for name, value in {"before": cell.before, "col": column, "grp": group}.items():
                     found = found.add_column(0, name, pa.repeat(value, found.num_rows))

@@ -1,7 +1,7 @@
 """Keeping the client panel current, reproducible and exportable."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from panelspark.credit import DECLARED, KEYS, MONTH, key_rules
 from panelspark.operators.ordering import sort_with_index
 from panelspark.operators.panel import add_calendar_columns
 from panelspark.plans.inputs import current_rows, load, load_panel, load_stream
-from panelspark.runtime import concurrently
 from panelspark.sources.artifacts import Run, open_run, output_folder
 from panelspark.sources.tables import write_csv
 from panelspark.sources.versions import KeyedTable
@@ -29,21 +28,18 @@ def run_snapshots(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    days: Sequence[str] = ("2016-01-01", "2016-11-01"),
-    repeated_days: Sequence[str] = ("2016-01-01",),
+    days: Sequence[str] = ("2016-01-01", "2016-11-01", "2016-01-01"),
 ) -> DataFrame:
     """Keeps the input of the training runs of given days, each under its day as run id.
 
-    The runs of ``repeated_days`` are then stored again, as after a restart, which replaces only
-    their own snapshots.
+    A day that is listed again is stored again, which replaces only its own snapshot.
     """
     root = output_folder(spark, "run_snapshots", output_dir)
     rows = load(spark, data_dir, "client_months")
-    for batch in (days, repeated_days):
-        concurrently(
-            spark, [partial(store_snapshot, Run(spark, root, day), rows, day) for day in batch]
-        )
-    return reduce(DataFrame.union, [Run(spark, root, day).read(SNAPSHOT) for day in days])
+    runs = {day: Run(spark, root, day) for day in days}
+    for day in days:
+        store_snapshot(runs[day], rows, day)
+    return reduce(DataFrame.union, [run.read(SNAPSHOT) for run in runs.values()])
 
 
 def sorted_panel_export(
