@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     summaries = [f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()]
     parser = argparse.ArgumentParser(
         prog="panelspark",
-        epilog="\n".join(["jobs:", *sorted(summaries)]),
+        epilog="\n".join(["jobs:", *sorted(summaries)]).replace("``", ""),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="job")

@@ -119,9 +119,10 @@ class PanelFeaturesModel(FittedStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         capped = self.caps.transform(_logged(dataset, self.recipe))
-        return self._widen(self.donors.transform(capped).drop(DONOR))
+        return self.widen(self.donors.transform(capped).drop(DONOR))
 
-    def _widen(self, graded: DataFrame) -> DataFrame:
+    def widen(self, graded: DataFrame) -> DataFrame:
+        """Steps 3 and 4, for a panel that has been through the first two."""
         recipe = self.recipe
         table = self.bins.transform(_with_row_features(graded, recipe)).drop(f"{recipe.grade}_bin")
         table = _with_recent_features(table, recipe)
@@ -143,7 +144,7 @@ class PanelFeatures(StageEstimator):
     def fit_transform(self, panel: DataFrame) -> tuple[PanelFeaturesModel, DataFrame]:
         """The fitted recipe and the panel's feature table, sharing the work between them."""
         model, graded = self._learn(panel)
-        return model, model._widen(graded)
+        return model, model.widen(graded)
 
     def _fit(self, dataset: DataFrame) -> PanelFeaturesModel:
         return self._learn(dataset)[0]
@@ -158,13 +159,18 @@ class PanelFeatures(StageEstimator):
         ).fit(self._training_rows(capped))
         graded = partition_by(checkpoint(donors.transform(capped).drop(DONOR)), recipe.spec.entity)
 
+        def measure_fills() -> tuple[MedianImputerModel, MedianImputerModel]:
+            table = _from_later_rows(graded, recipe, recipe.measures)
+            own = MedianImputer(recipe.measures).fit(self._training_rows(table))
+            return own, self._history_fill(own.transform(table))
+
         binner = QuantileBinner(recipe.grade, recipe.grade_labels)
         bins, derived_fill, (measure_fill, history_fill) = concurrently(
             panel.sparkSession,
             [
                 lambda: binner.fit(self._training_rows(graded)),
                 lambda: self._derived_fill(graded),
-                lambda: self._measure_and_history_fills(graded),
+                measure_fills,
             ],
         )
         first_fill = MedianImputerModel(measure_fill.medians | derived_fill.medians)
@@ -174,29 +180,24 @@ class PanelFeatures(StageEstimator):
         return table if self.training is None else table.where(self.training)
 
     def _derived_fill(self, graded: DataFrame) -> MedianImputerModel:
+        """The medians of the columns that step 3 adds and that can be null."""
         table = _with_recent_features(_with_row_features(graded, self.recipe), self.recipe)
         gapped = [field.name for field in table.schema[len(graded.columns) :] if field.nullable]
         table = _from_later_rows(table, self.recipe, gapped)
         return MedianImputer(gapped).fit(self._training_rows(table))
 
-    def _measure_and_history_fills(
-        self, graded: DataFrame
-    ) -> tuple[MedianImputerModel, MedianImputerModel]:
-        """The history is computed on one row per measure, which keeps both plan and rows small."""
+    def _history_fill(self, filled: DataFrame) -> MedianImputerModel:
+        """The medians of step 4, from one row per measure, which keeps plan and rows small."""
         recipe = self.recipe
-        table = _from_later_rows(graded, recipe, recipe.measures)
-        measure_fill = MedianImputer(recipe.measures).fit(self._training_rows(table))
-        stacked = measure_fill.transform(table).select(
-            "*", F.posexplode(pack(recipe.measures)).alias(_MEASURE, _VALUE)
-        )
+        stacked = filled.select("*", F.posexplode(pack(recipe.measures)).alias(_MEASURE, _VALUE))
         per_measure = replace(recipe, spec=replace(recipe.spec, series=_MEASURE), measures=[_VALUE])
+        rows = self._training_rows(_with_history(stacked, per_measure))
         features = history.history_names(_VALUE)
-        found = exact_quantiles(
-            self._training_rows(_with_history(stacked, per_measure)), features, [0.5], _MEASURE
+        found = exact_quantiles(rows, features, [0.5], by=_MEASURE)
+        return MedianImputerModel(
+            {
+                name: found[slot, feature].values[0] if (slot, feature) in found else 0.0
+                for slot, measure in enumerate(recipe.measures)
+                for name, feature in zip(history.history_names(measure), features, strict=True)
+            }
         )
-        medians = {
-            name: found[slot, feature].values[0] if (slot, feature) in found else 0.0
-            for slot, measure in enumerate(recipe.measures)
-            for name, feature in zip(history.history_names(measure), features, strict=True)
-        }
-        return measure_fill, MedianImputerModel(medians)

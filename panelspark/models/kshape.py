@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelspark.batches import as_matrix, sum_over_batches
 from panelspark.functions.columns import double_literal
 from panelspark.functions.lottery import ticket
-from panelspark.runtime import checkpoint
+from panelspark.runtime import cached, checkpoint
 from panelspark.stages import FittedStage, StageEstimator
 
 
@@ -104,8 +104,11 @@ class KShape(StageEstimator):
         distinct = checkpoint(
             dataset.groupBy(F.col(self.column).alias("series")).agg(F.count("*").alias("n"))
         )
-        centroids = previous = self._starting_centroids(distinct)
-        length = centroids.shape[1]
+        with cached(distinct, eager=False):
+            return self._iterate(distinct, self._starting_centroids(distinct))
+
+    def _iterate(self, distinct: DataFrame, centroids: np.ndarray) -> KShapeModel:
+        previous, length = centroids, centroids.shape[1]
         for iteration in range(1, self.max_iterations + 1):
             summarize = partial(_summarize, centroids=centroids, previous=previous)
             sums = sum_over_batches(distinct, summarize, 1 + self.clusters * (length + 1) * length)

@@ -7,6 +7,7 @@ gradient and curvature for the slopes and period effects, which take one Newton
 follow MacKay's fixed-point update, which ends at their maximum-likelihood values.
 """
 
+import itertools
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from panelspark.functions.columns import double_literal, pack, quoted
 from panelspark.functions.numeric import sigmoid
 from panelspark.models.base import SCORE
 from panelspark.operators.profiling import period_rate
-from panelspark.runtime import checkpoint, collect_bounded, local_frame, materialize_lookup
+from panelspark.runtime import cached, checkpoint, collect_bounded, local_frame, materialize_lookup
 from panelspark.spec import PanelSpec
 from panelspark.stages import FittedStage, StageEstimator
 
@@ -205,15 +206,9 @@ class MixedLogit(StageEstimator):
 
         coefficients = np.zeros(len(self.inputs) + 1)
         coefficients[0] = math.log((positives + 0.5) / (rows - positives + 0.5))
-        estimates = _Estimates(coefficients, np.zeros(len(periods)), 1.0, 0.1)
-        size = len(coefficients) + len(periods)
-        iterations, converged, errors = 0, False, np.full(len(coefficients), np.nan)
-        while iterations < self.max_iterations and not converged:
-            summarize = partial(_summarize, estimates=estimates)
-            sums = sum_over_batches(histories, summarize, 2 + size + size * size)
-            previous, (estimates, errors) = estimates, _improve(estimates, sums)
-            change = np.abs(np.hstack(estimates) - np.hstack(previous)).max()
-            iterations, converged = iterations + 1, bool(change < self.tolerance)
+        start = _Estimates(coefficients, np.zeros(len(periods)), 1.0, 0.1)
+        with cached(histories, eager=False):
+            estimates, errors, iterations, converged = self._iterate(histories, start)
 
         intercept, *slopes = estimates.coefficients.tolist()
         period_type = dataset.schema[spec.time].dataType.simpleString()
@@ -236,6 +231,19 @@ class MixedLogit(StageEstimator):
             converged=converged,
         )
 
+    def _iterate(
+        self, histories: DataFrame, estimates: _Estimates
+    ) -> tuple[_Estimates, np.ndarray, int, bool]:
+        """The estimates, the coefficients' errors, the passes used, and if they sufficed."""
+        size = len(estimates.coefficients) + len(estimates.period_effects)
+        for iteration in itertools.count(1):
+            summarize = partial(_summarize, estimates=estimates)
+            sums = sum_over_batches(histories, summarize, 2 + size + size * size)
+            previous, (estimates, errors) = estimates, _improve(estimates, sums)
+            converged = np.abs(np.hstack(estimates) - np.hstack(previous)).max() < self.tolerance
+            if converged or iteration >= self.max_iterations:
+                return estimates, errors, iteration, bool(converged)
+
     def _histories(self, panel: DataFrame, periods: Sequence) -> DataFrame:
         """Per entity, ``cells``: for each of its rows the period's index, label, 1 and inputs."""
         calendar = F.lit(list(periods)).cast(f"array<{dict(panel.dtypes)[self.spec.time]}>")

@@ -1,6 +1,9 @@
 """The credit jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
 Jobs that write take an ``output_dir``, and most a ``run_id``. Without them they write to a new
-folder under ``spark.checkpoint.dir``. Where a result can be stated in SQL, a ``.sql`` file of the
-job's name lies beside its code; see :mod:`panelspark.plans.statements`.
+folder under ``spark.checkpoint.dir``. A stream stops once it has caught up, unless it is given an
+``interval`` such as ``"5 minutes"`` at which to keep polling.
+
+Where a result can be stated in SQL, a ``.sql`` file of the job's name lies beside its code; see
+:mod:`panelspark.plans.statements`.
 """

@@ -50,11 +50,11 @@ def run_quality_gate(
 
 
 def score_monitor_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Adds the scores that arrived since the last call to the stored daily figures per model."""
     folder = output_folder(spark, "score_monitor_stream", output_dir)
     figures = daily_figures(load_stream(spark, data_dir, "score_log"), APPLIED)
     table = KeyedTable(spark, f"{folder}/daily_figures", figures.schema, DAILY_KEYS)
-    monitor_stream(figures, table, folder).awaitTermination()
+    monitor_stream(figures, table, folder, interval).awaitTermination()
     return table.read()

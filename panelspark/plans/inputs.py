@@ -21,7 +21,7 @@ from panelspark.runtime import broadcast_if_small
 from panelspark.sources import files
 from panelspark.sources.tables import conform, read_csv, read_parquet, read_table
 from panelspark.sources.uploads import UploadFormat
-from panelspark.streaming.runner import arriving_rows
+from panelspark.streaming.runner import arriving_rows, stream_reader
 
 CATALOG = "catalog:"
 UPLOADS = UploadFormat(DECLARED_SCHEMA, required=[*KEYS, *MEASURES], spec=CREDIT)
@@ -61,7 +61,7 @@ def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A catalog or Parquet table as a stream of the rows that are added to it."""
     schema = TABLE_SCHEMAS[table]
     if name := _catalog_name(data_dir, table):
-        return conform(spark.readStream.table(name), schema, by="name").select(schema.names)
+        return conform(stream_reader(spark).table(name), schema, by="name").select(schema.names)
     return arriving_rows(spark, f"{data_dir}/{table}.parquet", schema)
 
 

@@ -52,11 +52,11 @@ def sorted_panel_export(
 
 
 def panel_upsert_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Brings the stored panel up to date with the loads that arrived since the last call."""
     folder = output_folder(spark, "panel_upsert_stream", output_dir)
     loads = load_stream(spark, data_dir, "client_months")
     table = KeyedTable(spark, f"{folder}/panel", loads.drop("loaded_at").schema, KEYS, "load_seq")
-    upsert_stream(loads, key_rules(), table, folder).awaitTermination()
+    upsert_stream(loads, key_rules(), table, folder, interval).awaitTermination()
     return table.read()

@@ -3,11 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from panelspark.sources.tables import nan_to_null
 
+MAX_BATCH_BYTES = 256 * 2**30
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
@@ -18,16 +20,16 @@ _STATE_SETTINGS = {
 }
 
 
-def arriving_rows(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches, so that a stop loses little work."""
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
+
+def arriving_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only if it is given as a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return nan_to_null(reader.parquet(f"{parent}{slash}{{{name}}}"))
+    return nan_to_null(stream_reader(spark).schema(schema).parquet(f"{parent}{slash}{{{name}}}"))
 
 
 def start_stream(

@@ -51,6 +51,20 @@ def test_stream_survives_shuffled_arrivals_and_a_stop(spark, odd_dir, tmp_path,
     assert_same_rows(job(spark, str(inputs), output), run_statement(name, odd_dir))
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_dir, tmp_path, monkeypatch):
+    rows = pq.read_table(Path(odd_dir, "client_months.parquet"))
+    arrivals = tmp_path / "client_months.parquet"
+    arrivals.mkdir()
+    for part in range(3):
+        pq.write_table(rows[part::3], arrivals / f"{part}.parquet")
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
+
+    panel = all_jobs()["panel_upsert_stream"](spark, str(tmp_path), str(tmp_path / "output"))
+
+    assert len(list((tmp_path / "output" / "quarantine").glob("batch_id=*"))) == 3
+    assert_same_rows(panel, run_statement("panel_upsert_stream", odd_dir))
+
+
 @pytest.mark.parametrize("name", ARRIVING_TABLES)
 def test_stream_without_arrivals_is_empty(spark, odd_dir, tmp_path, name):
     arrivals = f"{ARRIVING_TABLES[name][0]}.parquet"

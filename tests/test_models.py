@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelspark import PanelSpec
 from panelspark.functions.arrays import znormalize
-from panelspark.models.adaboost import DISCRETE, REAL, AdaBoost
+from panelspark.models.adaboost import DISCRETE, REAL, AdaBoost, AdaBoostModel
 from panelspark.models.bagging import balanced_forest, undersampled_ensemble
 from panelspark.models.base import assembler
 from panelspark.models.calibration import (
@@ -91,6 +91,22 @@ def test_boosted_stumps_learn_what_one_cannot_whether_or_not_weights_are_stored(
     assert_same_rows(stored, scored)
 
 
+@pytest.mark.parametrize("algorithm", [DISCRETE, REAL])
+def test_boosting_stops_at_a_perfect_tree(spark, algorithm):
+    rows = assembler(["id"]).transform(spark.range(10).selectExpr("id", "double(id > 6) AS label"))
+    assert len(AdaBoost(algorithm=algorithm).fit(rows).trees) == 1
+
+
+def test_hundreds_of_boosted_trees_add_up_their_votes(corner):
+    limits = np.linspace(0, 1, 300)
+    model = AdaBoostModel([[0, limit, -0.01, [1, limit, 0.0, 0.01]] for limit in limits.tolist()])
+    scored = model.transform(corner).drop("features").toPandas()
+    a, b = (scored[[name]].to_numpy() > limits for name in "ab")
+
+    votes = 0.01 * ((a & b).sum(axis=1) - (~a).sum(axis=1))
+    np.testing.assert_allclose(scored["score"], brute_force.sigmoid(2 * votes))
+
+
 @pytest.mark.parametrize("kind", ["separable", "narrow", "one_label"])
 def test_sigmoid_calibration_of_awkward_scores_equals_the_unpooled_fit(spark, kind):
     random = np.random.default_rng(5)
