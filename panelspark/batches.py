@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +42,15 @@ def grouped_columns(
     Rows are taken a large chunk at a time, so a group comes up again in every chunk that has it.
     """
     for chunk in _chunks(batches):
-        (groups, lists), start = chunk.sort_by(chunk.column_names[0]).columns, 0
-        for run in groups.value_counts():
-            rows = run["counts"].as_py()
-            flat = lists.slice(start, rows).combine_chunks().flatten()
-            values = flat.fill_null(0).to_numpy().reshape(rows, -1).T
-            known = flat.is_valid().to_numpy(zero_copy_only=False).reshape(rows, -1).T
-            for position in range(len(values)):
-                yield run["values"], position, values[position][known[position]]
-            start += rows
+        groups = chunk.column(0).combine_chunks().dictionary_encode("encode")
+        flat = pc.list_flatten(chunk.column(1))
+        cells = flat.fill_null(0).to_numpy().reshape(len(chunk), -1)
+        known = flat.is_valid().to_numpy().reshape(len(chunk), -1)
+        codes = groups.indices.to_numpy()
+        members = np.split(np.argsort(codes, kind="stable"), np.bincount(codes).cumsum()[:-1])
+        for group, rows in zip(groups.dictionary, members, strict=True):
+            for position, (values, is_known) in enumerate(zip(cells[rows].T, known[rows].T)):
+                yield group, position, values[is_known]
 
 
 def sum_over_batches(

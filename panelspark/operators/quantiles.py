@@ -27,8 +27,8 @@ from panelspark.runtime import collect_bounded, local_frame
 
 MAX_GATHERED = 250_000
 
-# What is left of a double without these bits is one of 32 cells per power of two.
-_COARSE_BITS = 47
+# What is left of a 32-bit float without these bits is one of 32 cells per power of two.
+_COARSE_BITS = 18
 _FINE_CELLS = 32_768
 
 # A column's values within one group, named by the group (None without groups) and the column.
@@ -87,21 +87,25 @@ def _map_cells(
     return packed.mapInArrow(run, f"grp {packed.dtypes[0][1]}, col long, before long, {fields}")
 
 
+def _part_numbers(cell: _Cell, values: np.ndarray) -> np.ndarray:
+    """Divides values by magnitude at first, and evenly once their range is known."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        if not cell.n:
+            return values.astype(np.float32).view(np.uint32) >> _COARSE_BITS
+        position = np.nan_to_num((values - cell.low) / (cell.high - cell.low))
+    # Both ends get a part of their own, so that even an infinite range is narrowed.
+    return position * _FINE_CELLS + (values > cell.low) + (values == cell.high)
+
+
 def _count_parts(cell: _Cell, values: np.ndarray) -> dict[str, np.ndarray]:
-    ascending = np.sort(values)
-    if cell.n:
-        parts = ((ascending - cell.low) / (cell.high - cell.low) * _FINE_CELLS).astype(np.int64)
-    else:
-        parts = ascending.astype(float).view(np.int64) >> _COARSE_BITS
-    starts = np.flatnonzero(np.diff(parts, prepend=parts[:1] - 1))
-    sizes = np.diff(starts, append=len(parts))
-    return {
-        "outside": np.full(len(starts), cell.total - cell.n),
-        "part": parts[starts],
-        "low": ascending[starts],
-        "high": ascending[starts + sizes - 1],
-        "n": sizes,
-    }
+    parts = _part_numbers(cell, values).astype(np.intp)
+    n = np.bincount(parts)
+    low, high = np.full(len(n), values.max()), np.full(len(n), values.min())
+    np.minimum.at(low, parts, values)
+    np.maximum.at(high, parts, values)
+    used = np.flatnonzero(n)
+    outside = np.full(len(used), cell.total - cell.n)
+    return {"outside": outside, "part": used, "low": low[used], "high": high[used], "n": n[used]}
 
 
 def _divide(
