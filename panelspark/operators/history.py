@@ -56,8 +56,10 @@ def _formula(span: _Span, column: int) -> str:
     """SQL for a statistic in terms of the helper columns that :func:`_add_spans` prepares."""
     values = [f"_value_{column}_{lag}" for lag in span.lags]
     n = f"({' + '.join(f'{value}_known' for value in values)})"
-    offsets = f"({' + '.join(f'{value}_offset' for value in values)})"
-    squares = f"({' + '.join(f'{value}_offset * {value}_offset' for value in values)})"
+    # The nearest value is either the origin itself or unknown, so its offset is always 0.
+    further = [f"{value}_offset" for value in values[1:]] or ["0D"]
+    offsets = f"({' + '.join(further)})"
+    squares = f"({' + '.join(f'{offset} * {offset}' for offset in further)})"
     total = f"{n} * _origin_{column} + {offsets}"
     return {
         "value": values[0],

@@ -45,7 +45,10 @@ def run_snapshots(
 def sorted_panel_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Exports the panel as CSV files that follow client and month order, with calendar columns."""
+    """Exports the panel as CSV files that follow client and month order, with calendar columns.
+
+    Spark numbers files with five digits, so their names sort in order for up to 100,000 of them.
+    """
     run = open_run(spark, "sorted_panel_export", output_dir, run_id)
     numbered = sort_with_index(load_panel(spark, data_dir), KEYS, "row_index")
     return write_csv(add_calendar_columns(numbered, MONTH), run.path("exports/panel"))
