@@ -44,6 +44,7 @@ CAUSAL = "causal"
 BACKFILL = "backfill"
 
 _POSITION_DECIMALS = 9
+_GROWTH = 20
 _MEASURE = "_measure"
 _VALUE = "_stacked"
 
@@ -157,7 +158,8 @@ class PanelFeatures(StageEstimator):
         donors = NearestDonorImputer(
             recipe.spec.entity, recipe.grade, recipe.grade_similarity, _POSITION_DECIMALS
         ).fit(self._training_rows(capped))
-        graded = partition_by(checkpoint(donors.transform(capped).drop(DONOR)), recipe.spec.entity)
+        stored = checkpoint(donors.transform(capped).drop(DONOR))
+        graded = partition_by(stored, recipe.spec.entity, _GROWTH)
 
         def measure_fills() -> tuple[MedianImputerModel, MedianImputerModel]:
             table = _from_later_rows(graded, recipe, recipe.measures)

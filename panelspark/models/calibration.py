@@ -27,7 +27,7 @@ from panelspark.operators.ordering import (
     with_range_bucket,
 )
 from panelspark.operators.smoothing import pool_outcomes
-from panelspark.runtime import checkpoint, concurrently, materialize_lookup
+from panelspark.runtime import checkpoint, materialize_lookup, run_fits
 from panelspark.stages import FittedStage, StageEstimator
 
 CALIBRATED = "calibrated"
@@ -197,4 +197,4 @@ class CrossFittedCalibration(Classifier):
             return CalibratedModel(model, calibrator, counts[1] / sum(counts))
 
         fits = [partial(calibrate, fold) for fold in split_folds(rows, self.folds)]
-        return AverageModel(concurrently(rows.sparkSession, fits))
+        return AverageModel(run_fits(rows, fits))

@@ -26,7 +26,7 @@ BUCKET = "_bucket"
 MAX_BROADCAST_EDGES = 4_000_000
 MAX_PARTITIONS = 1_000_000
 
-_EDGE_SAMPLE = 0.02
+_SAMPLED_PER_RANGE = 100
 # Ranges are hashed to tasks, which only evens out when there are enough of them.
 _LEAST_RANGES = 32
 _PARTITION_SHIFT = 33
@@ -61,21 +61,26 @@ def _range_count(df: DataFrame) -> int:
     return max(shuffle_partitions(df.sparkSession), _LEAST_RANGES)
 
 
-def _range_edges(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Edges from a sample. They only decide how work is shared, never a result."""
-    sample = df.select(*by, *columns).sample(_EDGE_SAMPLE, seed=0)
-    return summarize_columns(sample, columns, by, _edges=even_edges("{x}", _range_count(df)))
+def _range_edges(df: DataFrame, rows: int, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Edges from a sample whose size depends on the number of ranges, not on that of ``rows``.
+
+    They only decide how work is shared, never a result.
+    """
+    ranges = _range_count(df)
+    fraction = min(1.0, _SAMPLED_PER_RANGE * ranges / max(rows, 1))
+    sample = df.select(*by, *columns).sample(fraction, seed=0).repartition(1)
+    return summarize_columns(sample, columns, by, _edges=even_edges("{x}", ranges))
 
 
-def column_edges(df: DataFrame, columns: Sequence[str]) -> list[list[float]]:
-    """Per column, edges that cut it into even ranges, at least one per shuffle partition."""
-    return [edges or [] for _, edges in sorted(_range_edges(df, columns, []).collect())]
+def column_edges(df: DataFrame, rows: int, columns: Sequence[str]) -> list[list[float]]:
+    """Per column, edges that cut its ``rows`` into even ranges, one or more per partition."""
+    return [edges or [] for _, edges in sorted(_range_edges(df, rows, columns, []).collect())]
 
 
 def with_range_bucket(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Adds the group's range that ``value`` falls in. Equal values share one; higher go higher."""
+    """Adds the group's range that ``value`` falls in. Equal values share a range."""
     ranges = _range_count(df)
-    edges = _range_edges(df, [value], by).drop(SERIES)
+    edges = _range_edges(df, df.count(), [value], by).drop(SERIES)
     joined = with_group_values(df, materialize_lookup(edges, MAX_BROADCAST_EDGES // ranges), by)
     return count_edges_below(joined, "_edges", value, BUCKET, ranges - 1).drop("_edges")
 

@@ -39,7 +39,7 @@ from panelspark.operators.sampling import (
 )
 from panelspark.plans.inputs import load_labelled_panel
 from panelspark.plans.training.families import APPLICANT_WEIGHT, FOLDS
-from panelspark.runtime import cached, checkpoint, concurrently
+from panelspark.runtime import cached, checkpoint, concurrently, run_fits
 from panelspark.sources.artifacts import open_run
 from panelspark.sources.registry import load_model, save_model
 
@@ -59,7 +59,7 @@ def _fit_all(
     preprocessor = fit_preprocessor(train, features)
     matrix = training_matrix(preprocessor.transform(train), APPLIED, *KEYS)
     with cached(matrix, eager=False) as rows:
-        models = concurrently(train.sparkSession, [partial(one.fit, rows) for one in classifiers])
+        models = run_fits(rows, [partial(one.fit, rows) for one in classifiers])
     return [PipelineModel([*preprocessor.stages, model]) for model in models]
 
 

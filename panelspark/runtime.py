@@ -81,27 +81,35 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def fills_cluster(stored: DataFrame) -> bool:
+    """Whether a single job on a stored or cached table already keeps all cores busy."""
+    return stored.rdd.getNumPartitions() > 2 * _cores(stored)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Gives every core a share of a scan that has too few splits; large scans pass unchanged."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(_cores(scan)) if scan.rdd.getNumPartitions() < _cores(scan) else scan
 
 
-def partition_by(stored: DataFrame, key: str) -> DataFrame:
-    """Partitions a stored table for work that is heavy per row.
+def partition_by(stored: DataFrame, key: str, growth: int = 1) -> DataFrame:
+    """Partitions a stored table for work that is heavy per row or widens rows ``growth``-fold.
 
-    Adaptive execution sizes tasks by their input, and would leave cores idle for a narrow table.
+    Adaptive execution sizes tasks by their narrow input. That would leave cores idle on a small
+    table, and give oversized output partitions on a large one.
     """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(max(stored.rdd.getNumPartitions(), cores), key)
+    partitions = stored.rdd.getNumPartitions() * growth if fills_cluster(stored) else _cores(stored)
+    return stored.repartition(partitions, key)
 
 
 def share_cores(stored: DataFrame, jobs: int) -> DataFrame:
     """Fewer tasks for a small table that so many jobs read at once; large tables pass unchanged."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() > 2 * cores:
+    if fills_cluster(stored):
         return stored
-    return stored.coalesce(math.ceil(2 * cores / min(jobs, MAX_CONCURRENT_JOBS)))
+    return stored.coalesce(math.ceil(2 * _cores(stored) / min(jobs, MAX_CONCURRENT_JOBS)))
 
 
 def local_frame(
@@ -140,3 +148,13 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+def run_fits(stored: DataFrame, fits: Iterable[Callable[[], T]]) -> list[T]:
+    """Runs model fits on a table side by side, or one by one if the table fills the cluster.
+
+    Each running fit caches its own copy of the rows, which only idle cores are worth.
+    """
+    if fills_cluster(stored):
+        return [fit() for fit in fits]
+    return concurrently(stored.sparkSession, fits)

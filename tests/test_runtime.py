@@ -1,3 +1,4 @@
+import threading
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,6 +12,8 @@ from panelspark.runtime import (
     collect_bounded,
     concurrently,
     materialize_lookup,
+    partition_by,
+    run_fits,
     shared_folder,
 )
 from tests.comparison import assert_same_rows
@@ -51,6 +54,20 @@ def test_concurrent_actions_keep_their_order_and_pass_on_failures(spark):
         concurrently(spark, [spark.range(1).count, lambda: 1 / 0])
 
 
+@pytest.mark.parametrize(("partitions_per_core", "one_by_one"), [(1, False), (3, True)])
+def test_fits_overlap_only_on_a_small_table(spark, partitions_per_core, one_by_one):
+    rows = spark.range(0, 99, 1, partitions_per_core * spark.sparkContext.defaultParallelism)
+    threads = run_fits(rows, [threading.current_thread] * 2)
+    assert (set(threads) == {threading.current_thread()}) == one_by_one
+
+
+@pytest.mark.parametrize(("before", "after"), [(1, 1), (3, 15)])
+def test_only_a_large_table_gets_more_partitions_for_wider_rows(spark, before, after):
+    cores = spark.sparkContext.defaultParallelism
+    partitioned = partition_by(spark.range(0, 99, 1, before * cores), "id", growth=5)
+    assert partitioned.rdd.getNumPartitions() == after * cores
+
+
 @pytest.mark.parametrize("partitions", [2, 70])
 def test_batch_sums_are_the_same_on_few_and_many_tasks(spark, partitions):
     def count_and_sum(batch: pa.RecordBatch) -> np.ndarray:
