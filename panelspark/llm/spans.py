@@ -39,8 +39,8 @@ class SpanRules:
 
     sentences: int = 3
     min_words: int = 20
-    run_on_words: int = 20
-    part_words: int = 6
+    run_on_words: int = 16
+    part_words: int = 5
 
 
 def _sentence_bounds(words: Words, hashes: np.ndarray, rules: SpanRules) -> np.ndarray:
