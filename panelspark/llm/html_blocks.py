@@ -18,6 +18,7 @@ _BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
+_PART_TAGS = frozenset("blockquote dl ol section ul".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
@@ -52,7 +53,7 @@ class _Element:
     depth: int = 0
     box: "_Element | None" = None
     marks: frozenset[str] = frozenset()
-    is_landmark: bool = False
+    landmark: str | None = None
     unread: bool = False
     in_link: bool = False
     prose: int = 0
@@ -102,7 +103,8 @@ class _BlockReader(HTMLParser):
         element = self.current = _Element(tag, parent, parent.depth + 1)
         element.box = element if tag in _BLOCK_TAGS else parent.box
         element.in_link = parent.in_link or (tag == "a" and "href" in given)
-        element.is_landmark = tag in ("article", "main") or given.get("role") in ("article", "main")
+        if (role := given.get("role", tag)) in ("article", "main"):
+            element.landmark = role
         element.marks = _FURNITURE_TAGS & {tag}
         if names := " ".join(given[name] for name in ("class", "id", "role") if name in given):
             element.marks |= _FURNITURE_WORDS & set(map(str.lower, _NAME_WORD.findall(names)))
@@ -153,27 +155,38 @@ def _is_furniture(element: _Element, page_prose: int) -> bool:
     return not (element.holds_title and 2 * element.prose > page_prose)
 
 
+def _main_element(elements: list[_Element], blocks: list[_Block]) -> _Element:
+    """The marked article unless it is a mere teaser, or else the element with the most prose.
+
+    Paragraphs vote for their container, and half as much for the one above it. Votes count double
+    where the title is.
+    """
+    root, lines = elements[0], Counter(block.box for block in blocks)
+    for block in (block for block in blocks if block.box.zone != FURNITURE):
+        box, prose = block.box, block.chars - block.link_chars
+        holds_paragraphs = box.landmark or (lines[box] > 1 and box.tag != "p")
+        container = box if holds_paragraphs else box.parent or root
+        if container.tag in _PART_TAGS:
+            container = container.parent
+        container.near_prose += prose
+        (container.parent or root).near_prose += prose / 2
+    densest = max(reversed(elements), key=lambda one: one.near_prose * (1 + one.holds_title))
+    articles = (one for one in elements if one.landmark == "article" and one.zone != FURNITURE)
+    article = max(articles, key=lambda one: (one.holds_title, one.prose), default=densest)
+    return article if article.holds_title or 2 * article.prose > densest.near_prose else densest
+
+
 def _assign_zones(elements: list[_Element], blocks: list[_Block]) -> None:
     root, *inner = elements
     for element in inner:
         if element.parent.zone == FURNITURE or _is_furniture(element, root.prose):
             element.zone = FURNITURE
         else:
-            element.zone = ARTICLE if element.is_landmark else element.parent.zone
-
-    # Paragraphs vote for their container, and half as much for the one above it.
-    for block in (block for block in blocks if block.box.zone != FURNITURE):
-        container = block.box if block.box.is_landmark else block.box.parent or root
-        container.near_prose += block.chars - block.link_chars
-        (container.parent or root).near_prose += (block.chars - block.link_chars) / 2
-    densest = max(elements, key=lambda element: element.near_prose * (1 + element.holds_title))
-    if marked := [element for element in inner if element.zone == ARTICLE and element.prose]:
-        densest = max(marked, key=lambda element: element.near_prose)
-        while not densest.is_landmark:
-            densest = densest.parent
-    inside, outside = (ARTICLE, OUTSIDE) if marked else (DENSEST, UNMARKED)
+            element.zone = ARTICLE if element.landmark else element.parent.zone
+    main = _main_element(elements, blocks)
+    inside, outside = (ARTICLE, OUTSIDE) if main.zone == ARTICLE else (DENSEST, UNMARKED)
     for element in (element for element in elements if element.zone != FURNITURE):
-        within = element is densest or (element is not root and element.parent.zone == inside)
+        within = element is main or (element is not root and element.parent.zone == inside)
         element.zone = inside if within else outside
 
 
