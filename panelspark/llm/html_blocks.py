@@ -43,6 +43,8 @@ _FURNITURE_WORDS = frozenset(
     subscribe toolbar topbar widget""".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -205,8 +207,10 @@ def read_blocks(html: str | None) -> list[tuple[str, str, str, float, int, int |
     block before it, and the number of the last earlier block under the same parent.
     """
     reader = _BlockReader()
-    reader.feed(html or "")
-    reader.close()
+    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
+    # Browsers drop markup that the page's end cuts off, where the parser would make it text.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     blocks = [block for block in reader.blocks if block.chars]
     _weigh(reader.elements, blocks)
     _assign_zones(reader.elements, blocks)

@@ -70,6 +70,9 @@ LAYOUTS = {
         "<script>'</p>'</script><!-- x --><span hidden>y</span><![odd[ z ]]></article>",
         "A&B <i> bold!",
     ),
+    "cut off in a tag": (f"<article>{STORY}" + "<a href " * 50_000, TEXT),
+    "cut off in a comment": (f"<article>{STORY}<!-- <p>{CHATTER}", TEXT),
+    "odd references": (f"<p>A &#{'9' * 5000}; &#xD800; 1 < 2 &amp", "A \ufffd \ufffd 1 < 2 &"),
     "plain text": ("Just a sentence.", "Just a sentence."),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{CHATTER}</footer>", ""),
     "deep": ("<div>" * 20_000 + FIRST + "</span>" * 20_000, FIRST),
@@ -126,7 +129,8 @@ def test_texts_of_the_pages_are_their_articles_also_without_the_marks(spark, sam
         unmarked.append((page["page_id"], plain))
     classifier = fit_block_classifier(load(spark, sample_dir, "pages").where("page_id % 2 = 0"))
     held_out = local_frame(spark, unmarked, PAGES).where("page_id % 2 = 1")
-    right = [r.text == articles[r.page_id] for r in extract_main_text(held_out, classifier).collect()]
+    found = extract_main_text(held_out, classifier).collect()
+    right = [row.text == articles[row.page_id] for row in found]
 
     assert dict(page_texts(spark, sample_dir).select("page_id", "text").collect()) == articles
     assert sum(right) > 0.9 * len(right)
