@@ -104,6 +104,18 @@ TABLE_SCHEMAS = {
     ),
 }
 
+# The evenly spread numbers by which the scan of a database table is divided.
+SCAN_COLUMNS = {
+    "client_months": "load_seq",
+    "application_export": "row_nr",
+    "activity_export": "row_nr",
+    "upload_files": "upload_id",
+    "score_log": "score_id",
+    "run_metrics": "entry_id",
+    "model_weights": "weight",
+    "events": "event_id",
+}
+
 
 def has_usable_key() -> Column:
     """True for rows that name a client and a real month."""

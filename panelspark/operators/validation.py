@@ -1,10 +1,11 @@
 """Checks of a table's schema, rows and keys."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from panelspark.functions.columns import quoted
 from panelspark.functions.periods import is_real_month
@@ -18,6 +19,47 @@ class SchemaMismatch(ValueError):
     """A table lacks declared columns, or has them with other types."""
 
 
+class Cast(NamedTuple):
+    """SQL for a column in its declared type, and for whether that loses nothing of a value."""
+
+    typed: str
+    fits: str
+
+
+def _known_value(field: StructField) -> str:
+    """SQL for a column with null for NaN, and for a text that stands for a missing number."""
+    column, kind = quoted(field.name), field.dataType.simpleString()
+    if kind == "string":
+        return f"if(trim({column}) IN ('', 'NaN'), NULL, {column})"
+    return f"nanvl({column}, NULL)" if kind in ("float", "double") else column
+
+
+def _cast(found: StructField, declared: StructField) -> Cast:
+    kind = declared.dataType
+    value = quoted(found.name) if isinstance(kind, StringType) else _known_value(found)
+    exact = value
+    if isinstance(kind, IntegralType) and not isinstance(found.dataType, IntegralType):
+        # A plain cast would refuse the text 12.0 and cut the number 12.5.
+        number = f"try_cast({value} AS decimal(38, 18))"
+        exact = f"if({number} % 1 = 0, {number}, NULL)"
+    typed = f"try_cast({exact} AS {kind.simpleString()})"
+    return Cast(typed, f"{value} IS NULL OR {typed} IS NOT NULL")
+
+
+def needed_casts(df: DataFrame, schema: StructType) -> dict[str, Cast]:
+    """A cast for each declared column that ``df`` has with another type."""
+    return {
+        found.name: _cast(found, schema[found.name])
+        for found in df.schema
+        if found.name in schema.names and found.dataType != schema[found.name].dataType
+    }
+
+
+def type_rules(df: DataFrame, schema: StructType) -> Rules:
+    """That each value fits its declared type, under the reason ``bad_<column>``."""
+    return {f"bad_{name}": F.expr(cast.fits) for name, cast in needed_casts(df, schema).items()}
+
+
 def require_schema(df: DataFrame, schema: StructType) -> None:
     """Fails, naming every offending column, unless all declared columns have their types."""
     found = dict(df.dtypes)
@@ -38,7 +80,7 @@ def schema_report(df: DataFrame, schema: StructType) -> DataFrame:
     ``n_missing`` counts nulls and ``n_uncastable`` the values that the declared type cannot hold.
     """
     declared = {field.name: field.dataType.simpleString() for field in schema}
-    found = dict(df.dtypes)
+    found, casts = dict(df.dtypes), needed_casts(df, schema)
 
     def describe(name: str) -> Column:
         missing = uncastable = "bigint(NULL)"
@@ -48,9 +90,9 @@ def schema_report(df: DataFrame, schema: StructType) -> DataFrame:
             status = "extra"
         else:
             status = "ok" if found[name] == declared[name] else "other_type"
-            missing = f"count_if({quoted(name)} IS NULL)"
-            cast = f"try_cast({quoted(name)} AS {declared[name]})"
-            uncastable = f"count({quoted(name)}) - count({cast})"
+            typed, fits = casts.get(name, Cast(quoted(name), "true"))
+            missing = f"count_if(({fits}) AND {typed} IS NULL)"
+            uncastable = f"count_if(NOT ({fits}))"
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(status).alias("status"),

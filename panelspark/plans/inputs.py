@@ -1,7 +1,8 @@
 """The input tables of the credit jobs.
 
 A job's ``data_dir`` is a folder with ``<table>.parquet`` or ``<table>.csv`` for each table, each a
-file or a folder of files. ``catalog:<database>`` names a database of Spark's catalog instead.
+file or a folder of files. ``catalog:<database>`` names a database of Spark's catalog instead, and a
+JDBC URL an outside database.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,19 @@ from panelspark.credit import (
     DECLARED_SCHEMA,
     KEYS,
     MEASURES,
+    SCAN_COLUMNS,
     TABLE_SCHEMAS,
     has_usable_key,
 )
 from panelspark.operators.panel import labelled, latest_rows
 from panelspark.runtime import broadcast_if_small
 from panelspark.sources import files
-from panelspark.sources.tables import conform, read_csv, read_parquet, read_table
+from panelspark.sources.tables import conform, infer_types, key_range, read_csv, read_table
 from panelspark.sources.uploads import UploadFormat
 from panelspark.streaming.runner import arriving_rows, stream_reader
 
 CATALOG = "catalog:"
+DATABASE = "jdbc:"
 UPLOADS = UploadFormat(DECLARED_SCHEMA, required=[*KEYS, *MEASURES], spec=CREDIT)
 
 
@@ -33,28 +36,45 @@ def _catalog_name(data_dir: str, table: str) -> str | None:
 
 def _csv_path(spark: SparkSession, data_dir: str, table: str) -> str | None:
     """The table's CSV files, unless it has none or also exists as Parquet."""
+    if data_dir.startswith((CATALOG, DATABASE)):
+        return None
     path = f"{data_dir}/{table}"
     only_csv = not files.exists(spark, f"{path}.parquet") and files.exists(spark, f"{path}.csv")
     return f"{path}.csv" if only_csv else None
 
 
-def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with its declared schema, and with null for NaN."""
-    schema = TABLE_SCHEMAS[table]
+def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table just as its source gives it. The columns of CSV files are text."""
     if name := _catalog_name(data_dir, table):
-        return conform(read_table(spark, name), schema, by="name").select(schema.names)
+        return read_table(spark, name)
+    if data_dir.startswith(DATABASE):
+        column = SCAN_COLUMNS.get(table, CLIENT)
+        split = key_range(spark, data_dir, table, column, spark.sparkContext.defaultParallelism)
+        return read_table(spark, table, data_dir, split)
     if path := _csv_path(spark, data_dir, table):
-        return read_csv(spark, path, schema)
-    return read_parquet(spark, f"{data_dir}/{table}.parquet", schema)
+        return read_csv(spark, path)
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
+def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table with its declared schema, and with null for NaN.
+
+    Columns are found by name. One that is absent, or has a value of another type, fails the job.
+    """
+    schema = TABLE_SCHEMAS[table]
+    return conform(_scan(spark, data_dir, table), schema, by="name").selectExpr(schema.names)
 
 
 def load_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with whatever columns and types it has, for jobs that bind or check its schema."""
-    if name := _catalog_name(data_dir, table):
-        return read_table(spark, name)
-    if path := _csv_path(spark, data_dir, table):
-        return read_csv(spark, path, TABLE_SCHEMAS.get(table))
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """A table with whatever columns and types it has, for jobs that bind or check its schema.
+
+    Names are in lower case. A CSV column counts as having its declared type if all its values do.
+    """
+    stored = _scan(spark, data_dir, table)
+    named = stored.toDF(*map(str.lower, stored.columns))
+    if _csv_path(spark, data_dir, table):
+        return infer_types(named, TABLE_SCHEMAS.get(table, DECLARED_SCHEMA))
+    return named
 
 
 def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

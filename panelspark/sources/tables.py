@@ -4,9 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark.functions.columns import quoted, with_expressions
+from panelspark.operators.validation import SchemaMismatch, needed_casts
 
 # Spark's default pattern would cut timestamps to milliseconds.
 _CSV_OPTIONS = {
@@ -37,33 +39,47 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def conform(df: DataFrame, schema: StructType, by: str = "position") -> DataFrame:
-    """Gives source columns their declared names and types, matched by ``position`` or ``name``.
+def bind(df: DataFrame, schema: StructType, by: str = "position") -> DataFrame:
+    """Gives source columns their declared names, by ``position`` or by ``name`` in any case.
 
-    Further columns follow under their own names. NaN, and any value that the declared type cannot
-    hold, becomes null.
+    Further columns follow under their own names. No value changes.
     """
     if by == "position":
         if len(df.columns) < len(schema):
-            raise ValueError(f"expected at least {len(schema)} columns, found {len(df.columns)}")
-        bound = df.toDF(*schema.names, *df.columns[len(schema) :])
-    elif by == "name":
-        declared = {name.lower(): name for name in schema.names}
-        bound = df.toDF(*(declared.get(name.lower(), name) for name in df.columns))
-        if absent := [name for name in schema.names if name not in bound.columns]:
-            raise ValueError(f"declared columns are absent: {', '.join(absent)}")
-    else:
+            raise SchemaMismatch(f"expected at least {len(schema)} columns, not {len(df.columns)}")
+        return df.toDF(*schema.names, *df.columns[len(schema) :])
+    if by != "name":
         raise ValueError(f"columns are matched by 'position' or 'name', not {by!r}")
-    typed = [
-        f"try_cast({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-        for field in schema
-    ]
-    further = [quoted(name) for name in bound.columns if name not in schema.names]
-    return nan_to_null(bound.selectExpr(*typed, *further))
+    declared = {name.lower(): name for name in schema.names}
+    named = df.toDF(*(declared.get(name.lower(), name) for name in df.columns))
+    if absent := [name for name in schema.names if name not in named.columns]:
+        raise SchemaMismatch(f"declared columns are absent: {', '.join(absent)}")
+    return named.selectExpr(*map(quoted, dict.fromkeys([*schema.names, *named.columns])))
+
+
+def conform(df: DataFrame, schema: StructType, by: str = "position") -> DataFrame:
+    """:func:`bind` followed by a cast to the declared types, with null for NaN.
+
+    Reading a value that its type cannot hold fails and names the column. To set such rows aside
+    instead, quarantine them by :func:`~panelspark.operators.validation.type_rules` first.
+    """
+    bound = bind(df, schema, by)
+    checked = {
+        name: F.when(F.expr(cast.fits), F.expr(cast.typed)).otherwise(
+            F.raise_error(F.concat(F.lit(f"column {name} cannot hold "), quoted(name)))
+        )
+        for name, cast in needed_casts(bound, schema).items()
+    }
+    return nan_to_null(bound.withColumns(checked) if checked else bound)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return nan_to_null(spark.read.schema(schema).parquet(path))
+def infer_types(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Gives a text column its declared type if that holds all its values, and else leaves it."""
+    casts = needed_casts(texts, schema)
+    misfits = [f"count_if(NOT ({cast.fits}))" for cast in casts.values()]
+    counts = texts.selectExpr(*misfits).first() if casts else ()
+    fitting = (name for name, count in zip(casts, counts, strict=True) if not count)
+    return with_expressions(texts, {name: casts[name].typed for name in fitting})
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -80,8 +96,12 @@ def write_features(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Reads CSV files with a header, binding ``schema`` by position. Without one, all is text."""
-    return nan_to_null(spark.read.options(**_CSV_OPTIONS).csv(path, schema=schema))
+    """Reads CSV files that share one header: as text, or as ``schema`` if that is their header.
+
+    Another header, a line of another length or a value of another type fails the scan.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
+    return nan_to_null(reader.csv(path, schema=schema))
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
@@ -103,6 +123,17 @@ def jdbc_options(url: str, table: str, split: KeyRange) -> dict[str, str]:
     }
 
 
+def _read_jdbc(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    return spark.read.format("jdbc").options(**options).load()
+
+
+def key_range(spark: SparkSession, url: str, table: str, column: str, partitions: int) -> KeyRange:
+    """Asks a database for the bounds of a numeric column."""
+    query = f"SELECT min({column}) AS lowest, max({column}) AS highest FROM {table}"
+    lowest, highest = _read_jdbc(spark, {"url": url, "query": query}).first()
+    return KeyRange(column, int(lowest or 0), int(highest or 0), partitions)
+
+
 def read_table(
     spark: SparkSession,
     table: str,
@@ -114,12 +145,11 @@ def read_table(
 
     A database scan needs a ``split``, or the whole table would pass through one connection.
     """
-    reader = spark.read.options(**(options or {}))
     if url is None:
-        return reader.table(table)
+        return spark.read.options(**(options or {})).table(table)
     if split is None:
         raise ValueError("a database scan needs a key range to divide it")
-    return reader.format("jdbc").options(**jdbc_options(url, table, split)).load()
+    return _read_jdbc(spark, {**(options or {}), **jdbc_options(url, table, split)})
 
 
 def save_table(df: DataFrame, name: str, schema: StructType, path: str | None = None) -> DataFrame:

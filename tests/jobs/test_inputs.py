@@ -1,12 +1,17 @@
-"""Jobs read their tables from Parquet, CSV or the catalog alike."""
+"""Jobs read their tables from Parquet, CSV, the catalog or a database, and notice wrong ones."""
 
+import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from panelspark.credit import CLIENT, CREDIT
 from panelspark.operators.joins import entities
+from panelspark.operators.validation import SchemaMismatch
 from panelspark.plans import inputs
 from panelspark.plans.catalog import all_jobs
-from panelspark.sources.tables import write_csv
+from panelspark.sources import tables
+from panelspark.sources.tables import write_csv, write_parquet
 from tests.comparison import assert_same_rows, run_statement
 
 TABLES = ["client_months", "application_export", "activity_export"]
@@ -38,6 +43,92 @@ def test_tables_may_be_in_the_catalog(spark, odd_dir, database, name):
     assert_same_rows(all_jobs()[name](spark, database), run_statement(name, odd_dir))
 
 
+def test_a_database_is_scanned_in_ranges_of_a_key(spark, odd_dir, monkeypatch):
+    # The address is made up for the test, and Spark's reader is replaced: nothing connects to it.
+    url, scans = "jdbc:postgresql://database.invalid/bank", []
+    stored = inputs.load_as_stored(spark, odd_dir, "client_months")
+
+    def answer(_, options):
+        if "query" in options:
+            return spark.sql(options["query"].replace("client_months", "{rows}"), rows=stored)
+        scans.append(options)
+        return stored.toDF(*map(str.upper, stored.columns))
+
+    monkeypatch.setattr(tables, "_read_jdbc", answer)
+    assert_same_rows(all_jobs()["null_profile"](spark, url), run_statement("null_profile", odd_dir))
+
+    bounds = map(str, stored.agg(F.min("load_seq"), F.max("load_seq")).first())
+    asked = ["url", "dbtable", "partitionColumn", "lowerBound", "upperBound"]
+    assert [scans[0][name] for name in asked] == [url, "client_months", "load_seq", *bounds]
+
+
+@pytest.fixture(params=["csv", "parquet"])
+def altered(request, spark, odd_dir, tmp_path):
+    """Stores a changed copy of a table, and gives its folder."""
+
+    def store(change, table="client_months") -> str:
+        write = write_csv if request.param == "csv" else write_parquet
+        write(change(inputs.load(spark, odd_dir, table)), f"{tmp_path}/{table}.{request.param}")
+        return str(tmp_path)
+
+    return store
+
+
+def mistyped(where: str):
+    """Puts a made-up amount that is no number into some rows."""
+    amount = F.expr(f"if({where}, '12k', string(min_balance))")
+    return lambda rows: rows.withColumn("min_balance", amount)
+
+
+def reported_balance(spark, data_dir):
+    report = all_jobs()["warehouse_schema_report"](spark, data_dir)
+    faults = report.where("status NOT IN ('ok', 'extra')")
+    return faults.select("column_name", "status", "n_uncastable").collect()
+
+
+def test_an_absent_column_is_named(spark, altered):
+    folder = altered(lambda rows: rows.drop("min_balance"))
+
+    assert reported_balance(spark, folder) == [("min_balance", "absent", None)]
+    for name in ("validation_stage", "training_run", "null_profile"):
+        with pytest.raises(SchemaMismatch, match="min_balance"):
+            all_jobs()[name](spark, folder)
+    with pytest.raises(SchemaMismatch, match="at least 12 columns"):
+        all_jobs()["ingestion_stage"](spark, altered(lambda rows: rows.select(rows.columns[:11])))
+    with pytest.raises(SchemaMismatch, match="row_nr"):
+        all_jobs()["merge_exports"](spark, altered(lambda rows: rows.drop("row_nr"), TABLES[1]))
+
+
+def test_reordered_columns_are_found_by_name(spark, odd_dir, altered):
+    folder = altered(lambda rows: rows.select(rows.columns[::-1]))
+
+    assert reported_balance(spark, folder) == []
+    assert_same_rows(inputs.load_panel(spark, folder), run_statement("current_panel", odd_dir))
+
+
+def test_a_mistyped_column_is_named(spark, odd_dir, altered):
+    folder, rows = altered(mistyped("true")), run_statement("stored_rows", odd_dir).num_rows
+
+    assert reported_balance(spark, folder) == [("min_balance", "other_type", rows)]
+    for name in ("validation_stage", "training_run", "ingestion_stage", "null_profile"):
+        with pytest.raises((SchemaMismatch, PySparkException), match="min_balance"):
+            all_jobs()[name](spark, folder).collect()
+
+
+@pytest.mark.parametrize("altered", ["csv"], indirect=True)
+def test_training_keeps_stray_mistyped_values_in_snapshot_and_quarantine(spark, altered, tmp_path):
+    folder = altered(mistyped(f"{CLIENT} = 3"))
+    stump = {"random_forest": {"trees": [1], "depth": [1]}}
+    predictions = all_jobs()["training_run"](spark, folder, folder, "a", stump)
+    snapshot, invalid = (
+        pd.read_parquet(tmp_path / "run_id=a" / name).query("min_balance == '12k'")
+        for name in ("ingestion/snapshot", "validation/invalid")
+    )
+
+    assert len(snapshot) == len(invalid) and set(invalid["reason"]) == {"bad_min_balance"}
+    assert predictions.where(f"{CLIENT} = 3").isEmpty() and not predictions.isEmpty()
+
+
 def test_a_list_of_clients_too_long_to_broadcast_gives_the_same_rows(spark, odd_dir, monkeypatch):
     rows = inputs.load(spark, odd_dir, "client_months")
     clients = entities(rows, CREDIT).where(f"{CLIENT} < 12")
