@@ -33,6 +33,8 @@ from panelspark.stages import FittedStage, StageEstimator
 CALIBRATED = "calibrated"
 
 _NEWTON_STEPS = 100
+# Each level of an isotonic fit merges 32 neighbouring ranges.
+_MERGED_BITS = 5
 
 
 def _fit_sigmoid(cells: pd.DataFrame) -> tuple[float, float]:
@@ -136,27 +138,32 @@ class IsotonicCalibratorModel(FittedStage):
 class IsotonicCalibrator(StageEstimator):
     """The least-squares non-decreasing curve, linear between fitted scores and flat beyond them.
 
-    Adjacent violators may be pooled in any order. Each range of scores is therefore pooled on its
-    own, and only the few blocks that remain of a group meet in one task. All groups are fitted in
-    the same job, which MLlib's ``IsotonicRegression`` cannot do.
+    Adjacent violators may be pooled in any order. The scores are therefore cut into ranges of about
+    ``range_rows``, each range is pooled on its own, and what remains of neighbouring ranges is
+    pooled level by level. All groups are fitted in the same job, which MLlib cannot do.
     """
 
     label: str = LABEL
     by: Sequence[str] = ()
+    range_rows: int = 4_000_000
 
     def _fit(self, dataset: DataFrame) -> IsotonicCalibratorModel:
-        ranged = with_range_bucket(dataset, self.by, SCORE)
+        ranged, ranges = with_range_bucket(dataset, self.by, SCORE, self.range_rows)
         blocks = (
             ranged.groupBy(*self.by, BUCKET, F.col(SCORE).alias("low"))
             .agg(F.count("*").alias("n"), F.count_if(F.col(self.label) == 1).alias("positives"))
             .withColumn("high", F.col("low"))
         )
         schema = blocks.schema.toNullable()
-        pooled = blocks.groupBy(*self.by, BUCKET).applyInArrow(_pool_violators, schema)
-        merged = pooled.withColumn(BUCKET, F.lit(0)).groupBy(*self.by, BUCKET)
+
+        def pool(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.by, BUCKET).applyInArrow(_pool_violators, schema)
+
+        blocks = pool(blocks)
+        for _ in range(0, (ranges - 1).bit_length(), _MERGED_BITS):
+            blocks = pool(blocks.withColumn(BUCKET, F.shiftright(BUCKET, _MERGED_BITS)))
         curves = checkpoint(
-            merged.applyInArrow(_pool_violators, schema)
-            .withColumn("knot", F.explode(F.array_distinct(F.array("low", "high"))))
+            blocks.withColumn("knot", F.explode(F.array_distinct(F.array("low", "high"))))
             .groupBy(*self.by)
             .agg(F.expr("sort_array(collect_list(struct(knot, positives / n AS level))) AS curve"))
             .select(*self.by, F.expr("curve.knot AS _knots"), F.expr("curve.level AS _levels"))

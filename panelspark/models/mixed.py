@@ -24,17 +24,17 @@ from panelspark.functions.columns import double_literal, pack, quoted
 from panelspark.functions.numeric import sigmoid
 from panelspark.models.base import SCORE
 from panelspark.operators.profiling import period_rate
-from panelspark.runtime import cached, checkpoint, collect_bounded, local_frame, materialize_lookup
+from panelspark.runtime import cached, checkpoint, local_frame, materialize_lookup
 from panelspark.spec import PanelSpec
 from panelspark.stages import FittedStage, StageEstimator
 
 INTERCEPT = "intercept"
-MAX_PERIODS = 1_000
 
 _QUADRATURE_NODES = 7
 _LEAST_VARIANCE = 1e-8
 # Keeps the Newton step finite when an input is constant or separates the labels.
 _RIDGE = 1e-6
+_RIDGE_SHARE = 1e-3
 
 
 class _Estimates(NamedTuple):
@@ -91,9 +91,13 @@ class _Histories:
 
 
 def _summarize(batch: pa.RecordBatch, estimates: _Estimates) -> np.ndarray:
-    """The two sums behind the entity variance, the gradient, and the curvature matrix."""
+    """The two sums behind the entity variance, the gradient, and three parts of the curvature.
+
+    Those are its blocks among the coefficients and between them and the periods, and each period's
+    weight. Nothing is kept per pair of periods.
+    """
     rows = _Histories(batch, estimates)
-    periods = len(estimates.period_effects)
+    per_period = partial(np.bincount, rows.period, minlength=len(estimates.period_effects))
     effects, mass = rows.posterior()
     mean = (mass * effects).sum(axis=1)
     spread = (mass * effects**2).sum(axis=1) - mean**2
@@ -101,18 +105,21 @@ def _summarize(batch: pa.RecordBatch, estimates: _Estimates) -> np.ndarray:
     fitted = _probability(rows.offset[:, None] + effects[rows.entity])
     residual = rows.label - (mass[rows.entity] * fitted).sum(axis=1)
     weight = (mass[rows.entity] * fitted * (1 - fitted)).sum(axis=1)
-    gradient = np.append(residual @ rows.inputs, np.bincount(rows.period, residual, periods))
+    gradient = np.append(residual @ rows.inputs, per_period(residual))
 
-    weighted = rows.inputs * weight[:, None]
-    crossed = np.array([np.bincount(rows.period, column, periods) for column in weighted.T])
-    curvature = np.block([[weighted.T @ rows.inputs, crossed], [crossed.T, np.diag(crossed[0])]])
     # An entity's own effect absorbs part of any change, which flattens the curvature.
-    by_period = np.bincount(rows.entity * periods + rows.period, weight, len(mean) * periods)
-    coupling = np.hstack([rows.per_entity(weighted), by_period.reshape(-1, periods)])
-    curvature -= coupling.T @ (coupling / (coupling[:, :1] + 1 / rows.variance))
+    coupling = rows.per_entity(rows.inputs * weight[:, None])
+    absorbed = coupling / (coupling[:, :1] + 1 / rows.variance)
+    left = (rows.inputs - absorbed[rows.entity]) * weight[:, None]
+    curvature = [(left.T @ rows.inputs).ravel(), *map(per_period, left.T), per_period(weight)]
 
     variance_sums = [mean @ mean, (1 - spread / rows.variance).sum()]
-    return np.concatenate([variance_sums, gradient, curvature.ravel()])
+    return np.concatenate([variance_sums, gradient, *curvature])
+
+
+def _summary_sizes(estimates: _Estimates) -> list[int]:
+    fixed, periods = len(estimates.coefficients), len(estimates.period_effects)
+    return [2, fixed, periods, fixed * fixed, fixed * periods, periods]
 
 
 def _variance(squares: float, degrees_of_freedom: float) -> float:
@@ -120,18 +127,39 @@ def _variance(squares: float, degrees_of_freedom: float) -> float:
 
 
 def _improve(estimates: _Estimates, sums: np.ndarray) -> tuple[_Estimates, np.ndarray]:
-    """The estimates after one step, and the standard errors of the coefficients."""
-    fixed, periods = len(estimates.coefficients), len(estimates.period_effects)
-    size = fixed + periods
+    """The estimates after one step, and the variances of the coefficients.
+
+    The curvature among periods is taken as a diagonal less one outer product, which is exact where
+    entities weigh the periods alike. It sets the step's length, not where the steps end.
+    """
+    parts = np.split(sums, np.cumsum(_summary_sizes(estimates))[:-1])
+    variance_sums, fixed_gradient, period_gradient, fixed_block, crossed, weights = parts
+    fixed, periods = len(fixed_gradient), len(period_gradient)
+    crossed = crossed.reshape(fixed, periods)
+    diagonal, absorbed = weights + 1 / estimates.period_variance, weights - crossed[0]
+    shares = absorbed / diagonal
+    shared = shares / math.sqrt(absorbed @ (1 - shares) or 1.0)
+
+    def solve_periods(rows: np.ndarray) -> np.ndarray:
+        return rows / diagonal + np.multiply.outer(rows @ shared, shared)
+
+    period_pull = period_gradient - estimates.period_effects / estimates.period_variance
+    following = solve_periods(crossed)
+    reduced = fixed_block.reshape(fixed, fixed) - following @ crossed.T + _RIDGE * np.eye(fixed)
+    fixed_pull = fixed_gradient - _RIDGE * estimates.coefficients - following @ period_pull
+    fixed_step = np.linalg.solve(reduced, fixed_pull)
+    step = np.append(fixed_step, solve_periods(period_pull) - fixed_step @ following)
     current = np.append(estimates.coefficients, estimates.period_effects)
-    penalty = np.append(np.full(fixed, _RIDGE), np.full(periods, 1 / estimates.period_variance))
-    curvature = sums[2 + size :].reshape(size, size) + np.diag(penalty)
-    step = np.linalg.solve(curvature, sums[2 : 2 + size] - penalty * current)
     coefficients, effects = np.split(current + step / max(1.0, np.abs(step).max()), [fixed])
-    uncertainty = np.trace(np.linalg.inv(curvature[fixed:, fixed:])) / estimates.period_variance
-    period_variance = _variance(effects @ effects, periods - uncertainty)
-    errors = np.sqrt(np.diag(np.linalg.inv(curvature))[:fixed])
-    return _Estimates(coefficients, effects, _variance(*sums[:2]), period_variance), errors
+
+    uncertainty = ((1 / diagonal).sum() + shared @ shared) / estimates.period_variance
+    variances = _variance(*variance_sums), _variance(effects @ effects, periods - uncertainty)
+    return _Estimates(coefficients, effects, *variances), np.diag(np.linalg.inv(reduced))
+
+
+def _standard_error(variance: float) -> float | None:
+    """None where the rows leave a coefficient open, so that only the ridge bounds its variance."""
+    return math.sqrt(variance) if 0 < variance * _RIDGE < _RIDGE_SHARE else None
 
 
 def intraclass_correlations(variances: Mapping[str, float]) -> dict[str, float]:
@@ -150,7 +178,7 @@ class MixedLogitModel(FittedStage):
     spec: PanelSpec
     intercept: float
     slopes: dict[str, float]
-    standard_errors: dict[str, float]
+    standard_errors: dict[str, float | None]
     entity_variance: float
     period_variance: float
     entity_effects: DataFrame
@@ -164,13 +192,15 @@ class MixedLogitModel(FittedStage):
         return {INTERCEPT: self.intercept, **self.slopes}
 
     def coefficient_table(self) -> DataFrame:
-        """Each coefficient with its standard error and its two-sided Wald test against 0."""
+        """Each coefficient with its standard error and two-sided Wald test, if it is determined."""
         rows = []
         for term, estimate in self.coefficients.items():
-            error = self.standard_errors[term]
-            z = estimate / error
-            rows.append((term, estimate, error, z, math.erfc(abs(z) / math.sqrt(2))))
-        schema = "term string, estimate double, standard_error double, z double, p_value double"
+            z = p_value = None
+            if error := self.standard_errors[term]:
+                z = estimate / error
+                p_value = math.erfc(abs(z) / math.sqrt(2))
+            rows.append((term, estimate, error, z, p_value))
+        schema = "term string, estimate double, std_error double, z_value double, p_value double"
         return local_frame(self.period_effects.sparkSession, rows, schema)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -199,33 +229,35 @@ class MixedLogit(StageEstimator):
 
     def _fit(self, dataset: DataFrame) -> MixedLogitModel:
         spec = self.spec
-        rates = sorted(collect_bounded(period_rate(dataset, spec), "periods", MAX_PERIODS))
+        rates = sorted(period_rate(dataset, spec).collect())
         periods = [rate[spec.time] for rate in rates]
         rows, positives = (sum(rate[name] for rate in rates) for name in ("n_rows", "n_positive"))
-        histories = self._histories(dataset, periods)
+        period_field = f"{quoted(spec.time)} {dataset.schema[spec.time].dataType.simpleString()}"
+
+        def by_period(values: Sequence, field: str) -> DataFrame:
+            pairs = zip(periods, values, strict=True)
+            return local_frame(dataset.sparkSession, pairs, f"{period_field}, {field}")
+
+        numbers = by_period(range(len(periods)), "_period int")
+        histories = self._histories(dataset.join(numbers, spec.time))
 
         coefficients = np.zeros(len(self.inputs) + 1)
         coefficients[0] = math.log((positives + 0.5) / (rows - positives + 0.5))
         start = _Estimates(coefficients, np.zeros(len(periods)), 1.0, 0.1)
         with cached(histories, eager=False):
-            estimates, errors, iterations, converged = self._iterate(histories, start)
+            estimates, variances, iterations, converged = self._iterate(histories, start)
 
         intercept, *slopes = estimates.coefficients.tolist()
-        period_type = dataset.schema[spec.time].dataType.simpleString()
-        period_effects = local_frame(
-            dataset.sparkSession,
-            zip(periods, estimates.period_effects.tolist(), strict=True),
-            f"{quoted(spec.time)} {period_type}, period_effect double",
-        )
+        errors = map(_standard_error, variances.tolist())
         return MixedLogitModel(
             spec=spec,
             intercept=intercept,
             slopes=dict(zip(self.inputs, slopes, strict=True)),
-            standard_errors=dict(zip([INTERCEPT, *self.inputs], errors.tolist(), strict=True)),
+            standard_errors=dict(zip([INTERCEPT, *self.inputs], errors, strict=True)),
             entity_variance=float(estimates.entity_variance),
             period_variance=float(estimates.period_variance),
             entity_effects=self._entity_effects(histories, estimates),
-            period_effects=period_effects,
+            period_effects=by_period(estimates.period_effects.tolist(), "period_effect double"),
             rows=rows,
             iterations=iterations,
             converged=converged,
@@ -234,22 +266,18 @@ class MixedLogit(StageEstimator):
     def _iterate(
         self, histories: DataFrame, estimates: _Estimates
     ) -> tuple[_Estimates, np.ndarray, int, bool]:
-        """The estimates, the coefficients' errors, the passes used, and if they sufficed."""
-        size = len(estimates.coefficients) + len(estimates.period_effects)
+        """The estimates, the coefficients' variances, the passes used, and if they sufficed."""
         for iteration in itertools.count(1):
             summarize = partial(_summarize, estimates=estimates)
-            sums = sum_over_batches(histories, summarize, 2 + size + size * size)
-            previous, (estimates, errors) = estimates, _improve(estimates, sums)
+            sums = sum_over_batches(histories, summarize, sum(_summary_sizes(estimates)))
+            previous, (estimates, variances) = estimates, _improve(estimates, sums)
             converged = np.abs(np.hstack(estimates) - np.hstack(previous)).max() < self.tolerance
             if converged or iteration >= self.max_iterations:
-                return estimates, errors, iteration, bool(converged)
+                return estimates, variances, iteration, bool(converged)
 
-    def _histories(self, panel: DataFrame, periods: Sequence) -> DataFrame:
+    def _histories(self, panel: DataFrame) -> DataFrame:
         """Per entity, ``cells``: for each of its rows the period's index, label, 1 and inputs."""
-        calendar = F.lit(list(periods)).cast(f"array<{dict(panel.dtypes)[self.spec.time]}>")
-        numbered = panel.withColumns(
-            {"_period": F.array_position(calendar, F.col(self.spec.time)) - 1, "_one": F.lit(1)}
-        )
+        numbered = panel.withColumn("_one", F.lit(1))
         row = pack(["_period", self.spec.label, "_one", *self.inputs])
         return checkpoint(
             numbered.repartition(self.spec.entity)

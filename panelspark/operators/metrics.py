@@ -157,7 +157,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     Scores are counted per distinct value and cut into ranges. A positive beats the negatives below
     it in its own range, plus all negatives of lower ranges, so no task sorts a whole group.
     """
-    ranged = with_range_bucket(df, by, score)
+    ranged, _ = with_range_bucket(df, by, score)
     per_score = ranged.groupBy(*by, BUCKET, score).agg(
         F.count_if(F.col(label) == 1).alias("positives"),
         F.count_if(F.col(label) == 0).alias("negatives"),

@@ -21,8 +21,9 @@ from panelspark.runtime import checkpoint, materialize_lookup
 
 CELL_ROWS = 8_192
 BLOCK_ROWS = 2_000_000
-MAX_DEPTH = 16
 
+# Beyond this depth, cells grow instead of multiplying until they fill half a block.
+_FINE_DEPTH = 16
 _SAMPLED_PER_CELL = 32
 _LEAF_ROWS = 64
 _PAIRS_AT_ONCE = 8_192
@@ -220,7 +221,7 @@ def nearest_neighbours(
         .drop("copy")
     )
     size = stored.count()
-    depth = min(_depth_for(size, cell_rows), MAX_DEPTH)
+    depth = _depth_for(size, max(cell_rows, min(size >> _FINE_DEPTH, block_rows // 2)))
     sample = stored.select("point").sample(min(1.0, (_SAMPLED_PER_CELL << depth) / max(size, 1)), 0)
     cuts, _ = _cut(as_matrix(sample.toArrow()["point"], width), depth)
 
@@ -235,7 +236,7 @@ def nearest_neighbours(
             F.array(*(F.expr(f"min(point[{axis}])") for axis in range(width))).alias("low"),
             F.array(*(F.expr(f"max(point[{axis}])") for axis in range(width))).alias("high"),
         ),
-        1 << MAX_DEPTH,
+        1 << depth,
     )
     search = partial(
         _search_cells, candidates=placed, cells=cells, k=k, width=width, block_rows=block_rows

@@ -5,6 +5,7 @@ ranges, work within each range in parallel, and carry the little that crosses a
 table with one row per range.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 from operator import itemgetter
@@ -12,8 +13,8 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.columns import ColumnOrName, doubles_literal, quoted
-from panelspark.operators.reshape import SERIES, summarize_columns
+from panelspark.functions.columns import ColumnOrName, doubles_literal, pack, quoted
+from panelspark.operators.reshape import SERIES, VALUE, summarize_columns
 from panelspark.runtime import (
     checkpoint,
     collect_bounded,
@@ -57,32 +58,46 @@ def even_edges(value_sql: str, parts: int) -> str:
     return f"percentile_approx({value_sql}, {shares}, {5 * parts})"
 
 
-def _range_count(df: DataFrame) -> int:
-    return max(shuffle_partitions(df.sparkSession), _LEAST_RANGES)
+def _range_count(df: DataFrame, rows: int, range_rows: int | None = None) -> int:
+    """A range per shuffle partition at least, and as many as give each about ``range_rows``."""
+    wanted = math.ceil(rows / range_rows) if range_rows else 0
+    return max(shuffle_partitions(df.sparkSession), _LEAST_RANGES, wanted)
 
 
-def _range_edges(df: DataFrame, rows: int, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _range_edges(
+    df: DataFrame, rows: int, ranges: int, columns: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """Edges from a sample whose size depends on the number of ranges, not on that of ``rows``.
 
     They only decide how work is shared, never a result.
     """
-    ranges = _range_count(df)
     fraction = min(1.0, _SAMPLED_PER_RANGE * ranges / max(rows, 1))
     sample = df.select(*by, *columns).sample(fraction, seed=0).repartition(1)
-    return summarize_columns(sample, columns, by, _edges=even_edges("{x}", ranges))
+    edges = summarize_columns(sample, columns, by, _edges=even_edges("{x}", ranges))
+    return materialize_lookup(edges, MAX_BROADCAST_EDGES // ranges)
+
 
+def ranged_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per cell, with its column's index, its value or null, and its range in the column."""
+    rows = df.count()
+    ranges = _range_count(df, rows)
+    cells = df.select(*keep, F.posexplode(pack(columns)).alias(SERIES, VALUE))
+    known = cells.withColumn(VALUE, F.nanvl(VALUE, F.lit(None)))
+    joined = known.join(_range_edges(df, rows, ranges, columns, []), SERIES)
+    return count_edges_below(joined, "_edges", VALUE, BUCKET, ranges - 1).drop("_edges")
 
-def column_edges(df: DataFrame, rows: int, columns: Sequence[str]) -> list[list[float]]:
-    """Per column, edges that cut its ``rows`` into even ranges, one or more per partition."""
-    return [edges or [] for _, edges in sorted(_range_edges(df, rows, columns, []).collect())]
 
+def with_range_bucket(
+    df: DataFrame, by: Sequence[str], value: str, range_rows: int | None = None
+) -> tuple[DataFrame, int]:
+    """Adds the group's range that ``value`` falls in, and tells how many ranges a group has.
 
-def with_range_bucket(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Adds the group's range that ``value`` falls in. Equal values share a range."""
-    ranges = _range_count(df)
-    edges = _range_edges(df, df.count(), [value], by).drop(SERIES)
-    joined = with_group_values(df, materialize_lookup(edges, MAX_BROADCAST_EDGES // ranges), by)
-    return count_edges_below(joined, "_edges", value, BUCKET, ranges - 1).drop("_edges")
+    Equal values share a range.
+    """
+    rows = df.count()
+    ranges = _range_count(df, rows, range_rows)
+    joined = with_group_values(df, _range_edges(df, rows, ranges, [value], by).drop(SERIES), by)
+    return count_edges_below(joined, "_edges", value, BUCKET, ranges - 1).drop("_edges"), ranges
 
 
 def _last_known_before(items: Sequence) -> list:
@@ -97,7 +112,7 @@ def add_neighbours(points: DataFrame, position: str, payload: str) -> DataFrame:
     This is an as-of join in both directions. ``points`` has few rows per position, at most one
     of them with a payload, and is read several times.
     """
-    ranged = with_range_bucket(points, [], position)
+    ranged, _ = with_range_bucket(points, [], position)
     known_position = F.when(F.isnotnull(payload), F.col(position))
     per_range = ranged.groupBy(BUCKET).agg(
         F.max_by(payload, known_position).alias("top"),

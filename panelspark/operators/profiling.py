@@ -12,7 +12,7 @@ from panelspark.operators.joins import HOT_ROWS, hot_keys
 from panelspark.operators.ordering import sort_with_index
 from panelspark.operators.quantiles import exact_quantiles
 from panelspark.operators.reshape import SERIES, series_name, summarize_columns
-from panelspark.runtime import SMALL_ROWS, local_frame, materialize_lookup
+from panelspark.runtime import checkpoint, local_frame, materialize_lookup
 from panelspark.spec import PanelSpec
 
 
@@ -46,16 +46,15 @@ def entity_profile(
     """Per entity: ``n_rows``, ``ever_positive``, and each column's mean, exact median and maximum.
 
     ``df`` need not be a panel. A median usually gathers an entity's values in one task, so the
-    heaviest entities are set apart and get theirs from :func:`exact_quantiles`.
+    rows of hot entities are stored apart and get theirs from :func:`exact_quantiles`.
     """
     entity = F.col(spec.entity)
-    heaviest = hot_keys(df, [spec.entity], hot_rows).orderBy(F.desc("_rows"))
-    hot = [row[spec.entity] for row in heaviest.take(SMALL_ROWS // (2 * len(columns) + 1))]
+    hot = [key for key, _ in hot_keys(df, [spec.entity], hot_rows).collect()]
     usual_rows = df.where(entity.isNotNull() & ~entity.isin(hot)).repartition(entity)
     usual = _profile(usual_rows, spec, columns, small_group_median)
     if not hot:
         return usual
-    heavy_rows = df.where(entity.isin(hot))
+    heavy_rows = checkpoint(df.where(entity.isin(hot)))
     found = exact_quantiles(heavy_rows, columns, [0.5], spec.entity)
     known = {series: median for series, (_, [median]) in found.items()}
     medians = local_frame(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from panelspark.batches import grouped_columns
 from panelspark.functions.columns import quoted
-from panelspark.runtime import collect_bounded, local_frame
+from panelspark.runtime import local_frame
 
 MAX_GATHERED = 250_000
 
@@ -111,7 +111,7 @@ def _count_parts(cell: _Cell, values: np.ndarray) -> dict[str, np.ndarray]:
 def _divide(
     packed: DataFrame, kind: str, cells: Sequence[_Cell] | None, ranks: Sequence[str]
 ) -> list[_Cell]:
-    """Counts the cells' values into smaller cells, and fetches those that hold a wanted rank."""
+    """Counts the cells' values into smaller cells, and fetches one for each wanted rank."""
     fields = f"outside long, part long, low {kind}, high {kind}, n long"
     up_to = "PARTITION BY grp, col, before ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND"
     parts = (
@@ -126,7 +126,7 @@ def _divide(
         .selectExpr("*", f"array({', '.join(ranks)}) AS ranks")
         .where("exists(ranks, rank -> rank >= before AND rank < before + n)")
     )
-    return [_Cell(*row) for row in collect_bounded(parts, "quantiles")]
+    return [_Cell(*row) for row in parts.collect()]
 
 
 def _gather(packed: DataFrame, kind: str, cells: Sequence[_Cell]) -> dict[tuple, list]:
@@ -141,7 +141,7 @@ def _gather(packed: DataFrame, kind: str, cells: Sequence[_Cell]) -> dict[tuple,
         .agg(F.expr("sort_array(flatten(collect_list(found))) AS ascending"))
         .selectExpr("grp", "col", "before", "transform(places, at -> ascending[int(at)])")
     )
-    return {tuple(key): values for *key, values in collect_bounded(picked, "quantiles")}
+    return {tuple(key): values for *key, values in picked.collect()}
 
 
 def order_statistics(

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from panelspark.functions.arrays import last_padded
 from panelspark.functions.columns import aliased, pack, quoted
 from panelspark.functions.numeric import is_positive
-from panelspark.runtime import collect_bounded
 from panelspark.spec import PanelSpec
 
 SERIES = "series"
 VALUE = "value"
-MAX_PERIODS = 10_000
 
 
 def to_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -51,9 +49,8 @@ def series_name(columns: Sequence[str], index: str = SERIES) -> Column:
 
 
 def calendar(panel: DataFrame, spec: PanelSpec) -> list:
-    """The periods that occur, ascending."""
-    periods = collect_bounded(panel.select(spec.time).distinct(), "periods", MAX_PERIODS)
-    return sorted(period for (period,) in periods)
+    """The periods that occur, ascending. The calendar bounds their number, not the data."""
+    return sorted(period for (period,) in panel.select(spec.time).distinct().collect())
 
 
 def _steps(panel: DataFrame, spec: PanelSpec, fields: Sequence[Column | str]) -> DataFrame:

@@ -129,11 +129,6 @@ def balanced_samples(
     ]
 
 
-def undersample(df: DataFrame, keys: Sequence[str], label: str, seed: int) -> DataFrame:
-    """All rows of the rarer label and equally many random rows of the other."""
-    return df.where(balanced_samples(df, keys, label, 1, seed)[0])
-
-
 def class_balance(df: DataFrame, spec: PanelSpec, by: Sequence[str]) -> DataFrame:
     """Per group and label: rows, distinct entities, share of the group and balancing weight."""
     group_rows = F.sum("n_rows").over(Window.partitionBy(*by))

@@ -18,7 +18,7 @@ from panelspark.functions.numeric import is_positive
 from panelspark.functions.periods import period_to_date
 from panelspark.operators.correlation import pearson
 from panelspark.operators.history import add_history_length, add_recent_count
-from panelspark.operators.joins import attach
+from panelspark.operators.joins import attach, cohort
 from panelspark.operators.panel import labelled
 from panelspark.operators.profiling import (
     entity_profile,
@@ -114,6 +114,12 @@ def client_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.withColumnRenamed(MONTH, "yearmonths")
 
 
+def applicant_histories(spark: SparkSession, data_dir: str, applied: bool = True) -> DataFrame:
+    """Gives the current months of the clients that ever applied, or of those that never did."""
+    panel = checkpoint(load_panel(spark, data_dir))
+    return cohort(panel, CREDIT, is_positive(APPLIED), "any" if applied else "none")
+
+
 def applicant_cohorts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -122,8 +128,8 @@ def applicant_cohorts(
     Each cohort's list of clients is stored.
     """
     rows = load(spark, data_dir, "client_months").where(F.isnotnull(CLIENT)).select(DECLARED)
-    cohort = F.when(F.bool_or(is_positive(APPLIED)), "applicant").otherwise("never")
-    clients = checkpoint(rows.groupBy(CLIENT).agg(cohort.alias("cohort")))
+    kind = F.when(F.bool_or(is_positive(APPLIED)), "applicant").otherwise("never")
+    clients = checkpoint(rows.groupBy(CLIENT).agg(kind.alias("cohort")))
     open_run(spark, "applicant_cohorts", output_dir, run_id).write_all(
         "cohorts",
         {

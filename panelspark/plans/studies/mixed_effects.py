@@ -2,12 +2,13 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.credit import APPLICATION_COUNT, APPLIED, CREDIT, KEYS
 from panelspark.features.scaling import Standardizer
 from panelspark.functions.numeric import classify, pearson_residual
 from panelspark.models.base import SCORE
-from panelspark.models.mixed import MixedLogit, intraclass_correlations
+from panelspark.models.mixed import MixedLogit, MixedLogitModel, intraclass_correlations
 from panelspark.operators.distributions import score_histogram
 from panelspark.operators.history import add_previous
 from panelspark.operators.metrics import confusion_matrix
@@ -33,6 +34,12 @@ def _fit(rows: DataFrame) -> PipelineModel:
     return PipelineModel([scaler, model])
 
 
+def _reports(spark: SparkSession, model: MixedLogitModel) -> dict[str, DataFrame]:
+    outcome = [(model.iterations, model.converged)]
+    convergence = local_frame(spark, outcome, "iterations int, converged boolean")
+    return {"convergence": convergence, "coefficients": model.coefficient_table()}
+
+
 def mixed_model_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -44,15 +51,11 @@ def mixed_model_study(
     fitted = _fit(_fit_rows(load_panel(spark, data_dir)))
     model = fitted.stages[-1]
     run = open_run(spark, "mixed_model_study", output_dir, run_id)
-    convergence = local_frame(
-        spark, [(model.iterations, model.converged)], "iterations int, converged boolean"
-    )
-    reports = {"convergence": convergence, "coefficients": model.coefficient_table()}
     concurrently(
         spark,
         [
             lambda: save_model(run, "mixed_effects", fitted),
-            lambda: run.write_all("reports", reports),
+            lambda: run.write_all("reports", _reports(spark, model)),
         ],
     )
     variances = {"client": model.entity_variance, "month": model.period_variance}
@@ -68,6 +71,22 @@ def mixed_model_study(
     )
 
 
+def mixed_model_coefficients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Gives the mixed model's coefficients with their standard errors, z values and p-values.
+
+    These three are null for a term that the rows cannot determine. Whether the fit converged is
+    stored.
+    """
+    rows = _fit_rows(load_panel(spark, data_dir))
+    reports = _reports(spark, _fit(rows).stages[-1])
+    open_run(spark, "mixed_model_coefficients", output_dir, run_id).write_all("reports", reports)
+    counts = rows.agg(F.count("*"), *map(F.count_distinct, KEYS)).first()
+    named = zip(["n_rows", "n_clients", "n_months"], counts, strict=True)
+    return reports["coefficients"].withColumns({name: F.lit(n).cast("long") for name, n in named})
+
+
 def mixed_model_fitted_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:

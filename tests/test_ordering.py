@@ -11,7 +11,7 @@ from tests import brute_force
 
 def test_ranges_are_ordered_and_even_on_a_skewed_scale(spark):
     df = spark.range(40_000).select(F.exp(F.col("id") / 1000).alias("x"))
-    ranged = with_range_bucket(df, [], "x")
+    ranged, _ = with_range_bucket(df, [], "x")
     ranges = sorted(ranged.groupBy(BUCKET).agg(F.min("x"), F.max("x"), F.count("*")).collect())
 
     assert len(ranges) == 32 and max(size for *_, size in ranges) < 2_500

@@ -13,7 +13,9 @@ DRAWS = {
     "stratified": lambda df, seed: sampling.split_entities_stratified(df, SPEC, 0.2, seed),
     "group_folds": lambda df, seed: sampling.group_folds(df, "e", 3, seed),
     "stratified_folds": lambda df, seed: sampling.stratified_folds(df, SPEC.keys, "y", 3, seed),
-    "undersample": lambda df, seed: sampling.undersample(df, SPEC.keys, "y", seed),
+    "undersample": lambda df, seed: df.where(
+        *sampling.balanced_samples(df, SPEC.keys, "y", 1, seed)
+    ),
 }
 
 
@@ -47,7 +49,8 @@ def test_bags_are_balanced_and_differ(panel):
 @pytest.mark.parametrize(("label", "kept"), [("0", 0), ("int(t < 2)", 400), ("int(t > 0)", 200)])
 def test_undersampling_with_absent_equal_and_swapped_classes(panel, label, kept):
     relabelled = panel.withColumn("y", F.expr(label))
-    assert sampling.undersample(relabelled, SPEC.keys, "y", 1).count() == kept
+    (balanced,) = sampling.balanced_samples(relabelled, SPEC.keys, "y", 1, 1)
+    assert relabelled.where(balanced).count() == kept
 
 
 def test_fewer_rows_than_folds_go_to_different_folds(panel):
