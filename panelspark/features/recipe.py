@@ -7,8 +7,8 @@ Each step works on the values of the one before:
 3. ratios, signs, grade products and bins, rolling statistics and recency; then a fill
 4. lags and trailing statistics of the filled measures; then a fill
 
-The last step makes the table twenty times wider than the panel. Fitting therefore stores only the
-narrow table of step 2, and never builds the wide one.
+The last step makes the table twenty times wider than the panel. Fitting therefore keeps only the
+panel, shuffled once by entity, and never builds the wide table.
 """
 
 from collections.abc import Mapping, Sequence
@@ -36,7 +36,7 @@ from panelspark.features.transforms import (
 from panelspark.functions.columns import pack
 from panelspark.operators import history
 from panelspark.operators.quantiles import exact_quantiles
-from panelspark.runtime import checkpoint, concurrently, partition_by
+from panelspark.runtime import cached, concurrently, partition_by
 from panelspark.spec import PanelSpec
 from panelspark.stages import FittedStage, StageEstimator
 
@@ -136,7 +136,7 @@ class PanelFeatures(StageEstimator):
     """Learns a recipe's caps, donors, bin edges and medians.
 
     Fit on the whole panel, so that histories are complete, and name the rows that may be learned
-    from in ``training``. The panel is read several times, so it should be stored or checkpointed.
+    from in ``training``. The panel should be stored or checkpointed.
     """
 
     recipe: Recipe
@@ -151,42 +151,36 @@ class PanelFeatures(StageEstimator):
         return self._learn(dataset)[0]
 
     def _learn(self, panel: DataFrame) -> tuple[PanelFeaturesModel, DataFrame]:
-        recipe = self.recipe
-        logged = _logged(panel, recipe)
-        caps = QuantileCapper(recipe.capped).fit(self._training_rows(logged))
-        capped = caps.transform(logged)
-        donors = NearestDonorImputer(
-            recipe.spec.entity, recipe.grade, recipe.grade_similarity, _POSITION_DECIMALS
-        ).fit(self._training_rows(capped))
-        stored = checkpoint(donors.transform(capped).drop(DONOR))
-        graded = partition_by(stored, recipe.spec.entity, _GROWTH)
-
-        def measure_fills() -> tuple[MedianImputerModel, MedianImputerModel]:
-            table = _from_later_rows(graded, recipe, recipe.measures)
-            own = MedianImputer(recipe.measures).fit(self._training_rows(table))
-            return own, self._history_fill(own.transform(table))
-
-        binner = QuantileBinner(recipe.grade, recipe.grade_labels)
-        bins, derived_fill, (measure_fill, history_fill) = concurrently(
-            panel.sparkSession,
-            [
-                lambda: binner.fit(self._training_rows(graded)),
-                lambda: self._derived_fill(graded),
-                measure_fills,
-            ],
+        recipe, spec = self.recipe, self.recipe.spec
+        imputer = NearestDonorImputer(
+            spec.entity, recipe.grade, recipe.grade_similarity, _POSITION_DECIMALS, self.training
         )
-        first_fill = MedianImputerModel(measure_fill.medians | derived_fill.medians)
-        return PanelFeaturesModel(recipe, caps, donors, bins, first_fill, history_fill), graded
+        binner = QuantileBinner(recipe.grade, recipe.grade_labels)
+        histories = partition_by(panel, spec.entity, _GROWTH).sortWithinPartitions(spec.keys)
+        # A cache keeps its partitioning and order, which a checkpoint forgets.
+        with cached(histories):
+            logged = _logged(histories, recipe)
+            caps = QuantileCapper(recipe.capped).fit(self._training_rows(logged))
+            donors, filled = imputer.fit_transform(caps.transform(logged))
+            graded = filled.drop(DONOR)
+            steps = [lambda: binner.fit(self._training_rows(graded)), lambda: self._fills(graded)]
+            bins, fills = concurrently(panel.sparkSession, steps)
+        return PanelFeaturesModel(recipe, caps, donors, bins, *fills), graded
 
     def _training_rows(self, table: DataFrame) -> DataFrame:
         return table if self.training is None else table.where(self.training)
 
-    def _derived_fill(self, graded: DataFrame) -> MedianImputerModel:
-        """The medians of the columns that step 3 adds and that can be null."""
-        table = _with_recent_features(_with_row_features(graded, self.recipe), self.recipe)
-        gapped = [field.name for field in table.schema[len(graded.columns) :] if field.nullable]
-        table = _from_later_rows(table, self.recipe, gapped)
-        return MedianImputer(gapped).fit(self._training_rows(table))
+    def _fills(self, graded: DataFrame) -> tuple[MedianImputerModel, MedianImputerModel]:
+        """The medians of the measures and of step 3's nullable columns, then those of step 4."""
+        recipe = self.recipe
+        table = _with_recent_features(_with_row_features(graded, recipe), recipe)
+        added = [field.name for field in table.schema[len(graded.columns) :] if field.nullable]
+        gapped = [*recipe.measures, *added]
+        table = _from_later_rows(table, recipe, gapped)
+        first = MedianImputer(gapped).fit(self._training_rows(table))
+        own = MedianImputerModel({name: first.medians[name] for name in recipe.measures})
+        measures = own.transform(_from_later_rows(graded, recipe, recipe.measures))
+        return first, self._history_fill(measures)
 
     def _history_fill(self, filled: DataFrame) -> MedianImputerModel:
         """The medians of step 4, from one row per measure, which keeps plan and rows small."""

@@ -51,7 +51,7 @@ def nearest_donor_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives clients without any risk grade that of the client closest in typical debit volume."""
     similarity = CREDIT_RECIPE.grade_similarity
     panel = checkpoint(load_panel(spark, data_dir).select(*KEYS, GRADE, similarity))
-    filled = NearestDonorImputer(CLIENT, GRADE, similarity).fit(panel).transform(panel)
+    _, filled = NearestDonorImputer(CLIENT, GRADE, similarity).fit_transform(panel)
     return filled.drop(similarity).withColumnRenamed(DONOR, "donor_nr")
 
 

@@ -7,6 +7,7 @@ from io import StringIO
 import pytest
 
 from panelspark.plans.catalog import all_jobs
+from tests.comparison import run_statement
 
 
 @pytest.fixture
@@ -59,3 +60,32 @@ def test_random_draws_do_not_shuffle_the_rows(plan_of, name):
 def test_ordered_work_forms_no_pairs_and_needs_no_single_task(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition", plan)
+
+
+def test_exact_drift_stays_in_the_jvm(plan_of):
+    assert not re.search("Python|Pandas|Arrow", plan_of("monthly_drift"))
+
+
+@pytest.mark.parametrize(
+    ("name", "most_shuffles", "most_scans"),
+    [("feature_table", 4, None), ("nearest_donor_grades", 3, 3), ("client_profiles", 1, 3)],
+)
+def test_the_whole_panel_is_seldom_shuffled_or_scanned(
+    spark, sample_dir, name, most_shuffles, most_scans
+):
+    context = spark.sparkContext
+    tracker, scheduler = context.statusTracker(), context._jsc.sc()
+    context.setLocalProperty("spark.jobGroup.id", name)
+    all_jobs()[name](spark, sample_dir).write.format("noop").mode("overwrite").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    ran = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [scheduler.statusStore().lastStageAttempt(stage) for stage in ran]
+    rows = run_statement("current_panel", sample_dir).num_rows
+
+    def panel_sized(counts) -> int:
+        return sum(0.7 * rows < count < 1.3 * rows for count in counts)
+
+    assert 1 <= panel_sized(stage.shuffleWriteRecords() for stage in stages) <= most_shuffles
+    assert not most_scans or panel_sized(stage.inputRecords() for stage in stages) <= most_scans
