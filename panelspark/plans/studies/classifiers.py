@@ -1,7 +1,4 @@
-"""One classifier at a time on the month's measures, scoring every labelled client-month.
-
-The default sizes are small enough for a quick look. The estimators' own defaults are the full size.
-"""
+"""One classifier at a time on the month's measures, scoring every labelled client-month."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -25,7 +22,7 @@ from panelspark.models.adaboost import DISCRETE, REAL, AdaBoost
 from panelspark.models.bagging import balanced_forest, undersampled_ensemble
 from panelspark.models.base import FEATURES, SCORE, fit_preprocessor, training_matrix
 from panelspark.models.linear import Logistic
-from panelspark.models.trees import LEAF, BoostedTrees, DecisionTree, RandomForest
+from panelspark.models.trees import LEAF, MAX_DEPTH, BoostedTrees, DecisionTree, RandomForest
 from panelspark.models.tuning import Family, Fold, best_trial, grid_search, split_folds, trial_table
 from panelspark.operators.metrics import COUNTS
 from panelspark.operators.sampling import (
@@ -81,8 +78,8 @@ def random_forest_model(
     data_dir: str,
     output_dir: str | None = None,
     run_id: str | None = None,
-    trees: int = 30,
-    depth: int = 6,
+    trees: int = 300,
+    depth: int = MAX_DEPTH,
     features_per_split: str = "sqrt",
     bootstrap: bool = True,
     seed: int = SEED,
@@ -100,8 +97,8 @@ def boosted_trees_model(
     data_dir: str,
     output_dir: str | None = None,
     run_id: str | None = None,
-    iterations: int = 12,
-    depth: int = 3,
+    iterations: int = 300,
+    depth: int = MAX_DEPTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Fits boosted trees that weigh applications up, saves them, and scores with the saved copy."""
@@ -117,7 +114,7 @@ def adaptive_boosting_model(
     data_dir: str,
     output_dir: str | None = None,
     run_id: str | None = None,
-    iterations: int = 8,
+    iterations: int = 300,
     seed: int = SEED,
 ) -> DataFrame:
     """Fits discrete and real adaptive boosting, saves both, and scores with the saved copies."""
@@ -136,8 +133,8 @@ def undersampled_ensemble_model(
     data_dir: str,
     output_dir: str | None = None,
     run_id: str | None = None,
-    iterations: int = 3,
-    depth: int = 2,
+    iterations: int = 50,
+    depth: int = 1,
     seed: int = SEED,
 ) -> DataFrame:
     """Averages ten boosted models of balanced samples, saves them, and scores with the copy."""
@@ -149,7 +146,7 @@ def undersampled_ensemble_model(
 
 
 def balanced_forest_model(
-    spark: SparkSession, data_dir: str, trees: int = 30, depth: int = 6, seed: int = SEED
+    spark: SparkSession, data_dir: str, trees: int = 300, depth: int = MAX_DEPTH, seed: int = SEED
 ) -> DataFrame:
     """Fits a forest whose trees see class-balanced samples instead of class weights."""
     rows = _split_by_client(spark, data_dir, seed)
@@ -177,8 +174,8 @@ def grouped_grid_search(
     output_dir: str | None = None,
     run_id: str | None = None,
     grid: Mapping[str, Sequence] = BOOSTING_GRID,
-    iterations: int = 5,
-    depth: int = 3,
+    iterations: int = 300,
+    depth: int = MAX_DEPTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Cross-validates boosted-tree settings over folds that keep clients whole.
@@ -188,7 +185,7 @@ def grouped_grid_search(
     rows = checkpoint(group_folds(load_labelled_panel(spark, data_dir), CLIENT, FOLDS, seed))
     build = partial(BoostedTrees, iterations, depth, positive_weight=APPLICANT_WEIGHT, seed=seed)
     family = Family("weighted_boosting", build, grid)
-    folds = split_folds(rows, FOLDS, len(family.settings()))
+    folds = split_folds(rows, FOLDS)
     trials = grid_search(family, concurrently(spark, [partial(_fill_fold, one) for one in folds]))
     best = best_trial(trials)
     (refitted,) = _fit_all(rows, [build(**best.setting)])

@@ -1,6 +1,5 @@
 """Helpers for running jobs: shared storage, checkpoints, size checks and concurrent actions."""
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -105,13 +104,6 @@ def partition_by(stored: DataFrame, key: str, growth: int = 1) -> DataFrame:
     return stored.repartition(partitions, key)
 
 
-def share_cores(stored: DataFrame, jobs: int) -> DataFrame:
-    """Fewer tasks for a small table that so many jobs read at once; large tables pass unchanged."""
-    if fills_cluster(stored):
-        return stored
-    return stored.coalesce(math.ceil(2 * _cores(stored) / min(jobs, MAX_CONCURRENT_JOBS)))
-
-
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -130,9 +122,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame |
 
 
 def materialize_lookup(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Computes a join side now: broadcast if it has at most ``max_rows``, else checkpointed."""
-    small = broadcast_if_small(df, max_rows)
-    return checkpoint(df) if small is None else small
+    """Computes a join side once and now. It is broadcast if it has at most ``max_rows``."""
+    stored = checkpoint(df)
+    small = broadcast_if_small(stored, max_rows)
+    return stored if small is None else small
 
 
 def collect_bounded(df: DataFrame, what: str, max_rows: int = SMALL_ROWS) -> list[Row]:

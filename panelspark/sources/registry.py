@@ -3,9 +3,10 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from panelspark.runtime import concurrently
 from panelspark.sources.artifacts import Run
-from panelspark.sources.versions import complete_versions, new_version
+from panelspark.sources.versions import complete_versions, new_version, version_label
+
+PREDICTOR = "predictor"
 
 
 def save_model(run: Run, name: str, model: PipelineModel) -> str:
@@ -20,17 +21,22 @@ def load_model(path: str) -> PipelineModel:
 
 
 def publish_model(run: Run, name: str, model: PipelineModel) -> str:
-    """Saves a fitted pipeline under its run, and makes a copy the current one of that name.
+    """Makes a copy of a fitted pipeline the current one of that name, and returns its path.
 
-    The previous model stays current until both are complete. Returns the copy's path.
+    The model of the run before stays current until the copy is complete. A run has one published
+    version: if it is started again, it writes that version anew and keeps its place among the runs.
     """
-    with new_version(run.spark, f"{run.root}/current/{name}", run.run_id) as path:
-        concurrently(run.spark, [lambda: save_model(run, name, model), lambda: model.save(path)])
+    with new_version(run.spark, f"{run.root}/current/{name}", run.run_id, once=True) as path:
+        model.write().overwrite().save(path)
     return path
 
 
-def current_model(spark: SparkSession, root: str, name: str) -> PipelineModel:
-    """Loads the model that was last published under ``name`` in an artifact root."""
+def current_release(spark: SparkSession, root: str, name: str) -> tuple[Run, PipelineModel]:
+    """The model that was last published under ``name`` in an artifact root, and its run."""
     for path in complete_versions(spark, f"{root}/current/{name}"):
-        return load_model(path)
+        return Run(spark, root, version_label(path)), load_model(path)
     raise FileNotFoundError(f"no {name} has been published in {root}")
+
+
+def current_model(spark: SparkSession, root: str, name: str) -> PipelineModel:
+    return current_release(spark, root, name)[1]

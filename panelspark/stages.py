@@ -8,7 +8,9 @@ in their own format. State that grows with the data therefore stays distributed,
 import importlib
 import json
 import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, is_dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -16,6 +18,7 @@ from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelspark.runtime import concurrently
 from panelspark.sources import files
 
 _METADATA = "metadata/part-00000"
@@ -56,21 +59,29 @@ def _class_named(name: str) -> type:
     return getattr(importlib.import_module(module), attribute)
 
 
-def _store(value: Any, path: str) -> Any:
+def _each(spark: SparkSession, convert: Callable, items: Sequence, path: str) -> list:
+    """Stores or restores the items of a list, side by side if they are more than plain values."""
+    steps = [partial(convert, spark, item, f"{path}/{index}") for index, item in enumerate(items)]
+    if any(isinstance(item, MLWritable | dict) for item in items):
+        return concurrently(spark, steps)
+    return [step() for step in steps]
+
+
+def _store(spark: SparkSession, value: Any, path: str) -> Any:
     """A field as JSON. Whatever does not fit in JSON is written below ``path``."""
     if isinstance(value, DataFrame):
         value.write.parquet(path)
         return {"table": value.schema.jsonValue()}
     if is_dataclass(value):
         state = {field.name: getattr(value, field.name) for field in fields(value)}
-        return {"class": _class_name(value), "fields": _store(state, path)}
+        return {"class": _class_name(value), "fields": _store(spark, state, path)}
     if isinstance(value, MLWritable):
         value.save(path)
         return {"model": _class_name(value)}
     if isinstance(value, dict):
-        return {"entries": {key: _store(item, f"{path}/{key}") for key, item in value.items()}}
+        return {"entries": {key: _store(spark, one, f"{path}/{key}") for key, one in value.items()}}
     if isinstance(value, list | tuple):
-        return [_store(item, f"{path}/{index}") for index, item in enumerate(value)]
+        return _each(spark, _store, value, path)
     return value
 
 
@@ -85,7 +96,7 @@ def _restore(spark: SparkSession, stored: Any, path: str) -> Any:
         case {"entries": entries}:
             return {key: _restore(spark, item, f"{path}/{key}") for key, item in entries.items()}
         case list():
-            return [_restore(spark, item, f"{path}/{index}") for index, item in enumerate(stored)]
+            return _each(spark, _restore, stored, path)
     return stored
 
 
@@ -101,7 +112,7 @@ class _StageWriter(MLWriter):
             "sparkVersion": self.sparkSession.version,
             "uid": self.stage.uid,
             "paramMap": {},
-            "state": _store(self.stage, f"{path}/state"),
+            "state": _store(self.sparkSession, self.stage, f"{path}/state"),
         }
         files.write_text(self.sparkSession, f"{path}/{_METADATA}", json.dumps(metadata))
 

@@ -10,7 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from panelspark import PanelSpec
+from panelspark.credit import KEYS
 from panelspark.functions.arrays import znormalize
+from panelspark.models import calibration
 from panelspark.models.adaboost import DISCRETE, REAL, AdaBoost, AdaBoostModel
 from panelspark.models.bagging import balanced_forest, undersampled_ensemble
 from panelspark.models.base import assembler
@@ -24,9 +26,9 @@ from panelspark.models.kshape import KShape
 from panelspark.models.linear import Logistic
 from panelspark.models.mixed import MixedLogit
 from panelspark.models.sequence import SequenceClassifier
-from panelspark.models.trees import BoostedTrees, DecisionTree, RandomForest
+from panelspark.models.trees import MAX_DEPTH, BoostedTrees, DecisionTree, RandomForest
 from panelspark.models.tuning import Family, best_trial, tune
-from panelspark.plans.training.families import PRESETS, families
+from panelspark.plans.training.families import FULL_GRIDS, PRESETS, families
 from tests import brute_force
 from tests.comparison import assert_same_rows
 
@@ -98,13 +100,45 @@ def test_boosting_stops_at_a_perfect_tree(spark, algorithm):
 
 
 def test_hundreds_of_boosted_trees_add_up_their_votes(corner):
-    limits = np.linspace(0, 1, 300)
-    model = AdaBoostModel([[0, limit, -0.01, [1, limit, 0.0, 0.01]] for limit in limits.tolist()])
-    scored = model.transform(corner).drop("features").toPandas()
-    a, b = (scored[[name]].to_numpy() > limits for name in "ab")
+    fitted = AdaBoost(3, 1, 1.0, DISCRETE, positive_weight=1).fit(corner)
+    many = AdaBoostModel(DISCRETE, fitted.trees * 100, [say / 100 for say in fitted.says] * 100)
 
-    votes = 0.01 * ((a & b).sum(axis=1) - (~a).sum(axis=1))
-    np.testing.assert_allclose(scored["score"], brute_force.sigmoid(2 * votes))
+    assert_same_rows(*(model.transform(corner).select("id", "score") for model in (many, fitted)))
+
+
+@pytest.mark.parametrize("name", FULL_GRIDS)
+def test_every_family_is_trained_saved_and_reloaded_at_full_depth(corner, tmp_path, name):
+    flipped = F.expr("if(hash(id) % 7 = 0, 1 - label, label)")
+    noisy = corner.withColumns({"label": flipped, **dict.fromkeys(KEYS, F.col("id"))})
+    few = {"trees": [2]} if name == "random_forest" else {"iterations": [2]}
+    (family,) = families({name: {**FULL_GRIDS[name], **few, "depth": [MAX_DEPTH]}}, seed=0)
+    model = PipelineModel([family.build(**family.settings()[-1]).fit(noisy)])
+    model.save(str(tmp_path / "model"))
+    scored, reloaded = (
+        one.transform(noisy).select("id", "label", "score").toArrow()
+        for one in (model, PipelineModel.load(str(tmp_path / "model")))
+    )
+
+    # Only deep trees can learn the flipped labels by heart.
+    assert brute_force.roc_area(scored["label"], scored["score"]) > 0.95
+    assert_same_rows(reloaded, scored)
+
+
+def test_isotonic_tasks_do_not_grow_with_the_input(spark, monkeypatch):
+    pool = calibration._pool_violators
+
+    def pool_few(blocks: pa.Table) -> pa.Table:
+        if len(blocks) > 1_000:
+            raise MemoryError(f"one task got {len(blocks)} blocks")
+        return pool(blocks)
+
+    scores = spark.range(100_000).selectExpr(
+        "id / 1e5 AS score", "int(pmod(hash(id), 100000) < id) AS label"
+    )
+    coarse = IsotonicCalibrator().fit(scores)
+    monkeypatch.setattr(calibration, "_pool_violators", pool_few)
+
+    assert_same_rows(IsotonicCalibrator(range_rows=400).fit(scores).curves, coarse.curves)
 
 
 @pytest.mark.parametrize("kind", ["separable", "narrow", "one_label"])
@@ -196,6 +230,19 @@ def test_mixed_model_recovers_slopes_and_variances(spark):
     assert score == pytest.approx(brute_force.sigmoid(model.intercept))
 
 
+def test_mixed_model_fits_thousands_of_periods(spark):
+    random = np.random.default_rng(6)
+    entity, period = np.arange(60_000) // 40, random.integers(0, 1_500, 60_000)
+    x, by_entity, by_period = random.normal(size=60_000), *random.normal(size=(2, 1_500))
+    chance = brute_force.sigmoid(-1 + 0.7 * x + by_entity[entity] + 0.6 * by_period[period])
+    frame = pd.DataFrame({"e": entity, "t": period, "x": x, "y": random.binomial(1, chance)})
+    model = MixedLogit(SPEC, ["x", "constant"]).fit(to_spark(spark, frame.assign(constant=0.0)))
+
+    assert model.converged and model.slopes["x"] == pytest.approx(0.7, abs=0.05)
+    assert model.period_variance == pytest.approx(0.36, rel=0.15)
+    assert model.coefficient_table().collect()[2][2:] == (None, None, None)
+
+
 def test_sequence_model_reads_earlier_steps_only(spark):
     entity, period = np.divmod(np.arange(2_400), 12)
     x = np.random.default_rng(4).normal(size=2_400)
