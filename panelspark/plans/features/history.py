@@ -30,8 +30,9 @@ from panelspark.operators.history import (
 )
 from panelspark.plans.features.tables import CREDIT_RECIPE
 from panelspark.plans.inputs import current_rows, current_rows_of, load, load_panel
+from panelspark.sources import files
 from panelspark.sources.artifacts import output_folder
-from panelspark.sources.versions import KeyedTable
+from panelspark.sources.versions import KeyedTable, complete_versions, new_version
 from panelspark.spec import PanelSpec
 
 USER_DAYS = PanelSpec(entity="user_id", time="event_day", label="purchased")
@@ -92,19 +93,26 @@ def feature_refresh(
     output_dir: str | None = None,
     built_until: str = "2016-09-10",
 ) -> DataFrame:
-    """Refreshes stored history features with the rows loaded from the day ``built_until`` on.
+    """Refreshes stored history features with the rows loaded since the last refresh.
 
-    If there is no table yet, it is first built from the earlier rows. The outcome equals a full
-    rebuild, but untouched clients are neither computed nor written again.
+    If there is no table yet, it is first built from the rows loaded before the day ``built_until``.
+    The outcome equals a full rebuild, but untouched clients are not computed again and untouched
+    months not rewritten. The last load seen is taken once more, as it may have been under way.
     """
     rows = load(spark, data_dir, "client_months")
-    is_new = F.col("loaded_at") >= F.lit(built_until).cast("timestamp_ntz")
-    first_build = _recent_features(current_rows(rows.where(~is_new)))
     folder = output_folder(spark, "feature_refresh", output_dir)
-    table = KeyedTable(spark, f"{folder}/features", first_build.schema, KEYS)
+    last = next(complete_versions(spark, f"{folder}/progress"), None)
+    since = files.read_text(spark, f"{last}/loaded_at") if last else built_until
+    is_new = F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")
+    first_build = _recent_features(current_rows(rows.where(~is_new)))
+    table = KeyedTable(spark, f"{folder}/features", first_build.schema, KEYS, F.col(MONTH))
     if not table.exists():
         table.replace(first_build)
-    refresh_features(table, rows, rows.where(is_new))
+    (latest,) = rows.where(is_new).agg(F.max("loaded_at").cast("string")).first()
+    if latest:
+        refresh_features(table, rows, rows.where(is_new))
+        with new_version(spark, f"{folder}/progress", "refresh") as path:
+            files.write_text(spark, f"{path}/loaded_at", latest)
     return table.read()
 
 

@@ -11,12 +11,13 @@ from panelspark.credit import (
     DECLARED_SCHEMA,
     KEYS,
     MEASURES,
+    MONTH,
     key_rules,
 )
 from panelspark.operators.joins import entities, entities_except, entities_union, merge_panels
 from panelspark.operators.validation import quarantine
 from panelspark.plans.inputs import current_rows, load, load_panel
-from panelspark.runtime import concurrently
+from panelspark.runtime import checkpoint, concurrently
 from panelspark.sources.artifacts import open_run, output_folder
 from panelspark.sources.tables import save_table, write_csv
 from panelspark.sources.versions import KeyedTable
@@ -80,17 +81,16 @@ def warehouse_table_load(
 
 
 def upsert_delivery(table: KeyedTable, applications: DataFrame, activity: DataFrame) -> None:
-    """Overwrites each delivered key's columns, storing only the rows that thereby change."""
+    """Overwrites each delivered key's columns, rewriting only the months that thereby change."""
 
     def as_part(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         return rows.select(*KEYS, F.struct(*columns).alias(name))
 
     values = [*APPLICATION_COLUMNS, *MEASURES]
-    parts = (
-        as_part(_corrected(applications), "applications", APPLICATION_COLUMNS)
-        .join(as_part(_corrected(activity), "activity", MEASURES), KEYS, "full")
-        .join(as_part(table.read(), "stored", values), KEYS, "left")
-    )
+    applied = as_part(_corrected(applications), "applications", APPLICATION_COLUMNS)
+    active = as_part(_corrected(activity), "activity", MEASURES)
+    delivery = checkpoint(applied.join(active, KEYS, "full"))
+    parts = delivery.join(as_part(table.read_for(delivery), "stored", values), KEYS, "left")
     delivered = [
         f"if({part} IS NULL, stored.{name}, {part}.{name}) AS {name}"
         for part, columns in zip(SOURCES, (APPLICATION_COLUMNS, MEASURES), strict=True)
@@ -110,7 +110,7 @@ def exports_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     panel = load_panel(spark, data_dir).withColumn("change", F.lit("unchanged"))
     folder = output_folder(spark, "exports_upsert", output_dir)
-    table = KeyedTable(spark, f"{folder}/panel", panel.schema, KEYS)
+    table = KeyedTable(spark, f"{folder}/panel", panel.schema, KEYS, F.col(MONTH))
     if not table.exists():
         table.replace(panel)
     upsert_delivery(table, *load_exports(spark, data_dir))

@@ -60,6 +60,7 @@ def panel_upsert_stream(
     """Brings the stored panel up to date with the loads that arrived since the last call."""
     folder = output_folder(spark, "panel_upsert_stream", output_dir)
     loads = load_stream(spark, data_dir, "client_months")
-    table = KeyedTable(spark, f"{folder}/panel", loads.drop("loaded_at").schema, KEYS, "load_seq")
+    schema = loads.drop("loaded_at").schema
+    table = KeyedTable(spark, f"{folder}/panel", schema, KEYS, F.col(MONTH), "load_seq")
     upsert_stream(loads, key_rules(), table, folder, interval).awaitTermination()
     return table.read()

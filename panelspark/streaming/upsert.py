@@ -17,8 +17,8 @@ def upsert_stream(
     """Upserts arriving rows that keep the ``rules``, and writes the others to ``quarantine``.
 
     The table has a ``sequence`` column and is itself the only state, so no row is ever too late,
-    and neither the order of arrival nor a repeated batch changes the outcome. A batch costs in
-    proportion to its own size, not to that of the table.
+    and neither the order of arrival nor a repeated batch changes the outcome. A batch reads and
+    rewrites only the partitions of the table that it has rows for.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
