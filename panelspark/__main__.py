@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +27,9 @@ def _options(job: Job, pairs: Sequence[str]) -> dict:
     return options
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Runs one of ``jobs``, by default those of :mod:`panelspark.plans`."""
+    jobs = jobs or all_jobs()
     summaries = [f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()]
     parser = argparse.ArgumentParser(
         prog="panelspark",
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="job")
-    parser.add_argument("data_dir", help="the folder of input tables, or catalog:<database>")
+    parser.add_argument("data_dir", help="the folder of inputs, catalog:<database> or a JDBC URL")
     parser.add_argument("options", nargs="*", metavar="name=value", help="options of the job")
     parser.add_argument("--result", help="a new folder for the result; without it, some is shown")
     parsed = parser.parse_args(arguments)

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,19 +14,24 @@ Job = Callable[..., DataFrame]
 
 
 def _is_job(function: Callable) -> bool:
-    takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    return takes_tables and not function.__name__.startswith(("_", "load"))
+    first = list(inspect.signature(function).parameters)[:2]
+    takes_folder = first in (["spark", "data_dir"], ["spark", "model_store"])
+    return takes_folder and not function.__name__.startswith(("_", "load"))
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every public function under :mod:`panelspark.plans` of ``spark`` and ``data_dir``.
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions of ``spark`` and a folder.
 
+    The folder is a ``data_dir``, or a ``model_store`` for a job that reads only what training left.
     Functions that merely load a table start with ``load`` and are left out.
     """
-    modules = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(importlib.import_module(module.name)).items()
-        if inspect.isfunction(function) and function.__module__ == module.name and _is_job(function)
-    }
+    functions = inspect.getmembers(module, inspect.isfunction)
+    own = {name: job for name, job in functions if job.__module__ == module.__name__}
+    return {name: job for name, job in own.items() if _is_job(job)}
+
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs of every module under :mod:`panelspark.plans`."""
+    found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
+    return {name: job for module in modules for name, job in jobs_in(module).items()}

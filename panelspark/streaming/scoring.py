@@ -1,48 +1,40 @@
 """Scoring uploaded files as they arrive."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelspark.runtime import cached, concurrently, local_frame
+from panelspark.runtime import cached, local_frame
 from panelspark.sources import files
-from panelspark.sources.tables import write_parquet
-from panelspark.sources.uploads import UploadFormat, upload_chunks
+from panelspark.sources.uploads import UploadFormat
 from panelspark.streaming.runner import start_stream
 
+# Writes what is to be kept of a batch's lines, given the folder name that the batch has for itself.
+BatchWriter = Callable[[DataFrame, str], None]
+
 
 def score_stream(
-    uploads: DataFrame,
+    chunks: DataFrame,
     upload_format: UploadFormat,
-    score: Callable[[DataFrame], DataFrame],
+    write: BatchWriter,
     folder: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Writes ``score`` of every sound line to ``predictions``, and other lines to ``quarantine``.
+    """Hands the lines of arriving chunks to ``write``, batch by batch.
 
-    An upload may be delivered again at any later time, so its id is remembered without a watermark.
-    Each batch writes to a folder of its own, which a repeat of that batch replaces.
+    Each batch writes to subfolders of its own, which a repeat of that batch replaces.
     """
 
-    def handle_batch(chunks: DataFrame, batch_id: int) -> None:
-        with cached(upload_format.read_lines(chunks)) as lines:
-            outputs = {
-                "predictions": score(upload_format.sound_lines(lines)),
-                "quarantine": upload_format.unsound_lines(lines),
-            }
-            writes = [
-                partial(write_parquet, rows, f"{folder}/{name}/batch_id={batch_id}")
-                for name, rows in outputs.items()
-            ]
-            concurrently(lines.sparkSession, writes)
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(upload_format.read_lines(batch)) as lines:
+            write(lines, f"batch_id={batch_id}")
 
-    return start_stream(upload_chunks(uploads), handle_batch, folder, interval)
+    return start_stream(chunks, handle_batch, folder, interval)
 
 
 def stored_predictions(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The given columns of everything that :func:`score_stream` has predicted so far."""
+    """The given columns of everything that a stream has written to ``predictions`` as Parquet."""
     if not files.exists(spark, f"{folder}/predictions"):
         return local_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(f"{folder}/predictions").drop("batch_id")

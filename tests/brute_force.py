@@ -151,3 +151,45 @@ def feature_table(panel: pd.DataFrame, test_start: int | None) -> pd.DataFrame:
             for stat in ("min", "max", "mean", "std"):
                 added[f"{name}_{stat}_last_{window}"] = earlier.iloc[:, :window].agg(stat, axis=1)
     return filled(added)
+
+
+def crossed_logit(inputs, labels, groupings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Coefficients, their errors and the variances at the top of the Laplace likelihood.
+
+    All effects are solved for together in one dense system, and the likelihood is climbed by Newton
+    steps on differences of its values.
+    """
+    codes = [np.unique(grouping, return_inverse=True)[1] for grouping in groupings]
+    sizes = [code.max() + 1 for code in codes]
+    first, second, size = codes[0], codes[1] + sizes[0], sum(sizes)
+    effects = np.zeros(size)
+
+    def likelihood(point: np.ndarray) -> float:
+        precision, fixed = np.repeat(point[-2:] ** -2.0, sizes), inputs @ point[:-2]
+        while True:
+            log_odds = fixed + effects[first] + effects[second]
+            fitted = sigmoid(log_odds)
+            links = np.bincount(first * size + second, fitted * (1 - fitted), size * size)
+            links = links.reshape(size, size) + links.reshape(size, size).T
+            curvature = links + np.diag(links.sum(axis=0) + precision)
+            pull = sum(np.bincount(code, labels - fitted, size) for code in (first, second))
+            step = np.linalg.solve(curvature, pull - precision * effects)
+            effects[:] += step.clip(-1, 1)
+            if np.abs(step).max() < 1e-8:
+                fit = (labels * log_odds - np.logaddexp(0, log_odds)).sum()
+                spread = np.log(precision).sum() - np.linalg.slogdet(curvature)[1]
+                return fit + (spread - precision @ effects**2) / 2
+
+    point = np.array([-3.5, *np.zeros(inputs.shape[1] - 1), 1.0, 0.2])
+    moves, step = 0.005 * np.eye(len(point)), np.ones(1)
+    while np.abs(step).max() > 0.02:
+        here = likelihood(point)
+        up, down = (np.array([likelihood(point + s * move) for move in moves]) for s in (1, -1))
+        bends = np.diag(up + down - 2 * here)
+        for a, b in zip(*np.triu_indices(len(point), 1)):
+            both = likelihood(point + moves[a] + moves[b])
+            bends[a, b] = bends[b, a] = both - up[a] - up[b] + here
+        covariance = np.linalg.inv(-bends) * 0.005**2
+        step = covariance @ (up - down) / 0.01
+        point += step
+    return point[:-2], np.sqrt(np.diag(covariance))[:-2], point[-2:] ** 2

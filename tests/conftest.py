@@ -32,6 +32,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """About 6,000 clients: enough for a model of a single month to be judged."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

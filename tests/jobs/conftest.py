@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from panelspark.plans.catalog import all_jobs
@@ -15,6 +16,39 @@ from panelspark.runtime import concurrently
 
 RUN_ID = "first"
 
+# One fit per family. Tuning is tested on the narrow table of ``model_search_stage``.
+UNTUNED_GRIDS = {
+    "weighted_boosting": {"iterations": [5], "depth": [3]},
+    "undersampled_ensemble": {"bags": [3], "iterations": [2], "depth": [2]},
+    "random_forest": {"trees": [20], "depth": [6]},
+    "balanced_boosting": {"iterations": [5], "depth": [3]},
+    "adaptive_boosting": {"iterations": [3], "learning_rate": [0.5]},
+}
+SMALL_MODELS = {
+    "adaptive_boosting_model": {"iterations": 8},
+    "balanced_forest_model": {"trees": 30, "depth": 6},
+    "boosted_trees_model": {"iterations": 12, "depth": 3},
+    "calibrated_model_study": {"iterations": 6, "depth": 3},
+    "grouped_grid_search": {"iterations": 5, "depth": 3},
+    "model_search_stage": {"grids": "small"},
+    "random_forest_model": {"trees": 30, "depth": 6},
+    "sequence_model_study": {"iterations": 20},
+    "snapshot_model_study": {"grid": "small"},
+    "tabular_model_study": {"grid": "small"},
+    "training_run": {"grids": UNTUNED_GRIDS},
+    "undersampled_ensemble_model": {"iterations": 3, "depth": 2},
+    "walk_forward_backtest": {"iterations": 8, "depth": 3},
+}
+
+
+def land_uploads(data_dir: str, inbox: Path, keep=lambda upload_id: True) -> str:
+    """Writes each upload as the file ``<upload_id>.csv``."""
+    inbox.mkdir(parents=True, exist_ok=True)
+    for upload in pq.read_table(f"{data_dir}/upload_files.parquet").to_pylist():
+        if upload["body"] is not None and keep(upload["upload_id"]):
+            (inbox / f"{upload['upload_id']}.csv").write_bytes(upload["body"].encode())
+    return str(inbox)
+
 
 @dataclass
 class Outcome:
@@ -41,10 +75,16 @@ def run(spark, tmp_path_factory):
     @cache
     def run_job(name: str, data_dir: str) -> Outcome:
         folder = root / Path(data_dir).name / name
-        offered = {"output_dir": str(folder), "run_id": RUN_ID}
+        offered = {
+            "data_dir": lambda: data_dir,
+            "output_dir": lambda: str(folder),
+            "run_id": lambda: RUN_ID,
+            "model_store": lambda: str(run_job("training_run", data_dir).folder),
+            "csv_dir": lambda: land_uploads(data_dir, folder / "inbox"),
+        }
         taken = offered.keys() & inspect.signature(jobs[name]).parameters
-        result = jobs[name](spark, data_dir, **{key: offered[key] for key in taken})
-        return Outcome(result.toArrow(), folder)
+        options = {key: offered[key]() for key in taken} | SMALL_MODELS.get(name, {})
+        return Outcome(jobs[name](spark, **options).toArrow(), folder)
 
     return run_job
 
@@ -61,8 +101,10 @@ def run_ahead(request, spark, run):
     def start(test, data_dir: str) -> str:
         cases = [item for item in request.session.items if item.function is test]
         names = dict.fromkeys(case.callspec.params["name"] for case in cases)
-        batch_jobs = [name for name in names if not name.endswith("_stream")]
-        concurrently(spark, [partial(attempt, name, data_dir) for name in batch_jobs])
+        batch_jobs = [name for name in names if not name.endswith(("_stream", "_folder_scoring"))]
+        for needs_training in (False, True):
+            wave = [name for name in batch_jobs if name.startswith("predictor_") == needs_training]
+            concurrently(spark, [partial(attempt, name, data_dir) for name in wave])
         return data_dir
 
     return start

@@ -3,30 +3,32 @@
 import shutil
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from panelspark.credit import APPLIED, DECLARED, KEYS, MEASURES
-from panelspark.models.base import Decision, fit_preprocessor, training_matrix
+from panelspark.credit import APPLIED, CLIENT, DECLARED, KEYS, MEASURES, MONTH
+from panelspark.models.base import ConstantModel, Decision, fit_preprocessor, training_matrix
 from panelspark.models.trees import DecisionTree
 from panelspark.operators.validation import SchemaMismatch
 from panelspark.plans.catalog import all_jobs
 from panelspark.plans.evaluation.tracking import metric_tracking
-from panelspark.plans.features.history import refresh_features
+from panelspark.plans.features.history import feature_refresh, refresh_features
 from panelspark.plans.inputs import load, load_labelled_panel, load_panel
-from panelspark.plans.scoring.uploads import upload_scoring
-from panelspark.plans.training.predictor import training_run
+from panelspark.plans.scoring.uploads import predictor_upload_scoring, upload_scoring
+from panelspark.plans.training.predictor import GateNotPassed, training_run
 from panelspark.plans.training.stages import ingest, validate
 from panelspark.plans.warehouse.exports import load_exports, upsert_delivery, warehouse_table_load
 from panelspark.sources.artifacts import Run
 from panelspark.sources.metric_log import read_log
-from panelspark.sources.registry import current_model
+from panelspark.sources.registry import current_model, publish_model
 from panelspark.sources.versions import KeyedTable, complete_versions
+from tests.brute_force import roc_area
 from tests.comparison import assert_same_rows, run_statement
-from tests.jobs.conftest import RUN_ID
+from tests.jobs.conftest import RUN_ID, UNTUNED_GRIDS
 from tests.odd_tables import write_table
 
 
@@ -37,7 +39,8 @@ def read_csv_files(folder: Path) -> pd.DataFrame:
 
 def stored_table(spark, folder: Path) -> KeyedTable:
     newest = next(complete_versions(spark, str(folder)))
-    return KeyedTable(spark, str(folder), spark.read.parquet(newest).schema, KEYS)
+    schema = spark.read.parquet(newest).drop("part").schema
+    return KeyedTable(spark, str(folder), schema, KEYS, F.col(MONTH))
 
 
 def test_ingestion_binds_by_position_and_replaces_only_its_own_run(spark, odd_dir, tmp_path):
@@ -109,8 +112,9 @@ def test_training_again_under_the_same_run_id_doubles_nothing(spark, run, odd_di
         return [logged, *(len(first.stored(name)) for name in tables)]
 
     before = stored_rows()
-    again = training_run(spark, odd_dir, str(first.folder), RUN_ID)
+    again = training_run(spark, odd_dir, str(first.folder), RUN_ID, UNTUNED_GRIDS)
 
+    assert len(list(first.folder.glob("current/predictor/*"))) == 1
     assert stored_rows() == before
     assert_same_rows(again.select(*KEYS, "side"), first.table.select([*KEYS, "side"]))
 
@@ -131,6 +135,44 @@ def test_the_predictor_scores_an_uploaded_month_like_a_stored_one(spark, run, sa
     assert both["score"].tolist() == pytest.approx(both["score_stored"].tolist())
 
 
+def test_uploads_are_scored_by_the_current_predictor_after_their_history(run, sample_dir):
+    trained, outcome = run("training_run", sample_dir), run("predictor_upload_scoring", sample_dir)
+    sent = run_statement("csv_folder_scoring", sample_dir).to_pandas()
+    rows = outcome.rows.merge(sent.assign(upload_id=sent["source_file"].str[:-4].astype(int)))
+    months = run_statement("current_panel", sample_dir).to_pandas().groupby(CLIENT)[MONTH].agg(list)
+    judged = rows[rows[APPLIED].isin([0, 1])]
+
+    assert len(rows) == len(outcome.rows) == len(sent)
+    assert len(read_csv_files(outcome.folder / "predictions")) == len(sent)
+    assert set(zip(rows["run_id"], rows["model_name"], rows["threshold"])) == {
+        (RUN_ID, trained.rows["model_name"][0], trained.rows["threshold"][0])
+    }
+    assert rows["history_rows"].tolist() == [
+        sum(earlier < month for earlier in months.get(client, []))
+        for client, month in zip(rows[CLIENT], rows[MONTH])
+    ]
+    assert (rows["predicted_column"] == (rows["score"] > rows["threshold"])).all()
+    assert 0.7 < roc_area(judged[APPLIED], judged["score"]) < 0.97
+
+
+def test_scoring_follows_what_is_published(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no predictor has been published"):
+        predictor_upload_scoring(spark, odd_dir, str(tmp_path))
+    for run_id, chance in (("older", 0.2), ("newer", 0.9)):
+        model = PipelineModel([ConstantModel(chance), Decision("constant", 0.5)])
+        publish_model(Run(spark, str(tmp_path), run_id), "predictor", model)
+        scored = predictor_upload_scoring(spark, odd_dir, str(tmp_path))
+
+        assert scored.select("run_id", "score").distinct().collect() == [(run_id, chance)]
+
+
+def test_an_enforced_gate_keeps_a_failing_model_unpublished(spark, empty_dir, tmp_path):
+    with pytest.raises(GateNotPassed, match="incomplete"):
+        training_run(spark, empty_dir, str(tmp_path), grids=UNTUNED_GRIDS, enforce_gate=True)
+
+    assert not (tmp_path / "current").exists()
+
+
 @pytest.mark.parametrize("name", ["exports_upsert", "feature_refresh"])
 def test_running_an_upsert_again_keeps_the_stored_table(spark, run, odd_dir, name):
     first = run(name, odd_dir)
@@ -167,9 +209,10 @@ def test_loading_the_warehouse_table_replaces_its_content(spark, odd_dir, tiny_d
 def test_a_repeated_delivery_writes_nothing(spark, run, odd_dir):
     outcome = run("exports_upsert", odd_dir)
     table = stored_table(spark, outcome.folder / "panel")
+    versions = list(complete_versions(spark, table.folder))
     upsert_delivery(table, *load_exports(spark, odd_dir))
 
-    assert spark.read.parquet(next(complete_versions(spark, table.folder))).isEmpty()
+    assert list(complete_versions(spark, table.folder)) == versions
     assert_same_rows(table.read(), outcome.table)
 
 
@@ -178,13 +221,28 @@ def test_refresh_touches_only_clients_with_new_rows_and_can_be_repeated(spark, r
     table = stored_table(spark, outcome.folder / "features")
     rows = load(spark, tiny_dir, "client_months")
     new_rows = rows.where("loaded_at >= TIMESTAMP_NTZ '2016-09-10'")
-    written = spark.read.parquet(next(complete_versions(spark, table.folder)))
+    upserts = []
+    refresh_features(SimpleNamespace(upsert=upserts.append), rows, new_rows)
+    (written,) = upserts
 
     assert not written.isEmpty() and written.join(new_rows, "client_nr", "left_anti").isEmpty()
     refresh_features(table, rows, new_rows)
     assert_same_rows(table.read(), outcome.table)
 
 
+def test_a_refresh_goes_on_from_the_last_load_that_it_saw(spark, tmp_path):
+    loads, output = tmp_path / "client_months.parquet", tmp_path / "output"
+    loads.mkdir()
+    for month in (1, 2, 3, 4):
+        row = [1, 201600 + month, 0, 0, *[month] * 8, month, datetime(2016, month + 1, 1)]
+        write_table(loads / f"{month}.parquet", "client_months", [row])
+        features = feature_refresh(spark, str(tmp_path), str(output), built_until="2016-02-15")
+    rewritten = sorted(path.name for path in max(output.glob("features/*")).glob("part=*"))
+
+    assert rewritten == ["part=201603", "part=201604"]
+    assert_same_rows(features, run_statement("feature_refresh", str(tmp_path)))
+
+
 def test_export_files_follow_the_row_index(run, sample_dir):
     exported = read_csv_files(run("sorted_panel_export", sample_dir).path("exports/panel"))
     assert exported["row_index"].tolist() == list(range(len(exported)))

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from panelspark.plans.catalog import all_jobs
 from panelspark.streaming import monitor, runner, scoring, upsert
 from tests.comparison import assert_same_rows, run_statement
+from tests.jobs.conftest import land_uploads
 
 ARRIVING_TABLES = {
     "upload_scoring_stream": ("upload_files", scoring),
@@ -51,6 +53,34 @@ def test_stream_survives_shuffled_arrivals_and_a_stop(spark, odd_dir, tmp_path,
     assert_same_rows(job(spark, str(inputs), output), run_statement(name, odd_dir))
 
 
+def test_landing_files_are_scored_once_across_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    job = partial(all_jobs()["csv_folder_scoring"], spark, odd_dir, str(inbox), output)
+
+    land_uploads(odd_dir, inbox, lambda _: False)
+    assert job().isEmpty()
+    land_uploads(odd_dir, inbox, lambda upload_id: upload_id % 2 == 0)
+    job()
+    land_uploads(odd_dir, inbox)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(scoring, "start_stream", start_and_fail_before_commit)
+        job()
+
+    assert_same_rows(job(), run_statement("csv_folder_scoring", odd_dir))
+
+
+def test_a_batch_over_a_folder_replaces_its_output(spark, odd_dir, tmp_path):
+    job = partial(all_jobs()["csv_folder_scoring"], spark, odd_dir, output_dir=str(tmp_path))
+    inbox = land_uploads(odd_dir, tmp_path / "inbox")
+    job(inbox, stream=False)
+    # This file is deliberately broken.
+    Path(inbox, "a+b 100%.csv").write_bytes(b"no header\n\xff\x00")
+
+    assert_same_rows(job(inbox, stream=False), run_statement("csv_folder_scoring", odd_dir))
+    quarantined = pd.read_parquet(tmp_path / "quarantine").set_index("source_file")
+    assert quarantined.loc["a+b 100%.csv", ["line_no", "reason"]].tolist() == [2, "header"]
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_dir, tmp_path, monkeypatch):
     rows = pq.read_table(Path(odd_dir, "client_months.parquet"))
     arrivals = tmp_path / "client_months.parquet"
