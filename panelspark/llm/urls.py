@@ -87,7 +87,8 @@ def _decide_by_join(
     place, winner = ["host", "path"], unused_name(pages, "_winner")
     ranked = pages.select(place).distinct().select("*", F.posexplode(candidates).alias("nr", "key"))
     best = F.min_by(F.struct("key", "blocks"), "nr").alias(winner)
-    joined = pages.join(checkpoint(ranked.join(keys, "key").groupBy(place).agg(best)), place, "left")
+    winners = checkpoint(ranked.join(keys, "key").groupBy(place).agg(best))
+    joined = pages.join(winners, place, "left")
     decided = with_fields(joined, _decision(F.col(winner).key, F.col(winner).blocks, default))
     return decided.select(*other_columns(pages, ["rule", "verdict"]), "rule", "verdict")
 

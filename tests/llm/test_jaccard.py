@@ -34,7 +34,9 @@ def brute_force(texts: dict):
         if (common := len(sets[a] & sets[b])) and 9 * common >= 4 * (len(sets[a]) + len(sets[b]))
     ]
     classes, ends = smallest_connected(texts, links), [end for link in links for end in link]
-    return {key: {"doc_id": key, "class_id": classes[key], "n_links": ends.count(key)} for key in texts}
+    return {
+        key: {"doc_id": key, "class_id": classes[key], "n_links": ends.count(key)} for key in texts
+    }
 
 
 def edited(text, edits, draw):
@@ -98,10 +100,12 @@ def test_pairs_are_dropped_just_where_the_posterior_falls_below_the_tolerance():
 def test_pruning_keeps_similar_pairs_and_spares_verifying_distant_ones():
     words = prose(0, 3000).split()
     texts = [" ".join(words[shift : shift + 1004]) for shift in (0, 100, 600)]
-    values = np.array([np.frombuffer(s.as_py(), "u2") for s in signatures(pa.array(texts), Similarity())])
+    signed = signatures(pa.array(texts), Similarity()).to_pylist()
+    values = np.array([np.frombuffer(signature, np.uint16) for signature in signed])
+    kept = prune(np.array([[0, 1], [0, 2]]), values, Similarity().least_matches())
 
     assert (values[0] == values[1]).mean() == pytest.approx(900 / 1100, abs=0.1)
-    assert prune(np.array([[0, 1], [0, 2]]), values, Similarity().least_matches()).tolist() == [[0, 1]]
+    assert kept.tolist() == [[0, 1]]
 
 
 def test_components_of_paths_stars_and_random_links(spark):

@@ -20,7 +20,7 @@ def recall_of(found, vectors, query_ids, k=20):
     for at, query in enumerate(query_ids):
         scores, own = vectors @ vectors[query], rows[at * k : at * k + k]
         scores[query] = -np.inf
-        assert [row.score for row in own] == pytest.approx(scores[[row.vec_id for row in own]], 1e-12)
+        assert all(row.score == pytest.approx(scores[row.vec_id], rel=1e-12) for row in own)
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
         hits += len({row.vec_id for row in own} & set(np.argsort(-scores, kind="stable")[:k]))
     return hits / len(rows)

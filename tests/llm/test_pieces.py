@@ -43,7 +43,10 @@ def jumbles(vocabulary, count):
 
 
 @settings(deadline=None)
-@given(st.text("ab\0🙂", max_size=60), st.sets(st.text("ab\0🙂", min_size=1, max_size=11), min_size=1))
+@given(
+    st.text("ab\0🙂", max_size=60),
+    st.sets(st.text("ab\0🙂", min_size=1, max_size=11), min_size=1),
+)
 def test_the_suffix_array_finds_every_occurrence(text, patterns):
     patterns = [*patterns, ""]
     found = PatternSet(patterns).occurrences(to_codes(text))
@@ -104,7 +107,7 @@ def test_the_space_mark_is_reported_as_not_coming_back(spark, vocabulary):
 def test_ids_that_spell_no_text_are_decoded_as_by_the_library(spark, vocabulary, library):
     hello, broken = library.encode("Hello"), [vocabulary.byte_ids[byte] for byte in b"\xe2\x82"]
     rows = [[1, *hello, 2], [*hello, *broken, *hello], [*hello, 0]]
-    ids = local_frame(spark, [(row,) for row in [*rows, [*hello, None, -1]]], "token_ids array<int>")
+    ids = local_frame(spark, zip([*rows, [*hello, None, -1]]), "token_ids array<int>")
 
     decoded = [row.decoded_text for row in decode_ids(ids, vocabulary).collect()]
     assert decoded == library.decode([*rows, [*hello, 0, 0]])

@@ -47,7 +47,7 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark):
     long = (2, prose(0, 50_000), "en", None, 0)
     rows = [(0, None, None, None, None), (1, "", "en", "a", 0), long, long, (None, "b", "", "", 1)]
     docs = local_frame(spark, rows, DOCUMENTS)
-    odd = with_clashing(docs, "kept", "clean_text", "class_id", "removed_words", "size", "token_ids")
+    odd = with_clashing(docs, "kept", "clean_text", "class_id", "removed_words", "token_ids")
     survivors = [[2, 2], [0, 1, 2], [0, 1, 2, 2, None], [2], [0, 1, 2, 2, None]]
 
     for (name, stage), expected in zip(corpus_pipeline.STAGES, survivors, strict=True):

@@ -59,7 +59,8 @@ def test_odd_rows_and_clashing_columns(spark):
     long = prose(0, 300_000)
     rows = [(0, None), (1, ""), (2, " \n"), (3, long), (3, long), (None, long), (4, f"New. {long}")]
     docs = local_frame(spark, rows, "doc_id long, text string")
-    found = rows_of(remove_repeated_spans(with_clashing(docs, "removed_words", "_passages", "hash")))
+    docs = with_clashing(docs, "removed_words", "_passages", "hash")
+    found = rows_of(remove_repeated_spans(docs))
 
     assert len(found) == len(rows)
     assert {row["doc_id"]: row["text"] for row in found} == dict(rows) | {4: "New. "}

@@ -75,7 +75,8 @@ def test_many_rules_decide_as_trying_each_would(spark, max_cascade_rules):
             for verdict, domain, start in rules
             if f".{host}".endswith(f".{domain}") and path.startswith(start)
         ]
-        assert (found[key]["verdict"], found[key]["rule"]) == max(fitting, default=("allow", None))[-2:]
+        *_, verdict, rule = max(fitting, default=("allow", None))
+        assert (found[key]["verdict"], found[key]["rule"]) == (verdict, rule)
 
 
 def test_either_table_may_be_empty(spark):
