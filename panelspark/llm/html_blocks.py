@@ -154,7 +154,7 @@ def _is_furniture(element: _Element, page_prose: int) -> bool:
         return False
     if element.marks == {"header"} and element.parent.zone == ARTICLE:
         return not element.holds_title
-    return not (element.holds_title and 2 * element.prose > page_prose)
+    return not (element.holds_title and (element.landmark or 2 * element.prose > page_prose))
 
 
 def _main_element(elements: list[_Element], blocks: list[_Block]) -> _Element:

@@ -11,6 +11,6 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Reads a table. A small one in few files is dealt to all cores, as text is costly per row."""
     path = f"{data_dir}/{table}.parquet"
     rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and files.size_of(spark, path) < _SMALL_BYTES:
+    if files.size_of(spark, path) < _SMALL_BYTES and len(rows.inputFiles()) < cores:
         return rows.repartition(cores)
     return rows

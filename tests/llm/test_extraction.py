@@ -46,6 +46,10 @@ LAYOUTS = {
         f"<article>{STORY}<section id=comments><article><p>{CHATTER * 9}</article></section>",
         TEXT,
     ),
+    "article named by its topic": (
+        f"<article class=topic-social>{STORY}</article><aside>{COMMENTS}</aside>",
+        TEXT,
+    ),
     "teasers as articles": (f"<div>{STORY}</div><div><article><p>A teaser.</article></div>", TEXT),
     "table": (f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>", TEXT),
     "line breaks": (f"<div>{LINKS}</div><div>Title<br>{FIRST}<br>{SECOND}</div><div>By us.", TEXT),
