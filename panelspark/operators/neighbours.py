@@ -198,12 +198,16 @@ def nearest_neighbours(
     k: int,
     cell_rows: int = CELL_ROWS,
     block_rows: int = BLOCK_ROWS,
+    slack: float = 1.0,
 ) -> DataFrame:
     """Per query, ``neighbours``: its ``k`` nearest candidates by Euclidean distance, nearest first.
 
     Candidates have all ``columns``; a query is compared on those that it has. The other columns of
     ``queries`` identify a query and are returned. Those of ``candidates`` make up a neighbour's
     ``candidate``, beside its ``distance``. Without any candidate the result is empty.
+
+    With a ``slack`` above 1, the last neighbour may be that many times as far as the true one. That
+    shrinks the radius, and spares most of the cells that a query with a missing column would visit.
     """
     width = len(columns)
 
@@ -249,7 +253,7 @@ def nearest_neighbours(
     visiting = checkpoint(
         at_home.unionByName(asking.select("query", "point"), allowMissingColumns=True)
         .groupBy("query", "point")
-        .agg(F.coalesce(kth_distance, F.lit(float("inf"))).alias("radius"))
+        .agg(F.coalesce(kth_distance / slack, F.lit(float("inf"))).alias("radius"))
         .withColumn("cell", F.explode(_other_cells_within(cells, cuts, width)))
     )
     nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "candidate"))), 1, k)

@@ -55,14 +55,17 @@ def nearest_donor_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.drop(similarity).withColumnRenamed(DONOR, "donor_nr")
 
 
-def nearest_rows_imputation(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def nearest_rows_imputation(
+    spark: SparkSession, data_dir: str, k: int = 3, slack: float = 1.0
+) -> DataFrame:
     """Fills each missing risk grade with the mean grade of the most similar client-months.
 
-    The donors are named by their ``load_seq``.
+    The donors are named by their ``load_seq``. On a large table, a ``slack`` of 1.25 saves most of
+    the search, and lets the last donor be a quarter further away than the nearest possible.
     """
     rows = current_rows(load(spark, data_dir, "client_months"))
     panel = checkpoint(rows.select(*KEYS, *MEASURES, "load_seq"))
-    imputer = KnnImputer(KEYS, GRADE, AMOUNTS, "load_seq", k).fit(panel)
+    imputer = KnnImputer(KEYS, GRADE, AMOUNTS, "load_seq", k, slack).fit(panel)
     return imputer.imputations(panel).withColumnRenamed("donors", "donor_seqs")
 
 
