@@ -153,43 +153,48 @@ def feature_table(panel: pd.DataFrame, test_start: int | None) -> pd.DataFrame:
     return filled(added)
 
 
-def crossed_logit(inputs, labels, groupings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Coefficients, their errors and the variances at the top of the Laplace likelihood.
+def crossed_logit(inputs, labels, groupings) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and their errors at the top of the Laplace likelihood of two crossed groupings.
 
-    All effects are solved for together in one dense system, and the likelihood is climbed by Newton
-    steps on differences of its values.
+    The likelihood is climbed by Newton steps on differences of its values.
     """
-    codes = [np.unique(grouping, return_inverse=True)[1] for grouping in groupings]
-    sizes = [code.max() + 1 for code in codes]
-    first, second, size = codes[0], codes[1] + sizes[0], sum(sizes)
-    effects = np.zeros(size)
+    many, few = (np.unique(grouping, return_inverse=True)[1] for grouping in groupings)
+    u, v = np.zeros(many.max() + 1), np.zeros(few.max() + 1)
 
     def likelihood(point: np.ndarray) -> float:
-        precision, fixed = np.repeat(point[-2:] ** -2.0, sizes), inputs @ point[:-2]
-        while True:
-            log_odds = fixed + effects[first] + effects[second]
+        """``point`` ends in the two deviations, by which standard normal effects are scaled."""
+        fixed, (s, t) = (inputs * point[:-2]).sum(axis=1), point[-2:]
+        for _ in range(50):
+            log_odds = fixed + s * u[many] + t * v[few]
             fitted = sigmoid(log_odds)
-            links = np.bincount(first * size + second, fitted * (1 - fitted), size * size)
-            links = links.reshape(size, size) + links.reshape(size, size).T
-            curvature = links + np.diag(links.sum(axis=0) + precision)
-            pull = sum(np.bincount(code, labels - fitted, size) for code in (first, second))
-            step = np.linalg.solve(curvature, pull - precision * effects)
-            effects[:] += step.clip(-1, 1)
-            if np.abs(step).max() < 1e-8:
-                fit = (labels * log_odds - np.logaddexp(0, log_odds)).sum()
-                spread = np.log(precision).sum() - np.linalg.slogdet(curvature)[1]
-                return fit + (spread - precision @ effects**2) / 2
-
-    point = np.array([-3.5, *np.zeros(inputs.shape[1] - 1), 1.0, 0.2])
-    moves, step = 0.005 * np.eye(len(point)), np.ones(1)
-    while np.abs(step).max() > 0.02:
+            weights = np.zeros((len(u), len(v)))
+            weights[many, few] = fitted * (1 - fitted)
+            own, across = 1 + s * s * weights.sum(axis=1), s * t * weights
+            rest = np.diag(1 + t * t * weights.sum(axis=0))
+            rest -= np.einsum("ij,ik->jk", across, across / own[:, None])
+            pull_u = s * np.bincount(many, labels - fitted) - u
+            pull_v = t * np.bincount(few, labels - fitted) - v
+            step_v = np.linalg.solve(rest, pull_v - (across.T * pull_u / own).sum(axis=1))
+            step_u = (pull_u - (across * step_v).sum(axis=1)) / own
+            u[:], v[:] = u + step_u.clip(-1, 1), v + step_v.clip(-1, 1)
+            if np.abs(step_u).max() < 1e-9:
+                break
+        fit = (labels * log_odds - np.logaddexp(0, log_odds)).sum()
+        return fit - (u @ u + v @ v + np.log(own).sum() + np.linalg.slogdet(rest)[1]) / 2
+
+    point, width = np.array([-3.5, *np.zeros(inputs.shape[1] - 1), 1.0, 0.2]), 0.002
+    moves = width * np.eye(len(point))
+    for _ in range(12):
         here = likelihood(point)
         up, down = (np.array([likelihood(point + s * move) for move in moves]) for s in (1, -1))
         bends = np.diag(up + down - 2 * here)
         for a, b in zip(*np.triu_indices(len(point), 1)):
             both = likelihood(point + moves[a] + moves[b])
             bends[a, b] = bends[b, a] = both - up[a] - up[b] + here
-        covariance = np.linalg.inv(-bends) * 0.005**2
-        step = covariance @ (up - down) / 0.01
-        point += step
-    return point[:-2], np.sqrt(np.diag(covariance))[:-2], point[-2:] ** 2
+        sizes, axes = np.linalg.eigh(bends / width**2)
+        covariance = axes / np.abs(sizes) @ axes.T
+        step = covariance @ (up - down) / (2 * width)
+        point += step / max(1, 2 * np.abs(step).max())
+        if np.abs(step).max() < 0.01:
+            return point[:-2], np.sqrt(np.diag(covariance))[:-2]
+    raise ArithmeticError("the likelihood has no top nearby")

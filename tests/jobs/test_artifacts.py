@@ -137,7 +137,7 @@ def test_the_predictor_scores_an_uploaded_month_like_a_stored_one(spark, run, sa
 
 def test_uploads_are_scored_by_the_current_predictor_after_their_history(run, sample_dir):
     trained, outcome = run("training_run", sample_dir), run("predictor_upload_scoring", sample_dir)
-    sent = run_statement("csv_folder_scoring", sample_dir).to_pandas()
+    sent = run_statement("csv_folder_scoring", sample_dir).to_pandas().iloc[:, :-2]
     rows = outcome.rows.merge(sent.assign(upload_id=sent["source_file"].str[:-4].astype(int)))
     months = run_statement("current_panel", sample_dir).to_pandas().groupby(CLIENT)[MONTH].agg(list)
     judged = rows[rows[APPLIED].isin([0, 1])]
