@@ -44,7 +44,8 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
 
     job = jobs[parsed.job]
     options = _options(job, parsed.options)
-    spark = SparkSession.builder.appName(f"panelspark {parsed.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"panelspark {parsed.job}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     apply_recommended_settings(spark)
     result = job(spark, parsed.data_dir, **options)
     if parsed.result:
