@@ -9,11 +9,13 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from panelspark.llm.batches import offsets
 from panelspark.llm.suffix_array import BARRIER, PatternSet, from_codes, to_codes
 
-_REMEMBERED_PAIRS = 500_000
+# A prime number of slots, each of which remembers one pair of pieces and its verdict.
+_VERDICT_SLOTS = 2_097_143
 
 
 class Vocabulary(NamedTuple):
@@ -27,8 +29,8 @@ class Vocabulary(NamedTuple):
     leading_space: bool
 
 
-class MergeOrder(dict):
-    """Whether a BPE model leaves two pieces side by side, by ``left * vocabulary size + right``.
+class MergeOrder:
+    """Whether a BPE model leaves two pieces side by side.
 
     A split is the one that merging by score produces exactly if each pair of neighbours in it,
     taken alone, merges into just that pair (Berglund and van der Merwe 2023). Of the edges that end
@@ -39,6 +41,7 @@ class MergeOrder(dict):
         self._pieces = vocabulary.pieces
         self._scores = dict(zip(vocabulary.pieces, vocabulary.scores, strict=True))
         self._histories: dict[str, list[tuple[str, str, float]]] = {}
+        self._verdicts = np.zeros(_VERDICT_SLOTS, np.int64)
 
     def _history(self, piece: str) -> list[tuple[str, str, float]]:
         """The first symbol, the last symbol and the next merge's score while a piece is merged."""
@@ -69,13 +72,21 @@ class MergeOrder(dict):
             else:
                 return True
 
-    def __missing__(self, pair: int) -> bool:
-        if len(self) >= _REMEMBERED_PAIRS:
-            self.clear()
-        left, right = map(self._pieces.__getitem__, divmod(pair, len(self._pieces)))
+    def _judge(self, left_id: int, right_id: int) -> bool:
+        left, right = self._pieces[left_id], self._pieces[right_id]
         forms = self._history(right)[-1][0] == right
-        self[pair] = fits = forms and (not left or self._stay_apart(left, right))
-        return fits
+        return forms and (not left or self._stay_apart(left, right))
+
+    def fits(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """For pairs of ids, whether the right piece may follow the left one."""
+        pairs = lefts * len(self._pieces) + rights
+        remembered = self._verdicts[pairs % _VERDICT_SLOTS]
+        if (is_new := remembered >> 1 != pairs).any():
+            new, places = np.unique(pairs[is_new], return_inverse=True)
+            judged = map(self._judge, *(ids.tolist() for ids in np.divmod(new, len(self._pieces))))
+            self._verdicts[new % _VERDICT_SLOTS] = verdicts = new << 1 | np.fromiter(judged, bool)
+            remembered[is_new] = verdicts[places]
+        return remembered & 1 == 1
 
 
 class WordSplitter:
@@ -108,8 +119,7 @@ class WordSplitter:
                     better = (last[end] == self._unknown) | (total > totals[end])
                     totals[end[better]] = total[better]
                 else:
-                    pairs = (last[start] * len(self._lengths) + piece).tolist()
-                    better = np.fromiter(map(self._merge_order.__getitem__, pairs), bool)
+                    better = self._merge_order.fits(last[start], piece)
                 last[end[better]] = piece[better]
         return last
 
@@ -122,8 +132,8 @@ class WordSplitter:
             starts, ends = starts[ends > starts], ends[ends > starts]
         return np.flatnonzero(is_end)
 
-    def split(self, words: list[str]) -> list[bytes]:
-        """The 32-bit ids of each non-empty word. Unknown characters become their UTF-8 bytes."""
+    def split(self, words: list[str]) -> pa.Array:
+        """The ids of each non-empty word. Unknown characters become their UTF-8 bytes."""
         spans = np.fromiter(map(len, words), np.int64) + 1
         bounds = offsets(spans)
         codes = to_codes(" ".join([*words, ""]))
@@ -138,6 +148,5 @@ class WordSplitter:
         widths[is_unknown] = list(map(len, spelled))
         ids = np.repeat(last[ends], widths).astype(np.int32)
         ids[ids == self._unknown] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-        cuts = offsets(widths)[np.searchsorted(ends, bounds)] * ids.itemsize
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
+        cuts = offsets(widths)[np.searchsorted(ends, bounds)]
+        return pa.ListArray.from_arrays(cuts.astype(np.int32), ids)

@@ -6,7 +6,6 @@ that it has not split yet, and finds all pieces in them through a suffix array.
 
 import os
 import re
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,9 +22,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
-_WORD_WITH_SPACES = re.compile(" +[^ ]*|[^ ]+")
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
-_REMEMBERED_CHARS = 3_000_000
+_REMEMBERED_BYTES = 8 * 2**20
 
 
 def read_vocabulary(model_path: str | None = None) -> Vocabulary:
@@ -68,23 +66,47 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._prefix = " " * vocabulary.leading_space
         self._splitter = WordSplitter(vocabulary)
-        self._known: dict[str, bytes] = {}
-        self._known_chars = 0
+        self._forget()
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._known_chars > _REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        rows = [
-            _WORD_WITH_SPACES.findall(self._prefix + text.replace(SPACE_MARK, " ")) if text else []
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
+
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words, each with the spaces before it, and where those of each text start."""
+        contents = [
+            (self._prefix + text.replace(SPACE_MARK, " ")).encode() if text else b""
             for text in texts.to_pylist()
         ]
-        if new := list(set(chain.from_iterable(rows)).difference(self._known)):
-            self._known.update(zip(new, self._splitter.split(new), strict=True))
-            self._known_chars += sum(map(len, new))
-        packed = [b"".join(map(self._known.__getitem__, row)) for row in rows]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        bounds = offsets(list(map(len, packed))) // ids.itemsize
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids, mask=texts.is_null())
+        joined, text_starts = b"".join(contents), offsets(list(map(len, contents)))
+        is_space = np.frombuffer(joined, np.uint8) == ord(" ")
+        starts_word = np.append(is_space, False) & ~np.append(False, is_space)
+        starts_word[text_starts] = True
+        starts = np.flatnonzero(starts_word)
+        buffers = map(pa.py_buffer, (starts, joined))
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers)
+        return words, np.searchsorted(starts, text_starts)
+
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """Splits those of the words that are new, and gives each word's place among the known."""
+        if self._known_words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        found = pc.index_in(self._known_words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(found) + np.arange(len(new))
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._splitter.split(new.to_pylist())])
+        return places
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words, first_words = self._words(texts)
+        numbered = words.dictionary_encode()
+        places = self._learn(numbered.dictionary)
+        ids = self._known_ids.take(places[numbered.indices.to_numpy()])
+        bounds = ids.offsets.to_numpy()[first_words]
+        return pa.ListArray.from_arrays(bounds, ids.values, mask=texts.is_null())
 
 
 class Decoder:
