@@ -55,6 +55,7 @@ def score_monitor_stream(
     """Adds the scores that arrived since the last call to the stored daily figures per model."""
     folder = output_folder(spark, "score_monitor_stream", output_dir)
     figures = daily_figures(load_stream(spark, data_dir, "score_log"), APPLIED)
-    table = KeyedTable(spark, f"{folder}/daily_figures", figures.schema, DAILY_KEYS)
+    month = 100 * F.year("scored_on") + F.month("scored_on")
+    table = KeyedTable(spark, f"{folder}/daily_figures", figures.schema, DAILY_KEYS, month)
     monitor_stream(figures, table, folder, interval).awaitTermination()
     return table.read()
