@@ -204,8 +204,10 @@ def mix_sources(
     sizes = sizes.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     quotas = _quotas(sources, block_words)
     slots = _fill_slots(_draw_counts(quotas, shard_blocks, seed), quotas, block_words, seed)
+    # Spark sizes the slots by the few counts that they come from, and would broadcast them.
     pieces = (
-        slots.join(_pack(sizes, block_words, seed), ["source_nr", "block"])
+        slots.hint("merge")
+        .join(_pack(sizes, block_words, seed), ["source_nr", "block"])
         .where(F.col("offset") < F.col("used"))
         .withColumn("n_words", F.least("n_words", F.col("used") - F.col("offset")))
         .select("shard", "slot", "offset", "source_nr", "epoch", "doc_id", "first_word", "n_words")

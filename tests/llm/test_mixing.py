@@ -1,5 +1,6 @@
 """Mixing sources to target weights."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 from panelspark.llm.jobs import source_mix, weighted_mix
 from panelspark.llm.mixing import mix_sources, mixed_blocks, mixed_documents, permuted, words_taken
 from panelspark.runtime import local_frame
-from tests.llm.corpus import assert_no_python, by_id, rows_of, stored_rows, with_clashing, words_of
+from tests.llm.corpus import (
+    assert_no_python,
+    by_id,
+    plan_of,
+    rows_of,
+    stored_rows,
+    with_clashing,
+    words_of,
+)
 
 DOCS = "doc_id long, text string, source string"
 
@@ -108,3 +117,4 @@ def test_the_mix_of_the_documents_meets_its_targets_on_any_partitioning(spark, s
     assert_meets_targets(found, docs)
     assert by_id(source_mix(other, sample_dir)) == found
     assert_no_python(mixed)
+    assert not re.search(r"BroadcastHashJoin .*block#", plan_of(mixed))
