@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.lottery import ticket
 from panelspark.llm.groups import SALTS, join_salted, salts_used
+from panelspark.llm.tables import store
 from panelspark.runtime import checkpoint
 
 
@@ -37,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():
         steps.append(checkpoint(_choose_labels(edges, len(steps))))
-        edges = checkpoint(_contract(edges, steps[-1]))
+        edges = store(_contract(edges, steps[-1]), "edges")
 
     labels = steps.pop().drop(SALTS)
     if not steps:

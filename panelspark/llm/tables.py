@@ -1,7 +1,8 @@
-"""The corpus tables, each stored as ``<data_dir>/<table>.parquet``."""
+"""The corpus tables, each stored as ``<data_dir>/<table>.parquet``, and tables of loop state."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.runtime import new_folder
 from panelspark.sources import files
 
 _SMALL_BYTES = 64 * 2**20
@@ -14,3 +15,14 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if files.size_of(spark, path) < _SMALL_BYTES and len(rows.inputFiles()) < cores:
         return rows.repartition(cores)
     return rows
+
+
+def store(state: DataFrame, name: str) -> DataFrame:
+    """Cuts the lineage of a loop's state by writing it to a new table in the shared folder.
+
+    A checkpoint would keep Spark's estimate of the size, which every join multiplies. After a dozen
+    self-joins that number has millions of digits, and planning stalls. A table has its true size.
+    """
+    path = new_folder(state.sparkSession, name)
+    state.write.parquet(path)
+    return state.sparkSession.read.schema(state.schema).parquet(path)
