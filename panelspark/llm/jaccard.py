@@ -4,6 +4,9 @@ Pairs never leave a task. Texts that share a MinHash bucket are gathered into *c
 size, and each two cells with a common bucket form a *tile*. A task prunes and verifies the
 candidates of a tile and returns one row per linked text. As every text is in one cell, every pair
 is in one tile and is counted once, and a crowd of near copies spreads over many tiles.
+
+Where only classes are wanted, a crowd is first connected along a tree of its cells. Texts that are
+*settled* in one class by this need no tile between them, so the crowd costs linear work.
 """
 
 from collections.abc import Iterator
@@ -23,6 +26,7 @@ from panelspark.runtime import checkpoint, shuffle_partitions
 CELL_TEXTS = 512
 _CELL_BYTES = 2 * 2**20
 _VALUE_BYTES = 2
+_TREE_BRANCHES = 16
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -50,11 +54,11 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     )
 
 
-def _assign_cells(texts: DataFrame, similarity: Similarity, cell_texts: int) -> DataFrame:
-    """The texts that share ``buckets`` with others, each with its ``cell``.
+def _followers(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that share ``buckets`` with others, none of them ``settled`` yet.
 
-    A text follows the smallest id of its fullest bucket, so that similar texts gather. Those that
-    follow one id are split by hash into as many cells as their number and bytes call for.
+    A text follows the smallest id of its fullest bucket, so that similar texts gather. That id is
+    its ``leader``, and ``size`` is the number of texts in that bucket.
     """
     width = similarity.band_values * _VALUE_BYTES
     keys = [
@@ -68,22 +72,53 @@ def _assign_cells(texts: DataFrame, similarity: Similarity, cell_texts: int) ->
     shared = join_salted(entries, buckets.where(F.col("size") > 1), "bucket", "text_id")
     followers = shared.groupBy("text_id").agg(
         F.max(F.struct("size", "leader")).leader.alias("leader"),
+        F.max("size").alias("size"),
         F.collect_list("bucket").alias("buckets"),
+        F.lit(False).alias("settled"),
     )
-    followers = checkpoint(followers.join(texts.drop("digest", SALTS), "text_id"))
+    return followers.join(texts.drop("digest", SALTS), "text_id")
+
+
+def _assign_cells(followers: DataFrame, cell_texts: int) -> DataFrame:
+    """Splits each ``crowd`` by hash into as many cells as its number of texts and bytes call for.
+
+    A crowd is a leader's settled followers, or its other ones. Its cells form a tree by ``parent``,
+    whose root is its own parent.
+    """
+    followers = followers.withColumn("crowd", F.xxhash64("leader", "settled"))
     n_cells = F.ceil(F.greatest(F.count("*") / cell_texts, F.sum("n_bytes") / _CELL_BYTES))
-    crowds = followers.groupBy("leader").agg(n_cells.alias("n_cells"), salts_used("text_id"))
-    cell = F.xxhash64("leader", F.pmod(F.xxhash64("text_id"), "n_cells"))
-    return join_salted(followers, crowds, "leader", "text_id").select(
-        "text_id", "copies", "signature", "buckets", cell.alias("cell")
+    crowds = followers.groupBy("crowd").agg(n_cells.alias("n_cells"), salts_used("text_id"))
+    part = F.pmod(F.xxhash64("text_id"), "n_cells")
+    return (
+        join_salted(followers.drop("size", "n_bytes"), crowds, "crowd", "text_id")
+        .withColumn("cell", F.xxhash64("crowd", part))
+        .withColumn("parent", F.xxhash64("crowd", F.floor(part / _TREE_BRANCHES)))
+        .drop("n_cells")
     )
 
 
 def _neighbouring_cells(members: DataFrame) -> DataFrame:
-    """Each ``cell`` with every ``other_cell`` that it shares a bucket with, itself included."""
-    places = members.select("cell", F.explode("buckets").alias("bucket")).distinct()
-    others = places.withColumnRenamed("cell", "other_cell")
-    return places.join(others, "bucket").select("cell", "other_cell").distinct()
+    """Each ``cell`` with every ``other_cell`` that it shares a bucket with, itself included.
+
+    Cells meet whole crowds first, so that those of one settled crowd are never paired up.
+    """
+    bucket = F.explode("buckets").alias("bucket")
+    places = members.select("cell", "crowd", "settled", bucket).distinct()
+    others = places.drop("settled").toDF("other_cell", "other_crowd", "bucket")
+    return (
+        places.join(others.drop("other_cell").distinct(), "bucket")
+        .where(~F.col("settled") | (F.col("crowd") != F.col("other_crowd")))
+        .join(others, ["bucket", "other_crowd"])
+        .select("cell", "other_cell")
+        .distinct()
+    )
+
+
+def _cells_along_trees(members: DataFrame) -> DataFrame:
+    """Each ``cell`` with its parent and its children, and each root with the neighbouring roots."""
+    roots = _neighbouring_cells(members.where(F.col("cell") == F.col("parent")))
+    branches = members.select("cell", "parent").distinct()
+    return roots.union(branches).union(branches.select("parent", "cell")).distinct()
 
 
 def _smallest_linked(links: np.ndarray, count: int) -> np.ndarray:
@@ -113,16 +148,19 @@ def _link_tile(tile: pa.Table, similarity: Similarity, least_matches: dict[int,
     return pa.table({"text_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
 
-def _link_texts(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_texts(
+    docs: DataFrame, members: DataFrame, tiles: DataFrame, similarity: Similarity
+) -> DataFrame:
     least_matches = similarity.least_matches()
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, similarity, least_matches)
 
-    with_text = members.drop("buckets").join(docs.withColumnRenamed("doc_id", "text_id"), "text_id")
     cells = ["cell", "other_cell"]
     return (
-        with_text.join(_neighbouring_cells(members), "cell")
+        members.select("text_id", "copies", "signature", "cell")
+        .join(docs.withColumnRenamed("doc_id", "text_id"), "text_id")
+        .join(tiles, "cell")
         .withColumns({"low": F.least(*cells), "high": F.greatest(*cells)})
         .repartition(shuffle_partitions(docs.sparkSession), "low", "high")
         .groupBy("low", "high")
@@ -130,8 +168,32 @@ def _link_texts(docs: DataFrame, members: DataFrame, similarity: Similarity) ->
     )
 
 
+def _settle_crowds(
+    docs: DataFrame, followers: DataFrame, similarity: Similarity, cell_texts: int
+) -> DataFrame:
+    """Connects the texts of crowded buckets along trees, and settles the large classes found.
+
+    A settled text follows the smallest id of its class.
+    """
+    crowded = followers.where(F.col("size") > 2 * cell_texts)
+    if crowded.isEmpty():
+        return followers
+    members = checkpoint(_assign_cells(crowded, cell_texts))
+    linked = checkpoint(_link_texts(docs, members, _cells_along_trees(members), similarity))
+    classes = connected_components(linked.select("text_id", "root")).toDF("text_id", "class_id")
+    sizes = classes.groupBy("class_id").agg(F.count("*").alias("n_texts"), salts_used("text_id"))
+    large = join_salted(classes, sizes.where(F.col("n_texts") > cell_texts), "class_id", "text_id")
+    settled = followers.join(large, "text_id", "left").withColumns(
+        {"leader": F.coalesce("class_id", "leader"), "settled": F.isnotnull("class_id")}
+    )
+    return checkpoint(settled.select(followers.columns))
+
+
 def jaccard_join(
-    docs: DataFrame, similarity: Similarity = Similarity(), cell_texts: int = CELL_TEXTS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    cell_texts: int = CELL_TEXTS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Links the similar ones of the documents ``doc_id, text``, and groups what links connect.
 
@@ -140,6 +202,9 @@ def jaccard_join(
     link is verified on the whole texts. With the default settings, a pair right at the threshold is
     missed about five times in a million, and more similar pairs far more rarely.
 
+    Without ``count_links`` there is no ``n_links``. The classes are the same, but the pairs of a
+    crowd of near copies are no longer compared once they are known to be connected.
+
     Words are case-sensitive. A text of fewer words than a shingle is linked to texts of the same
     words, and one that is null or has no words to none. Rows without an id are left out, repeated
     rows count once, and an empty table gives no rows. ``cell_texts`` only sizes the tasks.
@@ -148,12 +213,17 @@ def jaccard_join(
     docs = named.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = checkpoint(_sign(docs, similarity).dropDuplicates(["doc_id"]))
     texts = checkpoint(_distinct_texts(signed))
-    members = checkpoint(_assign_cells(texts, similarity, cell_texts))
-    linked = checkpoint(_link_texts(docs, members, similarity))
-
-    classes = connected_components(linked.select("text_id", "root")).toDF("text_id", "class_id")
+    followers = checkpoint(_followers(texts, similarity))
+    if not count_links:
+        followers = _settle_crowds(docs, followers, similarity, cell_texts)
+    members = checkpoint(_assign_cells(followers, cell_texts))
+    linked = checkpoint(_link_texts(docs, members, _neighbouring_cells(members), similarity))
+
+    settled = members.where("settled").select("text_id", "leader")
+    links = linked.select("text_id", "root").union(settled)
+    classes = connected_components(links).toDF("text_id", "class_id")
     counts = linked.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
-    per_text = texts.join(counts.join(classes, "text_id"), "text_id", "left").select(
+    per_text = texts.join(classes.join(counts, "text_id", "left"), "text_id", "left").select(
         "digest",
         SALTS,
         F.coalesce("class_id", "text_id").alias("class_id"),
@@ -161,11 +231,12 @@ def jaccard_join(
     )
     with_words = join_salted(signed.select("doc_id", "digest"), per_text, "digest", "doc_id")
     without = signed.where(F.isnull("signature")).select("doc_id", "doc_id", F.lit(0))
-    return with_words.drop("digest").union(without)
+    joined = with_words.drop("digest").union(without)
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs`` for each class of :func:`jaccard_join`: that with the smallest id."""
-    classes = jaccard_join(docs, similarity)
+    classes = jaccard_join(docs, similarity, count_links=False)
     firsts = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
     return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from panelspark.llm import jaccard
 from panelspark.llm.components import connected_components
 from panelspark.llm.jaccard import drop_near_duplicates, jaccard_join
 from panelspark.llm.jobs import near_duplicate_classes
@@ -58,6 +59,41 @@ def test_crowds_chains_and_copies_spread_over_many_tiles_lose_no_link(spark):
     assert len({expected[texts.index(text)]["class_id"] for text in chain}) == 1
 
 
+def classes_only(expected: dict) -> dict:
+    return {key: {"doc_id": key, "class_id": row["class_id"]} for key, row in expected.items()}
+
+
+def test_settled_crowds_keep_their_links_to_strays_and_to_each_other(spark):
+    draw, words = random.Random(2), prose(0, 260).split()
+    # The two crowds are too far apart to be linked, but for one text in between.
+    first, between, second = (" ".join(words[at : at + 200]) for at in (0, 15, 30))
+    crowds = [edited(text, 1, draw) for text in (first, second) for _ in range(50)]
+    strays = [edited(first, draw.randrange(3, 8), draw) for _ in range(40)]
+    texts = [*crowds, between, *strays, *(edited(text, 1, draw) for text in strays[:20])]
+    draw.shuffle(texts)
+    expected = brute_force(dict(enumerate(texts)))
+    found = jaccard_join(documents(spark, texts), cell_texts=8, count_links=False)
+
+    assert by_id(found) == classes_only(expected)
+    assert len({expected[texts.index(text)]["class_id"] for text in crowds}) == 1
+    assert len({row["class_id"] for row in expected.values()}) > 10
+
+
+def test_classes_of_a_crowd_take_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    draw, link_texts, tile_sides = random.Random(3), jaccard._link_texts, []
+    texts = [edited(prose(0, 200), 1, draw) for _ in range(800)]
+
+    def counting(docs, members, tiles, similarity):
+        tile_sides.append(tiles.count())
+        return link_texts(docs, members, tiles, similarity)
+
+    monkeypatch.setattr(jaccard, "_link_texts", counting)
+    found = jaccard_join(documents(spark, texts), cell_texts=8, count_links=False)
+
+    assert sorted(found.collect()) == [(key, 0) for key in range(len(texts))]
+    assert sum(tile_sides) < 4 * len(texts) / 8
+
+
 def test_odd_rows_and_pairs_at_the_threshold(spark):
     words, long = prose(0, 104).split(), prose(1, 300_000)
     at_threshold = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
@@ -115,3 +151,11 @@ def test_components_of_paths_stars_and_random_links(spark):
     found = connected_components(local_frame(spark, links, "a long, b long"))
 
     assert dict(found.collect()) == smallest_connected({n for link in links for n in link}, links)
+
+
+def test_a_long_chain_is_contracted_without_inflating_the_size_estimate(spark):
+    found = connected_components(spark.range(5_000).selectExpr("id", "id + 1"))
+    estimate = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+    assert found.groupBy("component").count().collect() == [(0, 5_001)]
+    assert estimate < 10**200
