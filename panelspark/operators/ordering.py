@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import ColumnOrName, doubles_literal, pack, quoted
 from panelspark.operators.reshape import SERIES, VALUE, summarize_columns
 from panelspark.runtime import (
+    SMALL_ROWS,
+    broadcast_if_small,
     checkpoint,
     collect_bounded,
     local_frame,
@@ -106,6 +108,11 @@ def _last_known_before(items: Sequence) -> list:
     return [None, *known][: len(items)]
 
 
+def _nearest_in_range(payload: str, direction: Column) -> Column:
+    scan = Window.partitionBy(BUCKET).orderBy(direction, F.isnull(payload))
+    return F.last(payload, True).over(scan.rowsBetween(Window.unboundedPreceding, 0))
+
+
 def add_neighbours(points: DataFrame, position: str, payload: str) -> DataFrame:
     """Adds ``below`` and ``above``: the nearest non-null ``payload`` at or beyond each position.
 
@@ -130,18 +137,43 @@ def add_neighbours(points: DataFrame, position: str, payload: str) -> DataFrame:
         ),
         f"{BUCKET} int, _from_below {kind}, _from_above {kind}",
     )
-
-    def nearest(direction: Column) -> Column:
-        scan = Window.partitionBy(BUCKET).orderBy(direction, F.isnull(payload))
-        return F.last(payload, True).over(scan.rowsBetween(Window.unboundedPreceding, 0))
-
     return ranged.join(F.broadcast(carried), BUCKET).select(
         *points.columns,
-        F.coalesce(nearest(F.asc(position)), "_from_below").alias("below"),
-        F.coalesce(nearest(F.desc(position)), "_from_above").alias("above"),
+        F.coalesce(_nearest_in_range(payload, F.asc(position)), "_from_below").alias("below"),
+        F.coalesce(_nearest_in_range(payload, F.desc(position)), "_from_above").alias("above"),
     )
 
 
+def nearest_offers(
+    asked: DataFrame, offers: DataFrame, position: str, payload: str, max_asked: int = SMALL_ROWS
+) -> DataFrame:
+    """Each distinct asked position, with the ``payload`` of the offers ``below`` and ``above`` it.
+
+    ``offers`` has one row per position. Up to ``max_asked`` positions cut the line into gaps, of
+    which only the first and last offer matter, so the offers are scanned once and never shuffled.
+    More positions are matched by :func:`add_neighbours`, with the same result.
+    """
+    wanted = asked.select(position).distinct()
+    few = broadcast_if_small(wanted, max_asked)
+    if few is None:
+        points = checkpoint(offers.unionByName(wanted, allowMissingColumns=True))
+        found = add_neighbours(points, position, payload)
+    else:
+        edges = few.coalesce(1).agg(F.sort_array(F.collect_list(position)).alias("_edges"))
+        with_edges = with_group_values(offers, edges, [])
+        gaps = count_edges_below(with_edges, "_edges", position, BUCKET, max_asked).groupBy(BUCKET)
+        offer = F.struct(position, payload)
+        ends = gaps.agg(F.array(F.min_by(offer, position), F.max_by(offer, position)).alias("ends"))
+        points = ends.select(F.inline("ends")).unionByName(few, allowMissingColumns=True)
+        found = points.withColumn(BUCKET, F.lit(0)).withColumns(
+            {
+                "below": _nearest_in_range(payload, F.asc(position)),
+                "above": _nearest_in_range(payload, F.desc(position)),
+            }
+        )
+    return found.where(F.isnull(payload)).select(position, "below", "above")
+
+
 def sort_with_index(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sorts ``df`` and puts a gapless row number from 0 in front. Partitions stay in that order."""
     # The checkpoint fixes the sampled range borders, on which the numbers depend.

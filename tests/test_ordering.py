@@ -4,7 +4,13 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.drift import approximate_drift, drift_report
 from panelspark.operators.metrics import roc_auc
-from panelspark.operators.ordering import BUCKET, add_neighbours, sort_with_index, with_range_bucket
+from panelspark.operators.ordering import (
+    BUCKET,
+    add_neighbours,
+    nearest_offers,
+    sort_with_index,
+    with_range_bucket,
+)
 from panelspark.runtime import local_frame
 from tests import brute_force
 
@@ -27,6 +33,22 @@ def test_neighbours_are_carried_across_empty_ranges(spark):
         assert row.above == min((mark for mark in known if mark >= row.id), default=None)
 
 
+@pytest.mark.parametrize("max_asked", [7, 8], ids=["many asked", "few asked"])
+def test_the_nearest_offers_do_not_depend_on_how_many_are_asked_for(spark, max_asked):
+    marks, wanted = range(0, 9_000, 3), [-5, 0, 1, 2, 3, 4_000, 8_997, 9_500]
+    offers = spark.range(0, 9_000, 3).withColumn("mark", F.col("id"))
+    asked = local_frame(spark, zip(wanted * 2), "id long")
+
+    assert sorted(nearest_offers(asked, offers, "id", "mark", max_asked).collect()) == [
+        (
+            at,
+            max((mark for mark in marks if mark <= at), default=None),
+            min((mark for mark in marks if mark >= at), default=None),
+        )
+        for at in wanted
+    ]
+
+
 def test_row_numbers_run_on_across_partitions(spark):
     scrambled = spark.range(300_000).select((F.col("id") * 7 % 300_000).alias("x"), F.rand(1))
     numbered = sort_with_index(scrambled, ["x"], "index")
