@@ -77,6 +77,11 @@ def load_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return named
 
 
+def can_stream(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether :func:`load_stream` can follow the table."""
+    return not (data_dir.startswith(DATABASE) or _csv_path(spark, data_dir, table))
+
+
 def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A catalog or Parquet table as a stream of the rows that are added to it."""
     schema = TABLE_SCHEMAS[table]

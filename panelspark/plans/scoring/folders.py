@@ -9,7 +9,7 @@ from panelspark.credit import DECLARED_SCHEMA
 from panelspark.models.base import SCORE
 from panelspark.plans.inputs import UPLOADS
 from panelspark.plans.scoring.predictions import PREDICTION
-from panelspark.plans.scoring.uploads import Scorer, load_scorer
+from panelspark.plans.scoring.uploads import HISTORY_BUCKETS, Scorer, load_scorer
 from panelspark.runtime import cached, concurrently, local_frame
 from panelspark.sources import files
 from panelspark.sources.artifacts import output_folder
@@ -67,11 +67,12 @@ def csv_folder_scoring(
     model_path: str | None = None,
     stream: bool = True,
     interval: str | None = None,
+    buckets: int = HISTORY_BUCKETS,
 ) -> DataFrame:
     """Scores the CSV files in ``csv_dir`` as they land, or in one batch, and writes them back.
 
     The model is any saved pipeline at ``model_path``, or else the ``monthly`` weights.
     """
-    score = load_scorer(spark, data_dir, model_path)
     folder = output_folder(spark, "csv_folder_scoring", output_dir)
+    score = load_scorer(spark, data_dir, model_path, folder if stream else None, buckets)
     return score_folder(spark, csv_dir, score, folder, stream, interval)

@@ -9,8 +9,17 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml import PipelineModel
 
+from panelspark.features.recipe import PanelFeatures
 from panelspark.plans.catalog import all_jobs
+from panelspark.plans.features.tables import CREDIT_RECIPE
+from panelspark.plans.inputs import load_panel
+from panelspark.plans.scoring import uploads
+from panelspark.plans.scoring.predictions import linear_model
+from panelspark.runtime import checkpoint, local_frame
+from panelspark.sources.artifacts import Run
+from panelspark.sources.registry import save_model
 from panelspark.streaming import monitor, runner, scoring, upsert
 from tests.comparison import assert_same_rows, run_statement
 from tests.jobs.conftest import land_uploads
@@ -69,6 +78,25 @@ def test_landing_files_are_scored_once_across_a_stop(spark, odd_dir, tmp_path, m
     assert_same_rows(job(), run_statement("csv_folder_scoring", odd_dir))
 
 
+def test_a_stream_gives_a_predictor_its_histories_without_scanning_the_warehouse(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    inputs = ["crg", "total_nr_trx_lag_1", "nr_debit_trx_mean_last_6"]
+    weights = local_frame(
+        spark,
+        [("made_up", name, 1.0, 0.1) for name in ("intercept", *inputs)],
+        "model_name string, feature string, fill_value double, weight double",
+    )
+    features = PanelFeatures(CREDIT_RECIPE).fit(checkpoint(load_panel(spark, odd_dir)))
+    predictor = PipelineModel([features, *linear_model(weights, "made_up", inputs).stages])
+    path = save_model(Run(spark, str(tmp_path), "only"), "predictor", predictor)
+    in_one_batch = uploads.upload_scoring(spark, odd_dir, model_path=path).toArrow()
+    monkeypatch.delattr(uploads, "load")
+
+    assert len(in_one_batch["score"].unique()) > 1
+    assert_same_rows(uploads.upload_scoring_stream(spark, odd_dir, model_path=path), in_one_batch)
+
+
 def test_a_batch_over_a_folder_replaces_its_output(spark, odd_dir, tmp_path):
     job = partial(all_jobs()["csv_folder_scoring"], spark, odd_dir, output_dir=str(tmp_path))
     inbox = land_uploads(odd_dir, tmp_path / "inbox")
