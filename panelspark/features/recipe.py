@@ -35,7 +35,7 @@ from panelspark.features.transforms import (
 )
 from panelspark.functions.columns import pack
 from panelspark.operators import history
-from panelspark.operators.quantiles import exact_quantiles
+from panelspark.operators.quantiles import column_quantiles, exact_quantiles
 from panelspark.runtime import cached, concurrently, partition_by
 from panelspark.spec import PanelSpec
 from panelspark.stages import FittedStage, StageEstimator
@@ -47,6 +47,7 @@ _POSITION_DECIMALS = 9
 _GROWTH = 20
 _MEASURE = "_measure"
 _VALUE = "_stacked"
+_UNFILLED_GRADE = "_unfilled_grade"
 
 
 @dataclass(frozen=True)
@@ -155,7 +156,6 @@ class PanelFeatures(StageEstimator):
         imputer = NearestDonorImputer(
             spec.entity, recipe.grade, recipe.grade_similarity, _POSITION_DECIMALS, self.training
         )
-        binner = QuantileBinner(recipe.grade, recipe.grade_labels)
         histories = partition_by(panel, spec.entity, _GROWTH).sortWithinPartitions(spec.keys)
         # A cache keeps its partitioning and order, which a checkpoint forgets.
         with cached(histories):
@@ -163,24 +163,34 @@ class PanelFeatures(StageEstimator):
             caps = QuantileCapper(recipe.capped).fit(self._training_rows(logged))
             donors, filled = imputer.fit_transform(caps.transform(logged))
             graded = filled.drop(DONOR)
-            steps = [lambda: binner.fit(self._training_rows(graded)), lambda: self._fills(graded)]
-            bins, fills = concurrently(panel.sparkSession, steps)
-        return PanelFeaturesModel(recipe, caps, donors, bins, *fills), graded
+            steps = [lambda: self._from_measures(graded), lambda: self._derived_fill(graded)]
+            (bins, measure_fill, history_fill), derived = concurrently(panel.sparkSession, steps)
+        first_fill = MedianImputerModel(measure_fill.medians | derived.medians)
+        return PanelFeaturesModel(recipe, caps, donors, bins, first_fill, history_fill), graded
 
     def _training_rows(self, table: DataFrame) -> DataFrame:
         return table if self.training is None else table.where(self.training)
 
-    def _fills(self, graded: DataFrame) -> tuple[MedianImputerModel, MedianImputerModel]:
-        """The medians of the measures and of step 3's nullable columns, then those of step 4."""
+    def _from_measures(
+        self, graded: DataFrame
+    ) -> tuple[QuantileBinnerModel, MedianImputerModel, MedianImputerModel]:
+        """The grade's bins and the measures' medians in shared passes, then step 4's medians."""
+        recipe = self.recipe
+        binner = QuantileBinner(recipe.grade, recipe.grade_labels)
+        table = graded.withColumn(_UNFILLED_GRADE, F.col(recipe.grade))
+        table = _from_later_rows(table, recipe, recipe.measures)
+        columns = [*recipe.measures, _UNFILLED_GRADE]
+        found = column_quantiles(self._training_rows(table), columns, [0.5, *binner.shares])
+        fill = MedianImputerModel({name: found.get(name, [0.0])[0] for name in recipe.measures})
+        bins = binner.with_edges(found.get(_UNFILLED_GRADE, [])[1:])
+        return bins, fill, self._history_fill(fill.transform(table))
+
+    def _derived_fill(self, graded: DataFrame) -> MedianImputerModel:
+        """The medians of step 3's nullable columns."""
         recipe = self.recipe
         table = _with_recent_features(_with_row_features(graded, recipe), recipe)
         added = [field.name for field in table.schema[len(graded.columns) :] if field.nullable]
-        gapped = [*recipe.measures, *added]
-        table = _from_later_rows(table, recipe, gapped)
-        first = MedianImputer(gapped).fit(self._training_rows(table))
-        own = MedianImputerModel({name: first.medians[name] for name in recipe.measures})
-        measures = own.transform(_from_later_rows(graded, recipe, recipe.measures))
-        return first, self._history_fill(measures)
+        return MedianImputer(added).fit(self._training_rows(_from_later_rows(table, recipe, added)))
 
     def _history_fill(self, filled: DataFrame) -> MedianImputerModel:
         """The medians of step 4, from one row per measure, which keeps plan and rows small."""

@@ -68,11 +68,18 @@ class QuantileBinner(StageEstimator):
     labels: Sequence[str]
     bins: int = 5
 
-    def _fit(self, dataset: DataFrame) -> QuantileBinnerModel:
-        shares = [edge / self.bins for edge in range(self.bins + 1)]
-        edges = column_quantiles(dataset, [self.column], shares).get(self.column, [])
+    @property
+    def shares(self) -> list[float]:
+        return [edge / self.bins for edge in range(self.bins + 1)]
+
+    def with_edges(self, edges: Sequence[float]) -> QuantileBinnerModel:
+        """The model for the column's quantiles at ``shares``; a column without values has none."""
         return QuantileBinnerModel(self.column, sorted(set(edges))[1:-1], self.labels)
 
+    def _fit(self, dataset: DataFrame) -> QuantileBinnerModel:
+        found = column_quantiles(dataset, [self.column], self.shares)
+        return self.with_edges(found.get(self.column, []))
+
 
 @dataclass(eq=False)
 class MedianImputerModel(FittedStage):
