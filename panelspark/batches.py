@@ -22,7 +22,8 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return whole.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Joins batches into tables that are large, but bounded whatever the size of a partition."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
@@ -41,7 +42,7 @@ def grouped_columns(
 
     Rows are taken a large chunk at a time, so a group comes up again in every chunk that has it.
     """
-    for chunk in _chunks(batches):
+    for chunk in chunks(batches):
         groups = chunk.column(0).combine_chunks().dictionary_encode("encode")
         flat = pc.list_flatten(chunk.column(1))
         cells = flat.fill_null(0).to_numpy().reshape(len(chunk), -1)

@@ -1,15 +1,25 @@
 """Pearson correlations that skip missing values pair by pair."""
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from panelspark.batches import as_matrix, chunks
 from panelspark.functions.columns import pack, quoted
-from panelspark.operators.reshape import series_name
+from panelspark.runtime import local_frame
 from panelspark.spec import PanelSpec
 
+_MOMENTS = (
+    "a int, b int, n long, x double, y double, xx double, xy double, yy double,"
+    " x_low double, x_high double, y_low double, y_high double"
+)
+
 
 def pearson(x: str, y: str) -> Column:
     """An aggregate over rows that have both values; null if either column is constant."""
@@ -18,29 +28,58 @@ def pearson(x: str, y: str) -> Column:
     return F.when(varies, F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))
 
 
+def _moments(x: np.ndarray, y: np.ndarray) -> dict[str, float]:
+    """The means and ends of paired values, and their sums of products around those means."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        means = {"x": x.mean(), "y": y.mean()}
+        dx, dy = x - means["x"], y - means["y"]
+        products = {"xx": (dx * dx).sum(), "xy": (dx * dy).sum(), "yy": (dy * dy).sum()}
+    ends = {"x_low": x.min(), "x_high": x.max(), "y_low": y.min(), "y_high": y.max()}
+    return means | products | ends
+
+
+def _chunk_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per chunk of rows and columns ``a <= b``, the moments of the ``n`` rows that have both."""
+    width, schema = len(columns), StructType.fromDDL(_MOMENTS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            values = np.ascontiguousarray(as_matrix(chunk.column(0), width).T)
+            known, found = ~np.isnan(values), []
+            for a, b in combinations_with_replacement(range(width), 2):
+                both = known[a] & known[b]
+                if n := np.count_nonzero(both):
+                    found.append(dict(_moments(values[a][both], values[b][both]), a=a, b=b, n=n))
+            yield pa.RecordBatch.from_pylist(found, arrow_schema)
+
+    return df.select(pack(columns).alias("cells")).mapInArrow(summarize, schema)
+
+
+def _pooled(moments: DataFrame) -> DataFrame:
+    """Adds the products within chunks to those between them (Chan, Golub and LeVeque 1983)."""
+    pair = "OVER (PARTITION BY a, b)"
+    offsets = [f"{v} - sum(n * {v}) {pair} / sum(n) {pair} AS d{v}" for v in "xy"]
+    xx, xy, yy = (f"sum({u}{v} + n * d{u} * d{v})" for u, v in ("xx", "xy", "yy"))
+    varies = "min(x_low) < max(x_high) AND min(y_low) < max(y_high)"
+    r = F.expr(f"if({varies}, try_divide({xy}, sqrt({xx} * {yy})), NULL) AS pearson_r")
+    return moments.selectExpr("*", *offsets).groupBy("a", "b").agg(F.sum("n").alias("n_pairs"), r)
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ordered pair of columns with ``n_pairs`` and ``pearson_r``, in one scan."""
-    pairs = combinations_with_replacement(range(len(columns)), 2)
-    every_pair = f"inline(array({', '.join(f'struct({a} AS a, {b} AS b)' for a, b in pairs)}))"
-    observed = (
-        df.select(pack(columns).alias("cells"))
-        .selectExpr("cells", every_pair)
-        .selectExpr("a", "b", "cells[a] AS x", "cells[b] AS y")
-        .dropna()
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n_pairs"), pearson("x", "y").alias("pearson_r"))
-    )
+    """One row per ordered pair of columns with ``n_pairs`` and ``pearson_r``, in one scan.
+
+    Tasks reduce whole chunks to a few moments per pair, so no row is multiplied or shuffled.
+    ``pearson_r`` is null if either column is constant on the rows that have both.
+    """
+    cells = [
+        (first, second, min(a, b), max(a, b))
+        for (a, first), (b, second) in product(enumerate(columns), repeat=2)
+    ]
     return (
-        df.sparkSession.sql(f"SELECT {every_pair}")
-        .join(observed, ["a", "b"], "left")
-        .selectExpr("*", "explode(array_distinct(array(array(a, b), array(b, a)))) AS cell")
-        .selectExpr("cell[0] AS a", "cell[1] AS b", "n_pairs", "pearson_r")
-        .select(
-            series_name(columns, "a").alias("column_a"),
-            series_name(columns, "b").alias("column_b"),
-            F.zeroifnull("n_pairs").alias("n_pairs"),
-            "pearson_r",
-        )
+        local_frame(df.sparkSession, cells, "column_a string, column_b string, a int, b int")
+        .join(_pooled(_chunk_moments(df, columns)), ["a", "b"], "left")
+        .select("column_a", "column_b", F.zeroifnull("n_pairs").alias("n_pairs"), "pearson_r")
     )
 
 

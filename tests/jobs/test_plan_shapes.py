@@ -62,6 +62,11 @@ def test_ordered_work_forms_no_pairs_and_needs_no_single_task(plan_of, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition", plan)
 
 
+def test_the_correlation_matrix_scans_once_and_multiplies_no_row(plan_of):
+    steps = operators(plan_of("row_correlations"))
+    assert (steps.count("Scan"), steps.count("Generate")) == (1, 0)
+
+
 def test_exact_drift_stays_in_the_jvm(plan_of):
     assert not re.search("Python|Pandas|Arrow", plan_of("monthly_drift"))
 
