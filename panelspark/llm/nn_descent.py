@@ -18,6 +18,7 @@ from panelspark.batches import as_matrix
 from panelspark.functions.lottery import ticket
 from panelspark.llm.batches import portions
 from panelspark.llm.graph_search import greedy_search, nearest_candidates, padded, unpadded
+from panelspark.llm.tables import store
 from panelspark.runtime import checkpoint, shuffle_partitions
 
 _NODE = ["segment", "node"]
@@ -74,24 +75,25 @@ def _by_segment(rows: DataFrame, *more: str) -> GroupedData:
     return rows.toDF(*rows.columns).repartition(tasks, *keys).groupBy(*keys)
 
 
-def _random_graph(vectors: DataFrame, n_segments: int, descent: Descent) -> DataFrame:
-    part = F.pmod(ticket(["digest"], descent.seed, "segment"), F.lit(n_segments))
+def _numbered(vectors: DataFrame, n_segments: int, seed: int) -> DataFrame:
+    """Makes each vector a ``node``, counted from 0, of a ``segment`` that has ``n_nodes``."""
+    part = F.pmod(ticket(["digest"], seed, "segment"), F.lit(n_segments))
     segment = Window.partitionBy("segment")
-    numbered = vectors.withColumn("segment", _segment(part, n_segments)).withColumns(
+    return vectors.withColumn("segment", _segment(part, n_segments)).withColumns(
         {
             "node": F.row_number().over(segment.orderBy("digest")) - 1,
             "n_nodes": F.count("*").over(segment),
         }
     )
+
+
+def _random_graph(nodes: DataFrame, descent: Descent) -> DataFrame:
     drawn = F.transform(
         F.sequence(F.lit(1), F.lit(descent.degree)),
         lambda nr: F.pmod(ticket(["digest", nr], descent.seed, "neighbour"), "n_nodes").cast("int"),
     )
-    return numbered.select(
+    return nodes.select(
         *_NODE,
-        "digest",
-        "first_id",
-        "vector",
         F.array_distinct(drawn).alias("neighbours"),
         F.array().cast("array<int>").alias("asked"),
     )
@@ -108,14 +110,16 @@ def _links(graph: DataFrame, degree: int) -> DataFrame:
     return graph.join(reverse, _NODE, "left").select(*_NODE, links.alias("links"))
 
 
-def _descend(graph: DataFrame, descent: Descent) -> DataFrame:
-    """One iteration. Adds how many of each node's neighbours are ``new``."""
+def _descend(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
+    """One iteration. Adds how many of each node's neighbours are ``new``.
+
+    The graph holds node numbers only, so the vectors in ``nodes`` are read but never stored again.
+    """
     links = _links(graph, descent.degree)
     asking = F.slice(F.array_except("neighbours", "asked"), 1, descent.asked)
     # A node also asks itself, which keeps its present neighbours among the candidates.
     hops = graph.select(*_NODE, F.explode(F.array_append(asking, F.col("node"))).alias("via"))
     offers = hops.join(links.withColumnRenamed("node", "via"), ["segment", "via"]).drop("via")
-    nodes = graph.drop("new").withColumn("asked", F.concat("asked", asking))
 
     def rank(nodes: pa.Table, offers: pa.Table) -> pa.Table:
         nodes, offers = nodes.sort_by("node"), offers.sort_by("node")
@@ -128,12 +132,17 @@ def _descend(graph: DataFrame, descent: Descent) -> DataFrame:
             nearest_candidates(vectors, part[0].to_numpy(), padded(part[1]), descent.degree)
             for part in portions([offered])
         ]
-        return nodes.append_column("nearest", pa.chunked_array(map(unpadded, nearest)))
+        ranking = pa.chunked_array(map(unpadded, nearest))
+        return nodes.select(_NODE).append_column("nearest", ranking)
 
-    schema = nodes.withColumn("nearest", F.col("neighbours")).schema.simpleString()
-    ranked = _by_segment(nodes).cogroup(_by_segment(offers)).applyInArrow(rank, schema)
-    new = F.size(F.array_except("nearest", "neighbours"))
-    return ranked.withColumns({"neighbours": F.col("nearest"), "new": new}).drop("nearest")
+    segments = _by_segment(nodes.select(*_NODE, "vector")).cogroup(_by_segment(offers))
+    ranked = segments.applyInArrow(rank, "segment long, node int, nearest array<int>")
+    return graph.join(ranked, _NODE).select(
+        *_NODE,
+        F.size(F.array_except("nearest", "neighbours")).alias("new"),
+        F.concat("asked", asking).alias("asked"),
+        F.col("nearest").alias("neighbours"),
+    )
 
 
 def build_index(embeddings: DataFrame, descent: Descent = Descent()) -> NeighbourIndex:
@@ -147,13 +156,14 @@ def build_index(embeddings: DataFrame, descent: Descent = Descent()) -> Neighbou
     vectors = checkpoint(rows.groupBy("digest", "vector").agg(F.min("vec_id").alias("first_id")))
     count = vectors.count()
     n_segments = max(math.ceil(count / descent.segment_vectors), 1)
-    graph = checkpoint(_random_graph(vectors, n_segments, descent))
+    numbered = checkpoint(_numbered(vectors, n_segments, descent.seed))
+    graph = store(_random_graph(numbered, descent), "graph")
     for _ in range(descent.max_iterations):
-        graph = checkpoint(_descend(graph, descent))
+        graph = store(_descend(graph, numbered, descent), "graph")
         (new,) = graph.agg(F.zeroifnull(F.sum("new"))).first()
         if new <= descent.min_change * descent.degree * count:
             break
-    linked = graph.join(_links(graph, descent.degree), _NODE)
+    linked = numbered.join(_links(graph, descent.degree), _NODE)
     nodes = checkpoint(linked.select(*_NODE, "digest", "first_id", "vector", "links"))
     return NeighbourIndex(nodes, checkpoint(rows.select("digest", "vec_id").distinct()), n_segments)
 

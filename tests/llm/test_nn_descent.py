@@ -50,6 +50,14 @@ def test_descent_links_nodes_to_their_true_neighbours(spark):
     assert np.mean([np.isin(own, node["links"]) for own, node in zip(nearest, nodes)]) > 0.98
 
 
+def test_a_long_descent_does_not_inflate_the_size_estimate(spark):
+    vectors = np.random.default_rng(0).normal(size=(60, 4))
+    endless = Descent(min_change=-1, max_iterations=10)
+    index = build_index(local_frame(spark, enumerate(vectors.tolist()), EMBEDDINGS), endless)
+
+    assert index.nodes._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**30
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     copies = [(key, [1.0, 0.0]) for key in range(100, 400)]
