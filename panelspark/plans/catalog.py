@@ -14,13 +14,15 @@ Job = Callable[..., DataFrame]
 
 
 def _is_job(function: Callable) -> bool:
-    first = list(inspect.signature(function).parameters)[:2]
+    signature = inspect.signature(function)
+    first = list(signature.parameters)[:2]
     takes_folder = first in (["spark", "data_dir"], ["spark", "model_store"])
-    return takes_folder and not function.__name__.startswith(("_", "load"))
+    gives_rows = signature.return_annotation is DataFrame
+    return takes_folder and gives_rows and not function.__name__.startswith(("_", "load"))
 
 
 def jobs_in(module: ModuleType) -> dict[str, Job]:
-    """A module's public functions of ``spark`` and a folder.
+    """A module's public functions of ``spark`` and a folder that return a DataFrame.
 
     The folder is a ``data_dir``, or a ``model_store`` for a job that reads only what training left.
     Functions that merely load a table start with ``load`` and are left out.

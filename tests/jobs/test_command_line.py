@@ -2,6 +2,8 @@ import pandas as pd
 import pytest
 
 from panelspark.__main__ import main
+from panelspark.plans import inputs
+from panelspark.plans.catalog import jobs_in
 
 
 def test_options_reach_the_job_and_the_result_is_stored(spark, odd_dir, tmp_path):
@@ -15,3 +17,7 @@ def test_options_reach_the_job_and_the_result_is_stored(spark, odd_dir, tmp_path
 def test_an_unknown_option_is_refused(odd_dir):
     with pytest.raises(SystemExit, match="no option 'bins'"):
         main(["null_profile", odd_dir, "bins=3"])
+
+
+def test_helpers_that_take_a_folder_are_not_offered_as_jobs():
+    assert jobs_in(inputs) == {}
