@@ -100,25 +100,27 @@ def _assign_cells(followers: DataFrame, cell_texts: int) -> DataFrame:
 def _neighbouring_cells(members: DataFrame) -> DataFrame:
     """Each ``cell`` with every ``other_cell`` that it shares a bucket with, itself included.
 
-    Cells meet whole crowds first, so that those of one settled crowd are never paired up.
+    Two different cells have their ``common`` buckets listed. Cells meet whole crowds first, so that
+    those of one settled crowd are never paired up.
     """
     bucket = F.explode("buckets").alias("bucket")
     places = members.select("cell", "crowd", "settled", bucket).distinct()
     others = places.drop("settled").toDF("other_cell", "other_crowd", "bucket")
+    common = F.collect_list(F.when(F.col("cell") != F.col("other_cell"), F.col("bucket")))
     return (
         places.join(others.drop("other_cell").distinct(), "bucket")
         .where(~F.col("settled") | (F.col("crowd") != F.col("other_crowd")))
         .join(others, ["bucket", "other_crowd"])
-        .select("cell", "other_cell")
-        .distinct()
+        .groupBy("cell", "other_cell")
+        .agg(common.alias("common"))
     )
 
 
 def _cells_along_trees(members: DataFrame) -> DataFrame:
     """Each ``cell`` with its parent and its children, and each root with the neighbouring roots."""
     roots = _neighbouring_cells(members.where(F.col("cell") == F.col("parent")))
-    branches = members.select("cell", "parent").distinct()
-    return roots.union(branches).union(branches.select("parent", "cell")).distinct()
+    branches = members.select("cell", "parent").distinct().withColumn("common", F.array())
+    return roots.union(branches).union(branches.select("parent", "cell", "common")).distinct()
 
 
 def _smallest_linked(links: np.ndarray, count: int) -> np.ndarray:
@@ -151,16 +153,24 @@ def _link_tile(tile: pa.Table, similarity: Similarity, least_matches: dict[int,
 def _link_texts(
     docs: DataFrame, members: DataFrame, tiles: DataFrame, similarity: Similarity
 ) -> DataFrame:
+    """Sends texts to their tiles and links them there.
+
+    Where a tile lists ``common`` buckets, only their texts have a candidate in it. A stray text
+    at the edge of a crowd is therefore not sent a whole cell of it.
+    """
     least_matches = similarity.least_matches()
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, similarity, least_matches)
 
     cells = ["cell", "other_cell"]
+    takes_part = (F.size("common") == 0) | F.arrays_overlap("buckets", "common")
     return (
-        members.select("text_id", "copies", "signature", "cell")
+        members.select("text_id", "copies", "signature", "cell", "buckets")
         .join(docs.withColumnRenamed("doc_id", "text_id"), "text_id")
         .join(tiles, "cell")
+        .where(takes_part)
+        .drop("buckets", "common")
         .withColumns({"low": F.least(*cells), "high": F.greatest(*cells)})
         .repartition(shuffle_partitions(docs.sparkSession), "low", "high")
         .groupBy("low", "high")

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.batches import Words, portions, split_words
+from panelspark.llm.batches import Words, offsets, portions, split_words
 from panelspark.llm.expressions import (
     SENTENCE_END,
     array_total,
@@ -20,8 +20,14 @@ from panelspark.llm.expressions import (
     unused_name,
     with_fields,
 )
+from panelspark.runtime import shuffle_partitions
 
-_SPAN_SCHEMA = "hash long, doc_id long, start int, end int, repeats boolean"
+_SPAN = np.dtype([("hash", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
+_PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
+_PARCEL_SCHEMA = "bucket int, repeats boolean, records binary"
+_PASSAGE_SCHEMA = "doc_id long, passages array<struct<start: int, end: int>>"
+_BUCKETS_PER_PARTITION = 16
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,7 @@ def _sentence_bounds(words: Words, hashes: np.ndarray, rules: SpanRules) -> np.n
 
 
 def _spans(doc_ids: np.ndarray, texts: pa.Array, rules: SpanRules) -> np.ndarray:
-    """Rows of hash, document, first word and end word of the span that each sentence starts."""
+    """The hash, document, first word and end word of the span that each sentence starts."""
     words = split_words(texts)
     hashes = words.hashes()
     bounds = _sentence_bounds(words, hashes, rules)
@@ -75,51 +81,101 @@ def _spans(doc_ids: np.ndarray, texts: pa.Array, rules: SpanRules) -> np.ndarray
     runs = map(memoryview(hashes).__getitem__, map(slice, starts.tolist(), ends.tolist()))
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64).view(np.int64)
     origins = text_starts[chosen]
-    return np.stack([digests, doc_ids[owners[chosen]], starts - origins, ends - origins])
+    fields = [digests, doc_ids[owners[chosen]], starts - origins, ends - origins]
+    return np.rec.fromarrays(fields, _SPAN)
+
+
+def _is_later(spans: np.ndarray) -> np.ndarray:
+    """Whether each span has an equal one in an earlier document, or further up in its own."""
+    hashes, group = np.unique(spans["hash"], return_inverse=True)
+    is_first = np.ones(len(spans), bool)
+    for values in (spans["doc_id"].copy(), spans["start"].copy()):
+        least = np.full(len(hashes), np.iinfo(values.dtype).max, values.dtype)
+        np.minimum.at(least, group[is_first], values[is_first])
+        is_first &= values == least[group]
+    return ~is_first
+
+
+def _parcels(records: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Packs records into a row per bucket: spans by their hash, repeated places by document."""
+    repeats = "hash" not in records.dtype.names
+    mixed = records["doc_id" if repeats else "hash"].astype(np.uint64) * _GOLDEN
+    numbers = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(numbers)
+    firsts = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+    parts = np.split(records.take(order), firsts)[1:]
+    return pa.record_batch(
+        {
+            "bucket": numbers[order[firsts]],
+            "repeats": np.full(len(firsts), repeats),
+            "records": pa.array([part.tobytes() for part in parts], pa.binary()),
+        }
+    )
+
+
+def _unpacked(parcels: pa.Table, repeats: bool) -> np.ndarray:
+    records = parcels["records"].filter(pc.equal(parcels["repeats"], repeats))
+    return np.frombuffer(b"".join(records.to_pylist()), _PLACE if repeats else _SPAN)
 
 
-def _hash_spans(docs: DataFrame, rules: SpanRules) -> DataFrame:
-    """All spans of ``doc_id, text``. ``repeats`` marks those that their own batch has earlier."""
+def _merged(records: np.ndarray) -> np.ndarray:
+    """The places that spans or places cover, in order, with those that touch joined."""
+    doc_ids, owners = np.unique(records["doc_id"], return_inverse=True)
+    starts, ends = (np.sort(owners << 32 | records[side]) for side in ("start", "end"))
+    is_gap = np.ones(len(records) + 1, bool)
+    is_gap[1:-1] = ends[:-1] < starts[1:]
+    owners, starts = np.divmod(starts[is_gap[:-1]], 2**32)
+    return np.rec.fromarrays([doc_ids[owners], starts, ends[is_gap[1:]] % 2**32], _PLACE)
+
+
+def _hash_spans(docs: DataFrame, rules: SpanRules, buckets: int) -> DataFrame:
+    """Parcels of the spans that are the first in their batch, and of the places of the others."""
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             found = [_spans(part[0].to_numpy(), part[1], rules) for part in portions([batch])]
-            spans = np.concatenate(found, axis=1)
-            digest, doc_id, start, end = spans[:, np.lexsort(spans[[2, 1]])]
-            _, first, group = np.unique(digest, return_index=True, return_inverse=True)
-            repeats = (doc_id != doc_id[first][group]) | (start != start[first][group])
-            columns = [digest, doc_id, start.astype(np.int32), end.astype(np.int32), repeats]
-            yield pa.record_batch(columns, ["hash", "doc_id", "start", "end", "repeats"])
-
-    return docs.mapInArrow(hash_batches, _SPAN_SCHEMA)
+            spans = np.concatenate(found)
+            is_later = _is_later(spans)
+            yield _parcels(spans.compress(~is_later), buckets)
+            yield _parcels(_merged(spans.compress(is_later)), buckets)
 
+    return docs.mapInArrow(hash_batches, _PARCEL_SCHEMA)
 
-def _merged(spans: Column) -> Column:
-    """Joins sorted spans that touch. A later start never has an earlier end."""
 
-    def is_gap(place: Column) -> Column:
-        return F.coalesce(F.get(spans, place - 1).end < F.get(spans, place).start, F.lit(True))
-
-    return F.zip_with(
-        F.filter(spans, lambda _, place: is_gap(place)),
-        F.filter(spans, lambda _, place: is_gap(place + 1)),
-        lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end")),
-    )
+def _list_passages(parcels: pa.Table) -> pa.Table:
+    places = _merged(_unpacked(parcels, repeats=True))
+    doc_ids, counts = np.unique(places["doc_id"], return_counts=True)
+    ranges = pa.StructArray.from_arrays([places["start"], places["end"]], ["start", "end"])
+    passages = pa.ListArray.from_arrays(offsets(counts), ranges)
+    return pa.table({"doc_id": doc_ids, "passages": passages})
 
 
 def repeated_passages(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
     """Per ``doc_id`` that repeats earlier text, its ``passages`` as ranges of words from 0.
 
     Equal spans meet in one shuffle. Only the earliest of each batch competes for being the first of
-    all, so a span that is everywhere puts one row per batch into its task.
+    all, so a span that is everywhere puts one record per batch into its task. A second shuffle
+    gathers the later ones by document.
+
+    A row per span would cost more than hashing the text, so records travel in parcels. A task holds
+    one bucket of them at a time, and more shuffle partitions make the buckets smaller.
     """
+    buckets = shuffle_partitions(docs.sparkSession) * _BUCKETS_PER_PARTITION
+
+    def find_repeats(parcels: pa.Table) -> pa.Table:
+        rivals, known = _unpacked(parcels, repeats=False), _unpacked(parcels, repeats=True)
+        places = np.concatenate([known, _merged(rivals.compress(_is_later(rivals)))])
+        return pa.Table.from_batches([_parcels(places, buckets)])
+
     named = docs.where(F.isnotnull("doc_id"))
     texts = named.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rivals = Window.partitionBy("hash", F.when(F.col("repeats"), F.col("doc_id")))
-    is_later = F.rank().over(rivals.orderBy("doc_id", "start")) > 1
-    spans = _hash_spans(texts, rules).withColumn("repeats", F.col("repeats") | is_later)
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return spans.where("repeats").groupBy("doc_id").agg(bind(in_order, _merged).alias("passages"))
+    return (
+        _hash_spans(texts, rules, buckets)
+        .groupBy("bucket")
+        .applyInArrow(find_repeats, _PARCEL_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(_list_passages, _PASSAGE_SCHEMA)
+    )
 
 
 def _without(passages: Column, tokens: Column) -> Column:

@@ -10,7 +10,7 @@ from panelspark.models.base import SCORE
 from panelspark.plans.inputs import UPLOADS
 from panelspark.plans.scoring.predictions import PREDICTION
 from panelspark.plans.scoring.uploads import HISTORY_BUCKETS, Scorer, load_scorer
-from panelspark.runtime import cached, concurrently, local_frame
+from panelspark.runtime import cached, concurrently, default_settings, local_frame
 from panelspark.sources import files
 from panelspark.sources.artifacts import output_folder
 from panelspark.sources.tables import read_csv, write_csv, write_parquet
@@ -19,6 +19,15 @@ from panelspark.streaming.runner import stream_reader
 from panelspark.streaming.scoring import score_stream
 
 
+def _small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Left alone, Spark starts a task to list each file, and another to read every 32 of them."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+    }
+
+
 def score_folder(
     spark: SparkSession,
     csv_dir: str,
@@ -48,12 +57,13 @@ def score_folder(
         ]
         concurrently(spark, writes)
 
-    if stream:
-        chunks = folder_chunks(stream_reader(spark), csv_dir)
-        score_stream(chunks, UPLOADS, write, folder, interval).awaitTermination()
-    else:
-        with cached(UPLOADS.read_lines(folder_chunks(spark.read, csv_dir))) as lines:
-            write(lines, "")
+    with default_settings(spark, _small_file_settings(spark)):
+        if stream:
+            chunks = folder_chunks(stream_reader(spark), csv_dir)
+            score_stream(chunks, UPLOADS, write, folder, interval).awaitTermination()
+        else:
+            with cached(UPLOADS.read_lines(folder_chunks(spark.read, csv_dir))) as lines:
+                write(lines, "")
     if not files.exists(spark, f"{folder}/predictions"):
         return local_frame(spark, [], schema)
     return read_csv(spark, f"{folder}/predictions", schema).select(schema.names)

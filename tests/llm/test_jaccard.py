@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from panelspark.llm import jaccard
 from panelspark.llm.components import connected_components
@@ -94,6 +95,19 @@ def test_classes_of_a_crowd_take_tiles_in_proportion_to_its_size(spark, monkeypa
     assert sum(tile_sides) < 4 * len(texts) / 8
 
 
+def test_a_stray_text_meets_only_those_of_a_cell_that_share_a_bucket_with_it(spark, monkeypatch):
+    crowd = [(key, 0, 0, [-1, key]) for key in range(40)]
+    strays = [(100 + key, 1 + key, 1 + key, [key]) for key in range(40)]
+    members = local_frame(
+        spark, crowd + strays, "text_id long, cell long, crowd long, buckets array<long>"
+    ).selectExpr("*", "false AS settled", "1L AS copies", "X'00' AS signature")
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda tiles, *_: tiles.count())
+    tiles = jaccard._neighbouring_cells(members)
+    sent = jaccard._link_texts(documents(spark, ["text"] * 140), members, tiles, Similarity())
+
+    assert sorted(row["count"] for row in sent.collect()) == [1] * 40 + [2] * 40 + [40]
+
+
 def test_odd_rows_and_pairs_at_the_threshold(spark):
     words, long = prose(0, 104).split(), prose(1, 300_000)
     at_threshold = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]

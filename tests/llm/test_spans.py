@@ -3,7 +3,7 @@
 import random
 
 from panelspark.llm.jobs import deduplicated_passages
-from panelspark.llm.spans import SpanRules, remove_repeated_spans
+from panelspark.llm.spans import SpanRules, _hash_spans, remove_repeated_spans
 from panelspark.runtime import local_frame
 from tests.llm.corpus import by_id, documents, prose, rows_of, stored_rows, with_clashing, words_of
 
@@ -49,6 +49,22 @@ def test_passages_pasted_into_sentences_are_found_and_own_words_stay(spark):
         assert words[:90] + words[-110:] == host and len(words) < 200 + 50
 
 
+def test_spans_and_their_repeats_travel_in_a_few_rows_per_batch(spark):
+    texts = [prose(seed % 5, 4000) for seed in range(20)]
+    docs = documents(spark, texts)
+    parcels = _hash_spans(docs.select("doc_id", "text").coalesce(1), SpanRules(), buckets=4)
+
+    assert parcels.count() <= 2 * 4
+    assert texts_after(docs.repartition(3)) == texts[:5] + [""] * 15
+
+
+def test_ids_of_any_size_and_sign_decide_what_is_earlier(spark):
+    ids, text = [2**63 - 1, 2**32, 0, -1, -(2**63)], prose(0, 60)
+    docs = local_frame(spark, [(key, text) for key in ids], "doc_id long, text string")
+
+    assert texts_after(docs.repartition(2)) == [text, "", "", "", ""]
+
+
 def test_short_stock_phrases_stay(spark):
     texts = [f"{prose(seed, 30)} Yes. No. Thank you. {prose(-seed - 9, 30)}" for seed in range(4)]
 

@@ -99,6 +99,13 @@ def test_boosting_stops_at_a_perfect_tree(spark, algorithm):
     assert len(AdaBoost(algorithm=algorithm).fit(rows).trees) == 1
 
 
+def test_the_votes_of_a_few_trees_are_a_sum_that_spark_can_compile(corner, capsys):
+    AdaBoost(2, 1, 1.0, REAL, positive_weight=1).fit(corner).transform(corner).explain("formatted")
+    plan = capsys.readouterr().out
+
+    assert "score" in plan and "lambdafunction" not in plan
+
+
 def test_hundreds_of_boosted_trees_add_up_their_votes(corner):
     fitted = AdaBoost(3, 1, 1.0, DISCRETE, positive_weight=1).fit(corner)
     many = AdaBoostModel(DISCRETE, fitted.trees * 100, [say / 100 for say in fitted.says] * 100)

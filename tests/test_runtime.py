@@ -68,6 +68,13 @@ def test_only_a_large_table_gets_more_partitions_for_wider_rows(spark, before, a
     assert partitioned.rdd.getNumPartitions() == after * cores
 
 
+def test_tasks_stay_bounded_on_a_long_table_in_few_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for rows in (3_000 * cores, 9_000 * cores):
+        partitioned = partition_by(spark.range(0, rows, 1, cores), "id", growth=2_000)
+        assert rows / partitioned.rdd.getNumPartitions() <= 1_500
+
+
 @pytest.mark.parametrize("partitions", [2, 70])
 def test_batch_sums_are_the_same_on_few_and_many_tasks(spark, partitions):
     def count_and_sum(batch: pa.RecordBatch) -> np.ndarray:
