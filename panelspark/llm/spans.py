@@ -15,6 +15,7 @@ from panelspark.llm.expressions import (
     SENTENCE_END,
     array_total,
     bind,
+    indices,
     other_columns,
     spaced_words,
     unused_name,
@@ -27,6 +28,7 @@ _PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _PARCEL_SCHEMA = "bucket int, repeats boolean, records binary"
 _PASSAGE_SCHEMA = "doc_id long, passages array<struct<start: int, end: int>>"
 _BUCKETS_PER_PARTITION = 16
+_DOCUMENT_BUCKETS = 256
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,18 +99,25 @@ def _is_later(spans: np.ndarray) -> np.ndarray:
 
 
 def _parcels(records: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Packs records into a row per bucket: spans by their hash, repeated places by document."""
+    """Packs records into a row per bucket: spans by their hash, repeated places by document.
+
+    Every bucket of spans sends a parcel to every bucket of documents. There are fewer of the
+    latter, or a large corpus would have a parcel for each single place.
+    """
     repeats = "hash" not in records.dtype.names
+    if repeats and buckets > _DOCUMENT_BUCKETS:
+        buckets = max(_DOCUMENT_BUCKETS, buckets // _BUCKETS_PER_PARTITION)
     mixed = records["doc_id" if repeats else "hash"].astype(np.uint64) * _GOLDEN
     numbers = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(numbers)
     firsts = np.flatnonzero(np.diff(numbers[order], prepend=-1))
-    parts = np.split(records.take(order), firsts)[1:]
+    bounds = pa.array(np.append(firsts, len(records)) * records.itemsize, pa.int32())
+    buffers = [None, bounds.buffers()[1], pa.py_buffer(records.take(order).tobytes())]
     return pa.record_batch(
         {
             "bucket": numbers[order[firsts]],
             "repeats": np.full(len(firsts), repeats),
-            "records": pa.array([part.tobytes() for part in parts], pa.binary()),
+            "records": pa.Array.from_buffers(pa.binary(), len(firsts), buffers),
         }
     )
 
@@ -183,7 +192,9 @@ def _without(passages: Column, tokens: Column) -> Column:
 
     def before(passage: Column, place: Column) -> Column:
         start = F.zeroifnull(F.get(passages, place - 1).end)
-        kept = F.array_join(F.slice(tokens, start + 1, passage.start - start), "")
+        # Inside a lambda, ``slice`` would copy all words of the text for every passage.
+        between = F.transform(indices(passage.start - start), lambda at: F.get(tokens, start + at))
+        kept = F.array_join(between, "")
         ends_line = [F.get(tokens, at - 1).contains("\n") for at in (passage.start, passage.end)]
         closed = F.concat(F.rtrim(kept), F.lit("\n"))
         return F.when(~ends_line[0] & ends_line[1], closed).otherwise(kept)
@@ -211,6 +222,8 @@ def remove_repeated_spans(docs: DataFrame, rules: SpanRules = SpanRules()) -> Da
         passages.alias("removed_spans"),
         array_total(F.transform(passages, lambda p: p.end - p.start)).alias("removed_words"),
     )
-    joined = docs.join(found, "doc_id", "left").select(*other_columns(docs), name)
+    # Looking up the few passages spares sorting, and spilling, all the texts.
+    joined = docs.join(found.hint("shuffle_hash"), "doc_id", "left")
+    joined = joined.select(*other_columns(docs), name)
     cut = joined.withColumn("text", F.when(F.isnull(name), F.col("text")).otherwise(shortened))
     return with_fields(cut, report).drop(name)

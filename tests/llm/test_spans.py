@@ -2,6 +2,10 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from panelspark.llm import spans
 from panelspark.llm.jobs import deduplicated_passages
 from panelspark.llm.spans import SpanRules, _hash_spans, remove_repeated_spans
 from panelspark.runtime import local_frame
@@ -100,3 +104,19 @@ def test_documents_lose_only_earlier_text_and_keep_no_long_repeat(spark, sample_
         assert kept == [word for at, word in enumerate(words) if at not in removed]
         for run in (tuple(kept[at : at + 60]) for at in range(len(kept) - 59)):
             assert kept_runs.setdefault(hash(run), doc) is doc, run
+
+
+def test_places_share_their_parcels_however_many_buckets_the_spans_have():
+    places = np.zeros(20_000, spans._PLACE)
+    places["doc_id"] = np.arange(len(places))
+    parcels = pa.Table.from_batches([spans._parcels(places, buckets=9_600)])
+
+    assert len(parcels) <= 600
+    assert np.array_equal(np.sort(spans._unpacked(parcels, repeats=True)), places)
+
+
+def test_texts_are_not_sorted_to_meet_their_passages(spark, capsys):
+    docs = spark.range(10**9).selectExpr("id AS doc_id", "string(id) AS text")
+    remove_repeated_spans(docs).explain()
+
+    assert "ShuffledHashJoin" in capsys.readouterr().out
