@@ -1,6 +1,7 @@
 """A folder of many small files costs few tasks."""
 
 from panelspark.plans.scoring import folders
+from panelspark.sources.uploads import folder_chunks
 
 
 def test_small_files_share_their_tasks_and_the_settings_are_taken_back(
@@ -20,3 +21,13 @@ def test_small_files_share_their_tasks_and_the_settings_are_taken_back(
     assert tasks[0] <= cores + 1
     assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 40 * cores
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_files_are_read_as_plain_bytes_and_keep_their_text(spark, tmp_path, capsys):
+    (tmp_path / "a b+c.CSV").write_bytes("\ufeffname\r\ncafé\n\nlast".encode())
+    (tmp_path / "other.txt").write_text("name\nskipped\n")
+    chunks = folder_chunks(spark.read, str(tmp_path))
+    chunks.explain()
+
+    assert chunks.collect() == [("a b+c.CSV", "name", 0, 2, ["café", "", "last"])]
+    assert "FileScan binaryFile" in capsys.readouterr().out
