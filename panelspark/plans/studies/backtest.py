@@ -4,32 +4,59 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.credit import APPLICATION_COUNT, APPLIED, CREDIT, DECLARED, KEYS, MONTH, SEED
+from panelspark.credit import (
+    APPLICATION_COUNT,
+    APPLIED,
+    CLIENT,
+    CREDIT,
+    DECLARED,
+    KEYS,
+    MONTH,
+    SEED,
+    has_usable_key,
+)
 from panelspark.functions.periods import period_to_date
 from panelspark.models.base import SCORE, Classifier, fit_preprocessor, training_matrix
 from panelspark.models.trees import BoostedTrees
 from panelspark.operators.metrics import roc_auc
-from panelspark.operators.panel import feature_columns, labelled
+from panelspark.operators.panel import feature_columns, labelled, latest_rows
 from panelspark.operators.sampling import class_counts
 from panelspark.plans.features.tables import with_last_half_year
-from panelspark.plans.inputs import current_rows, load
-from panelspark.runtime import checkpoint, run_fits
+from panelspark.plans.inputs import load
+from panelspark.runtime import checkpoint, compact_copy, run_fits
 from panelspark.sources.artifacts import open_run
 
 CUTOFFS = (201509, 201512, 201603, 201606)
 
 
-def _labelled_features(rows: DataFrame) -> DataFrame:
-    return labelled(with_last_half_year(current_rows(rows).select(DECLARED)), CREDIT)
+def _was_known(cutoff: int) -> Column:
+    was_loaded = F.col("loaded_at") < period_to_date(F.lit(cutoff)).cast("timestamp_ntz")
+    return was_loaded & (F.col(MONTH) < cutoff)
+
+
+def _visible_versions(rows: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+    """Per client-month, the newest of the versions that arrive between two ascending cut-offs.
+
+    No other version is current at a cut-off or after the last, however often a month is restated.
+    """
+    first = F.coalesce(*(F.when(_was_known(cutoff), cutoff) for cutoff in cutoffs))
+    usable = rows.where(has_usable_key()).withColumn("_known_from", first)
+    return latest_rows(usable, [*KEYS, "_known_from"], "load_seq").drop("_known_from")
+
+
+def _labelled_features(versions: DataFrame) -> DataFrame:
+    """A month has few visible versions, so the sort that the features need also finds its last."""
+    following = F.lead(MONTH).over(Window.partitionBy(CLIENT).orderBy(MONTH, "load_seq"))
+    marked = versions.withColumn("_is_current", ~following.eqNullSafe(F.col(MONTH)))
+    return labelled(with_last_half_year(marked.where("_is_current").select(DECLARED)), CREDIT)
 
 
 def _replay(rows: DataFrame, ahead: DataFrame, cutoff: int, classifier: Classifier) -> DataFrame:
     """Scores a cut-off's months with a model of what the warehouse held when they began."""
-    was_loaded = F.col("loaded_at") < period_to_date(F.lit(cutoff)).cast("timestamp_ntz")
-    past = checkpoint(_labelled_features(rows.where(was_loaded & (F.col(MONTH) < cutoff))))
+    past = checkpoint(_labelled_features(rows.where(_was_known(cutoff))))
     counts = class_counts(past, APPLIED)
     own = ahead.where(F.col("cutoff") == cutoff)
     if min(counts):
@@ -65,7 +92,8 @@ def walk_forward_backtest(
     A model sees neither later months nor rows that were loaded or restated later. Scores are null
     where its past lacks a label. Rows, positives and ROC area are stored per cut-off and month.
     """
-    rows, months = load(spark, data_dir, "client_months"), sorted(set(cutoffs))
+    months = sorted(set(cutoffs))
+    rows = compact_copy(_visible_versions(load(spark, data_dir, "client_months"), months))
     latest = F.array_max(F.filter(F.lit(months), lambda cutoff: cutoff <= F.col(MONTH)))
     dated = _labelled_features(rows).withColumn("cutoff", latest)
     ahead = checkpoint(dated.where(F.isnotnull("cutoff")))
