@@ -1,10 +1,14 @@
 """Building a feature table takes little disk beyond its distinct values."""
 
+import time
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from panelspark.credit import DECLARED_SCHEMA
 from panelspark.plans.features import tables
+from panelspark.runtime import compact_copy
 from panelspark.sources.tables import write_features
 from tests.comparison import assert_same_rows
 
@@ -36,3 +40,33 @@ def test_the_recipe_is_fitted_on_a_compressed_panel(spark, monkeypatch):
 
     assert_same_rows(panel, rows)
     assert {column.compression for column in columns} == {"ZSTD"}
+
+
+def test_a_compact_copy_leaves_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*")}
+
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    counts = spark.range(700).selectExpr("id % 7 AS kind").groupBy("kind").count()
+    copy, deadline = compact_copy(counts), time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+
+    assert not shuffle_files() - earlier
+    assert sorted(copy.collect()) == [(kind, 100) for kind in range(7)]
+    assert_same_rows(counts, copy)
+    assert spark.conf.getAll == settings
+
+
+def test_a_tight_table_is_smaller_and_keeps_every_value(spark, tmp_path):
+    features = spark.range(0, 100_000, 1, 1).selectExpr("log1p(pmod(hash(id), 20000)) AS amount")
+    sizes = {}
+    for tight in (False, True):
+        folder = tmp_path / f"tight_{tight}"
+        stored = write_features(features, str(folder), tight=tight)
+        sizes[tight] = sum(path.stat().st_size for path in folder.glob("*.parquet"))
+        assert stored.toArrow().to_pydict() == features.toArrow().to_pydict()
+
+    assert sizes[True] < 0.8 * sizes[False]
